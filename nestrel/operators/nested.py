@@ -164,13 +164,40 @@ def narrow_to_path(df: DataFrame, path: str, keep: Sequence[str] = ()) -> DataFr
     """
     names = path.split(".")
     prefix: list[str] = []
-    dtype: T.DataType = df.schema
+    struct: T.StructType = df.schema
     for name in names:
         prefix.append(name)
-        dtype = dtype[name].dataType  # type: ignore[index]
-        if not isinstance(dtype, T.StructType):
+        inner = struct[name].dataType
+        if not isinstance(inner, T.StructType):
             break
+        struct = inner
     expr = F.col(".".join(prefix))
     for name in reversed(prefix[1:]):
         expr = F.struct(expr.alias(name))
     return df.select(*keep, expr.alias(prefix[0]))
+
+
+def narrow_to_paths(df: DataFrame, paths: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    """Like :func:`narrow_to_path` for several paths; shared struct parents are merged."""
+    tree: dict = {}
+    for path in paths:
+        node = tree
+        struct: T.DataType = df.schema
+        for name in path.split("."):
+            inner = struct[name].dataType  # struct is a StructType here
+            node = node.setdefault(name, {})
+            if not isinstance(inner, T.StructType):
+                node.clear()
+                node["*"] = True
+                break
+            struct = inner
+        else:
+            node.clear()
+            node["*"] = True
+
+    def build(prefix: str, node: dict) -> Column:
+        if "*" in node:
+            return F.col(prefix)
+        return F.struct(*[build(f"{prefix}.{name}", child).alias(name) for name, child in node.items()])
+
+    return df.select(*keep, *[build(name, child).alias(name) for name, child in tree.items()])

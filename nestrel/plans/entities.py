@@ -34,13 +34,16 @@ def key_companies(
 ) -> DataFrame:
     """Give every dossier row a ``company_id`` (last column) and stage it.
 
+    ``dossiers`` holds the nested root columns (``bus``, ``ent``, or a narrowed
+    copy of them); they are staged unchanged.
+
     Identical dossier rows get different keys. In ``ordered`` mode keys are
     ``offset .. offset+n-1`` following ``order_by`` (registration order by
     default); rows that tie on it are split by their input position.
     Returns the staged companies read back from ``store_path``.
     """
     spark = dossiers.sparkSession
-    rows = dossiers.select("bus", "ent")
+    rows = dossiers
     if key_mode == UNIQUE:
         keyed = with_unique_key(rows, "company_id", offset, first=False)
     elif key_mode == ORDERED:

@@ -22,6 +22,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from nestrel.operators.nested import narrow_to_paths
 from nestrel.plans import registry as R
 from nestrel.plans.build import build_table
 from nestrel.plans.entities import UNIQUE, key_companies, promote_reports
@@ -161,6 +162,13 @@ def import_dossiers(
     names = list(tables) if tables is not None else [t.name for t in R.IMPORT_TABLES]
     mappings = _mappings(names)
     with_reports = any(m.entity == R.REPORT for m in mappings)
+    dossiers = dossiers.select("bus", "ent")
+    if set(names) < {t.name for t in R.IMPORT_TABLES}:
+        # Stage only the groups the chosen tables read.
+        paths = [m.path for m in mappings if m.entity == R.COMPANY]
+        if with_reports:
+            paths.append("ent.reports")
+        dossiers = narrow_to_paths(dossiers, paths)
     ledger = LoadLedger(spark, f"{run_dir}/_ledger")
     done = ledger.completed() if resume else {}
     staged_dir = f"{run_dir}/staged"
