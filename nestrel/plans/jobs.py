@@ -57,11 +57,18 @@ class LoadLedger:
         marker.coalesce(1).write.mode("overwrite").json(f"{self.path}/{step}")
 
 
-def write_counted(df: DataFrame, write: Callable[[DataFrame], None], label: str) -> int:
-    """Run ``write`` on ``df`` and return the number of rows it wrote."""
+def write_counted(df: DataFrame, write: Callable[[DataFrame], None], label: str, key: str | None = None) -> tuple[int, int | None]:
+    """Run ``write`` on ``df``; return the rows it wrote and the largest ``key``.
+
+    Both come from an ``Observation`` of the write itself, not a second pass.
+    """
     obs = Observation(f"rows_{label}")
-    write(df.observe(obs, F.count(F.lit(1)).alias("rows")))
-    return int(obs.get["rows"])
+    metrics = [F.count(F.lit(1)).alias("rows")]
+    if key is not None:
+        metrics.append(F.max(key).alias("max_key"))
+    write(df.observe(obs, *metrics))
+    got = obs.get
+    return int(got["rows"]), (got.get("max_key") if key is not None else None)
 
 
 def load_tables(
@@ -73,17 +80,21 @@ def load_tables(
     parallelism: int = 4,
     ledger: LoadLedger | None = None,
     on_loaded: Callable[[str, int], None] | None = None,
+    max_keys: dict[str, int | None] | None = None,
 ) -> list[tuple[str, int]]:
     """Write each mapping's table from its entity; return ``(table, rows)`` in order.
 
     With ``parallelism`` 1 tables load one after another, which makes
-    ``on_loaded`` a safe place to stop the run between two tables.
+    ``on_loaded`` a safe place to stop the run between two tables. When
+    ``max_keys`` is given it receives the largest ``id`` written per table.
     """
     id_offsets = id_offsets or {}
 
     def load_one(mapping: R.TableMapping) -> tuple[str, int]:
         df = build_table(entities[mapping.entity], mapping, id_offsets.get(mapping.name, 0))
-        rows = write_counted(df, lambda d: sink.write(mapping.name, d, mode), mapping.name)
+        rows, largest = write_counted(df, lambda d: sink.write(mapping.name, d, mode), mapping.name, "id")
+        if max_keys is not None:
+            max_keys[mapping.name] = largest
         if ledger is not None:
             ledger.record(mapping.name, rows)
         log.info("loaded %s: %d rows", mapping.name, rows)
@@ -147,6 +158,8 @@ def import_dossiers(
     continue_keys: bool = False,
     parallelism: int = 4,
     on_loaded: Callable[[str, int], None] | None = None,
+    key_offset: int = 0,
+    max_keys: dict[str, int | None] | None = None,
 ) -> DataFrame:
     """Import raw dossiers into company and annual-report tables.
 
@@ -156,7 +169,9 @@ def import_dossiers(
     to all thirty. With ``continue_keys`` every key starts above the largest one
     already in its table, so repeated appends never reuse a key. With
     ``resume`` a run that stopped part-way reuses its staged keys and loads only
-    the tables it had not finished.
+    the tables it had not finished. ``key_offset`` is added to every key of
+    every table instead (used to keep keys of successive batches apart), and
+    ``max_keys``, when given, receives the largest key written per table.
     """
     spark = dossiers.sparkSession
     names = list(tables) if tables is not None else [t.name for t in R.IMPORT_TABLES]
@@ -176,7 +191,7 @@ def import_dossiers(
     if STAGED in done:
         entities = read_staged(spark, staged_dir, with_reports)
     else:
-        company_offset = report_offset = 0
+        company_offset = report_offset = key_offset
         if continue_keys:
             largest = sink.max_value("company", "id")
             company_offset = 0 if largest is None else int(largest) + 1
@@ -188,9 +203,12 @@ def import_dossiers(
         ledger.record(STAGED, 1)
 
     todo = [m for m in mappings if m.name not in done]
-    offsets = continue_offsets(sink, todo) if continue_keys else {}
+    if continue_keys:
+        offsets = continue_offsets(sink, todo)
+    else:
+        offsets = {m.name: key_offset for m in todo}
     loaded = dict(
-        load_tables(entities, todo, sink, mode, offsets, parallelism, ledger, on_loaded)
+        load_tables(entities, todo, sink, mode, offsets, parallelism, ledger, on_loaded, max_keys)
     )
     loaded.update({name: rows for name, rows in done.items() if name in names})
     return spark.createDataFrame([(name, loaded[name]) for name in names], LOAD_SCHEMA)
