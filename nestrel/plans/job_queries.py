@@ -20,6 +20,7 @@ from nestrel.plans import jobs as J
 from nestrel.plans import registry as R
 from nestrel.plans.build import build_table
 from nestrel.plans.entities import ORDERED, key_companies, promote_reports
+from nestrel.plans.reference_sql import count_expr, report_base_select, table_counts_sql
 from nestrel.plans.validate import validate_tables
 from nestrel.sources.tables import JdbcTables, ParquetTables, read_table
 from nestrel.workspace import new_run_folder
@@ -28,6 +29,51 @@ ALL_TABLES = [t.name for t in R.IMPORT_TABLES]
 COMPANY_TABLE_NAMES = [t.name for t in R.COMPANY_TABLES]
 REPORT_TABLE_NAMES = [t.name for t in R.REPORT_TABLES]
 
+#: Rows each of the thirty tables gets from one import of the dossiers.
+IMPORT_ROW_COUNTS_SQL = table_counts_sql(ALL_TABLES)
+
+#: Rows each of the twenty company tables gets from the dossiers.
+COMPANY_TABLE_ROW_COUNTS_SQL = table_counts_sql(COMPANY_TABLE_NAMES)
+
+#: Rows each of the ten report tables gets from staged reports.
+REPORT_TABLE_ROW_COUNTS_SQL = table_counts_sql(REPORT_TABLE_NAMES, from_dossiers=False)
+
+#: Rows of the three report tables the timed load writes.
+SELECTED_REPORT_ROW_COUNTS_SQL = table_counts_sql(list(R.SELECTED_REPORT_TABLES), from_dossiers=False)
+
+#: Rows of the mortgage collateral table loaded on its own.
+COLLATERAL_ROW_COUNT_SQL = table_counts_sql(["company_mortgage_collateral"])
+
+#: Rows of the second layout's change table.
+AIC_CHANGE_ROW_COUNT_SQL = table_counts_sql([R.AIC_CHANGE.name], from_dossiers=False)
+
+#: Staged companies (every dossier row) and staged reports (non-null reports).
+STAGED_ENTITY_COUNTS_SQL = (
+    "SELECT 'company' AS entity, CAST(count(*) AS BIGINT) AS row_count FROM dossiers\n"
+    "UNION ALL\n"
+    "SELECT 'report' AS entity, CAST(coalesce(sum("
+    + count_expr(S.DOSSIER_SCHEMA, "ent.reports")
+    + "), 0) AS BIGINT) AS row_count FROM dossiers"
+)
+
+#: A correct import: every table holds what its source defines and no orphans.
+IMPORT_VALIDATION_SQL = (
+    "SELECT table_name, row_count AS expected_rows, row_count AS loaded_rows, "
+    "CAST(0 AS BIGINT) AS orphan_rows FROM (\n" + IMPORT_ROW_COUNTS_SQL + "\n)"
+)
+
+#: The report header table appended twice.
+REPORT_BASE_TWICE_SQL = report_base_select() + "\nUNION ALL\n" + report_base_select()
+
+#: Company keys 0..n-1 by registration number, then name, nulls last.
+ORDERED_COMPANY_KEYS_SQL = """
+SELECT CAST(row_number() OVER (
+         ORDER BY bus.base.reg_no ASC NULLS LAST, bus.base.name ASC NULLS LAST) - 1 AS BIGINT) AS id,
+       bus.base.reg_no AS reg_no,
+       bus.base.name AS name
+FROM dossiers
+"""
+
 
 def _run(spark: SparkSession, label: str) -> tuple[str, ParquetTables]:
     run = new_run_folder(spark, label)
@@ -199,6 +245,15 @@ def unnest_mortgage_positions(spark: SparkSession, folder: str) -> DataFrame:
 #: The array groups of a dossier, as the audit reports them.
 AUDIT_PATHS = tuple(array_paths(S.DOSSIER_SCHEMA))
 
+#: Null and non-null elements per array path, inside non-null parents.
+NULL_ELEMENT_AUDIT_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{path}' AS group_path, "
+    f"CAST(coalesce(sum({count_expr(S.DOSSIER_SCHEMA, path, 'IS NULL')}), 0) AS BIGINT) AS null_elements, "
+    f"CAST(coalesce(sum({count_expr(S.DOSSIER_SCHEMA, path)}), 0) AS BIGINT) AS non_null_elements "
+    "FROM dossiers"
+    for path in AUDIT_PATHS
+)
+
 
 def null_element_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Null and non-null elements per array path: what the loads skip and keep.

@@ -15,6 +15,7 @@ from nestrel.operators.keys import with_unique_key
 from nestrel.operators.nested import narrow_to_path
 from nestrel.plans import registry as R
 from nestrel.plans.build import build_table
+from nestrel.plans.reference_sql import report_base_select
 from nestrel.sources.tables import ParquetTables, read_table
 from nestrel.workspace import new_run_folder
 
@@ -149,6 +150,13 @@ def company_stock_change(spark: SparkSession, folder: str) -> DataFrame:
     return load_one_table(spark, folder, "company_stock_change")
 
 
+#: Report headers straight from staged reports, for checking the load.
+COMPANY_REPORT_BASE_SQL = report_base_select(R.REPORT_BASE)
+
+#: Report headers in the one-shot layout, straight from staged reports.
+COMPANY_REPORT_BASE_ONESHOT_SQL = report_base_select(R.REPORT_BASE_ONESHOT)
+
+
 def company_report_base(spark: SparkSession, folder: str) -> DataFrame:
     """Header of every staged annual report; ``telphone`` loaded as ``telephone``."""
     return load_one_table(spark, folder, "company_report_base")
