@@ -16,7 +16,7 @@ from __future__ import annotations
 import logging
 import time
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import FIRST_COMPLETED, ThreadPoolExecutor, wait
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -39,7 +39,11 @@ class ImportStopped(RuntimeError):
 
 
 class LoadLedger:
-    """Markers of finished steps, stored as tiny JSON datasets under ``path``."""
+    """Markers of finished steps, stored as small JSON files under ``path``.
+
+    Markers only let a resumed run skip work: a table without a marker is
+    loaded again in full, replacing what a stopped attempt may have left.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -47,14 +51,16 @@ class LoadLedger:
 
     def completed(self) -> dict[str, int]:
         try:
-            rows = self.spark.read.schema(LOAD_SCHEMA).json(f"{self.path}/*").collect()
+            rows = self.spark.read.schema(LOAD_SCHEMA).json(self.path).collect()
         except AnalysisException:
             return {}
         return {r["table_name"]: r["row_count"] for r in rows}
 
-    def record(self, step: str, rows: int) -> None:
-        marker = self.spark.createDataFrame([(step, rows)], LOAD_SCHEMA)
-        marker.coalesce(1).write.mode("overwrite").json(f"{self.path}/{step}")
+    def record(self, steps: Sequence[tuple[str, int]]) -> None:
+        """Mark several finished steps with one small write."""
+        if steps:
+            marker = self.spark.createDataFrame(list(steps), LOAD_SCHEMA)
+            marker.coalesce(1).write.mode("append").json(self.path)
 
 
 def write_counted(df: DataFrame, write: Callable[[DataFrame], None], label: str, key: str | None = None) -> tuple[int, int | None]:
@@ -84,9 +90,11 @@ def load_tables(
 ) -> list[tuple[str, int]]:
     """Write each mapping's table from its entity; return ``(table, rows)`` in order.
 
-    With ``parallelism`` 1 tables load one after another, which makes
-    ``on_loaded`` a safe place to stop the run between two tables. When
-    ``max_keys`` is given it receives the largest ``id`` written per table.
+    Up to ``parallelism`` tables are written at once. Finished tables are
+    marked in ``ledger`` in small groups while the others keep loading. With
+    ``parallelism`` 1 tables load one after another and each is marked before
+    the next starts, which makes ``on_loaded`` a safe place to stop the run.
+    When ``max_keys`` is given it receives the largest ``id`` written per table.
     """
     id_offsets = id_offsets or {}
 
@@ -95,17 +103,32 @@ def load_tables(
         rows, largest = write_counted(df, lambda d: sink.write(mapping.name, d, mode), mapping.name, "id")
         if max_keys is not None:
             max_keys[mapping.name] = largest
-        if ledger is not None:
-            ledger.record(mapping.name, rows)
         log.info("loaded %s: %d rows", mapping.name, rows)
-        if on_loaded is not None:
-            on_loaded(mapping.name, rows)
         return mapping.name, rows
 
+    results: dict[str, int] = {}
     if parallelism <= 1 or len(mappings) <= 1:
-        return [load_one(m) for m in mappings]
+        for mapping in mappings:
+            name, rows = load_one(mapping)
+            results[name] = rows
+            if ledger is not None:
+                ledger.record([(name, rows)])
+            if on_loaded is not None:
+                on_loaded(name, rows)
+        return [(m.name, results[m.name]) for m in mappings]
+
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        return list(pool.map(load_one, mappings))
+        pending = {pool.submit(load_one, m) for m in mappings}
+        while pending:
+            finished, pending = wait(pending, return_when=FIRST_COMPLETED)
+            batch = [f.result() for f in finished]
+            results.update(batch)
+            if ledger is not None:
+                ledger.record(batch)
+            if on_loaded is not None:
+                for name, rows in batch:
+                    on_loaded(name, rows)
+    return [(m.name, results[m.name]) for m in mappings]
 
 
 def _mappings(tables: Iterable[str]) -> list[R.TableMapping]:
@@ -169,7 +192,8 @@ def import_dossiers(
     to all thirty. With ``continue_keys`` every key starts above the largest one
     already in its table, so repeated appends never reuse a key. With
     ``resume`` a run that stopped part-way reuses its staged keys and loads only
-    the tables it had not finished. ``key_offset`` is added to every key of
+    the tables it had not finished, replacing whatever the stopped attempt
+    left in them, so the sink must be this run's own. ``key_offset`` is added to every key of
     every table instead (used to keep keys of successive batches apart), and
     ``max_keys``, when given, receives the largest key written per table.
     """
@@ -200,9 +224,12 @@ def import_dossiers(
         entities = stage_entities(
             dossiers, staged_dir, with_reports, key_mode, company_offset, report_offset
         )
-        ledger.record(STAGED, 1)
+        ledger.record([(STAGED, 1)])
 
     todo = [m for m in mappings if m.name not in done]
+    if resume:
+        # A table without a marker may hold part of a stopped attempt: replace it.
+        mode = "overwrite"
     if continue_keys:
         offsets = continue_offsets(sink, todo)
     else:
