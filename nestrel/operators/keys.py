@@ -71,7 +71,7 @@ def with_ordered_key(
     tagged = ranged.select(
         F.spark_partition_id().alias("_part"), _local_row_number().alias("_row"), *payload
     )
-    tagged.write.mode("overwrite").parquet(store_path)
+    tagged.write.parquet(store_path)
     stored = spark.read.parquet(store_path)
 
     counts = stored.groupBy("_part").count()

@@ -9,6 +9,8 @@ nested columns it unnests.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +22,11 @@ ORDERED = "ordered"
 REPORT_FIELD_NAMES = tuple(name for name, _ in S.REPORT_FIELDS)
 
 
+def _sort_store(store_path: str) -> str:
+    """A fresh folder next to ``store_path`` for the sorted rows of one keying."""
+    return f"{store_path}_sorted/{uuid.uuid4().hex[:12]}"
+
+
 def registration_order() -> list[Column]:
     """Companies ordered by registration number, then name, nulls last."""
     return [F.col("bus.base.reg_no").asc_nulls_last(), F.col("bus.base.name").asc_nulls_last()]
@@ -50,7 +57,7 @@ def key_companies(
         order = list(order_by or registration_order())
         tie = rows.withColumn("_tie", F.monotonically_increasing_id())
         keyed = with_ordered_key(
-            tie, "company_id", order + [F.col("_tie")], f"{store_path}_sorted", offset, first=False
+            tie, "company_id", order + [F.col("_tie")], _sort_store(store_path), offset, first=False
         ).drop("_tie")
     else:
         raise ValueError(f"unknown key mode {key_mode!r}")
@@ -86,7 +93,7 @@ def promote_reports(
             flat,
             "report_id",
             [F.col("company_id").asc(), F.col("_pos").desc()],
-            f"{store_path}_sorted",
+            _sort_store(store_path),
             offset,
         ).drop("_pos")
     else:
