@@ -26,8 +26,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from nestrel.functions.schema_paths import type_at
-
 ELEMENT = "_elem"
 
 
@@ -151,10 +149,6 @@ def unnest_fields(
     )
 
 
-def path_type(df: DataFrame, path: str) -> T.DataType:
-    return type_at(df.schema, path)
-
-
 def narrow_to_path(df: DataFrame, path: str, keep: Sequence[str] = ()) -> DataFrame:
     """Keep only what ``path`` needs, with the same nesting.
 

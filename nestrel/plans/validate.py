@@ -42,17 +42,48 @@ def expected_counts(dossiers: DataFrame, tables: Sequence[str]) -> dict[str, int
     return {name: int(row[name] or 0) for name in tables}
 
 
-def orphan_count(sink: TableSink, mapping: R.TableMapping) -> int:
-    """Child rows whose parent key is missing from the parent table."""
+def _parent_of(mapping: R.TableMapping) -> tuple[str, str] | None:
+    """``(parent table, key column)`` a table's rows must point into, if any."""
     if mapping.name == "company":
-        return 0
+        return None
     if mapping.entity == R.COMPANY or mapping.base:
-        parent, key = "company", "company_id"
-    else:
-        parent, key = R.REPORT_BASE.name, "report_id"
-    children = sink.read(mapping.name).select(key)
-    parents = sink.read(parent).select(F.col("id").alias(key))
-    return children.join(parents, key, "left_anti").count()
+        return "company", "company_id"
+    return R.REPORT_BASE.name, "report_id"
+
+
+def orphan_counts(sink: TableSink, tables: Sequence[str]) -> dict[str, int]:
+    """Rows per table whose parent key is missing from the parent table.
+
+    The keys of all children of one parent are stacked into one DataFrame and
+    checked with a single anti-join, so the check shuffles each parent once
+    instead of once per child table.
+    """
+    by_parent: dict[tuple[str, str], list[str]] = {}
+    for name in tables:
+        parent = _parent_of(R.table(name))
+        if parent is not None:
+            by_parent.setdefault(parent, []).append(name)
+    orphans = {name: 0 for name in tables}
+    for (parent, key), children in by_parent.items():
+        stacked = None
+        for name in children:
+            part = sink.read(name).select(F.lit(name).alias("table_name"), F.col(key).alias("parent_key"))
+            stacked = part if stacked is None else stacked.unionByName(part)
+        parents = sink.read(parent).select(F.col("id").alias("parent_key"))
+        missing = stacked.join(parents, "parent_key", "left_anti").groupBy("table_name").count()
+        orphans.update({r["table_name"]: r["count"] for r in missing.collect()})
+    return orphans
+
+
+def loaded_counts(sink: TableSink, tables: Sequence[str]) -> dict[str, int]:
+    """Rows each table holds, counted in one job over all tables."""
+    stacked = None
+    for name in tables:
+        part = sink.read(name).select(F.lit(name).alias("table_name"))
+        stacked = part if stacked is None else stacked.unionByName(part)
+    counts = {name: 0 for name in tables}
+    counts.update({r["table_name"]: r["count"] for r in stacked.groupBy("table_name").count().collect()})
+    return counts
 
 
 def validate_tables(dossiers: DataFrame, sink: TableSink, tables: Sequence[str], fail: bool = True) -> DataFrame:
@@ -63,11 +94,9 @@ def validate_tables(dossiers: DataFrame, sink: TableSink, tables: Sequence[str],
     """
     spark = dossiers.sparkSession
     expected = expected_counts(dossiers, tables)
-    rows = []
-    for name in tables:
-        mapping = R.table(name)
-        loaded = sink.read(name).count()
-        rows.append((name, expected[name], loaded, orphan_count(sink, mapping)))
+    loaded = loaded_counts(sink, tables)
+    orphans = orphan_counts(sink, tables)
+    rows = [(name, expected[name], loaded[name], orphans[name]) for name in tables]
     bad = [r for r in rows if r[1] != r[2] or r[3] != 0]
     if fail and bad:
         raise ImportInvalid(f"import check failed: {bad}")

@@ -138,12 +138,14 @@ class JdbcTables(TableSink):
         writer.jdbc(self.url, name, mode=mode, properties=self.properties)
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.jdbc(self.url, name, properties=self.properties)
+        # Aggregates over the table (such as the largest key) run in the database.
+        reader = self.spark.read.option("pushDownAggregate", "true")
+        return reader.jdbc(self.url, name, properties=self.properties)
 
-    def max_value(self, name: str, column: str) -> int | None:
-        if not self.exists(name):
-            return None
-        # The aggregate runs inside the database; only one row comes back.
-        query = f"(SELECT MAX({column}) AS m FROM {name}) max_key"
-        row = self.spark.read.jdbc(self.url, query, properties=self.properties).first()
-        return None if row is None else row[0]
+    def exists(self, name: str) -> bool:
+        try:
+            self.read(name).schema
+            return True
+        except Exception:
+            # Databases report a missing table as a driver error, not an analysis error.
+            return False
