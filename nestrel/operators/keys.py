@@ -65,7 +65,8 @@ def with_ordered_key(
     """
     spark = df.sparkSession
     if num_partitions is None:
-        num_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        # As many ranges as input splits keeps each range about one split in size.
+        num_partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), df.rdd.getNumPartitions())
     payload = df.columns
     ranged = df.repartitionByRange(num_partitions, *order_by).sortWithinPartitions(*order_by)
     tagged = ranged.select(

@@ -15,7 +15,7 @@ from nestrel.workspace import new_run_folder
 
 
 def raw_json_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    """Judge every raw line against the declared schema: ok, blank or corrupt.
+    """Check every raw line against the declared schema: ok, blank or corrupt.
 
     Returns one row per line with the number of dossiers it holds. Corrupt lines
     are written with their text to a quarantine table next to the report.
@@ -23,9 +23,9 @@ def raw_json_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     run = new_run_folder(spark, "raw_json_quarantine")
     classified = JL.classify_lines(read_table(spark, folder, "dossier_lines"))
     classified.write.parquet(f"{run}/classified")
-    judged = spark.read.parquet(f"{run}/classified")
-    JL.quarantined_lines(judged).write.parquet(f"{run}/quarantine")
-    return JL.quarantine_report(judged)
+    checked = spark.read.parquet(f"{run}/classified")
+    JL.quarantined_lines(checked).write.parquet(f"{run}/quarantine")
+    return JL.quarantine_report(checked)
 
 
 def import_json_lines(spark: SparkSession, folder: str) -> DataFrame:

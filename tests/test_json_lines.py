@@ -1,4 +1,4 @@
-"""Raw JSON lines: judging, quarantine, inference and drift, checked line by line in Python."""
+"""Raw JSON lines: status, quarantine, inference and drift, checked line by line in Python."""
 
 from __future__ import annotations
 
@@ -26,7 +26,7 @@ def _fits(value, dtype) -> bool:
     return True
 
 
-def judge(text: str) -> tuple[str, int]:
+def status_of(text: str) -> tuple[str, int]:
     """Status and dossier count of one line, computed without Spark."""
     if text is None or text.strip(" \t\r\n\f\v") == "":
         return "blank", 0
@@ -42,7 +42,7 @@ def judge(text: str) -> tuple[str, int]:
     return "ok", len(objects)
 
 
-# Made-up lines for the test, one per case the judge distinguishes.
+# Made-up lines for the test, one per case the line status distinguishes.
 CASES = [
     ("", "blank", 0),
     ("  \t ", "blank", 0),
@@ -70,17 +70,17 @@ def test_hand_cases(spark):
     got = {r["line_id"]: (r["status"], r["dossiers"]) for r in JL.quarantine_report(JL.classify_lines(lines)).collect()}
     for i, (text, status, count) in enumerate(CASES):
         assert got[i] == (status, count), text
-        assert judge(text) == (status, count), text
+        assert status_of(text) == (status, count), text
 
 
 @pytest.mark.parametrize("which", ["small", "medium", "odd"])
-def test_quarantine_matches_line_by_line_judgement(spark, which, request):
+def test_quarantine_matches_line_by_line_status(spark, which, request):
     folder = request.getfixturevalue(which)
     report = {r["line_id"]: (r["status"], r["dossiers"]) for r in RQ.raw_json_quarantine(spark, folder).collect()}
     table = pq.read_table(f"{folder}/dossier_lines.parquet").to_pylist()
     assert len(report) == len(table)
     for row in table:
-        assert report[row["line_id"]] == judge(row["value"]), row["value"][:200]
+        assert report[row["line_id"]] == status_of(row["value"]), row["value"][:200]
 
 
 def _paths(value, prefix, out):
@@ -100,7 +100,7 @@ def test_drift_matches_python_walk(spark, which, request):
     declared = set(JL.declared_paths())
     expected: dict[str, int] = {}
     for row in pq.read_table(f"{folder}/dossier_lines.parquet").to_pylist():
-        if judge(row["value"])[0] != "ok":
+        if status_of(row["value"])[0] != "ok":
             continue
         value = json.loads(row["value"])
         for obj in value if isinstance(value, list) else [value]:
@@ -114,7 +114,7 @@ def test_drift_matches_python_walk(spark, which, request):
 
 def test_import_json_lines_matches_declared_parse(spark, medium):
     counts = {r["table_name"]: r["row_count"] for r in RQ.import_json_lines(spark, medium).collect()}
-    ok_objects = sum(judge(r["value"])[1] for r in pq.read_table(f"{medium}/dossier_lines.parquet").to_pylist())
+    ok_objects = sum(status_of(r["value"])[1] for r in pq.read_table(f"{medium}/dossier_lines.parquet").to_pylist())
     assert counts["company"] == ok_objects
     assert len(counts) == 30
 
