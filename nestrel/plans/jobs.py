@@ -269,13 +269,13 @@ def load_entity_tables(
 
 
 def table_counts(sink: TableSink, tables: Sequence[str]) -> DataFrame:
-    """Rows each table holds now, read back from the sink."""
-    spark = None
-    counts = []
+    """Rows each table holds now, read back from the sink in one job."""
+    stacked = None
     for name in tables:
-        df = sink.read(name)
-        spark = df.sparkSession
-        counts.append((name, df.count()))
-    if spark is None:
+        part = sink.read(name).select(F.lit(name).alias("table_name"))
+        stacked = part if stacked is None else stacked.unionByName(part)
+    if stacked is None:
         raise ValueError("no tables given")
-    return spark.createDataFrame(counts, LOAD_SCHEMA)
+    spark = stacked.sparkSession
+    held = {r["table_name"]: r["count"] for r in stacked.groupBy("table_name").count().collect()}
+    return spark.createDataFrame([(name, held.get(name, 0)) for name in tables], LOAD_SCHEMA)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from nestrel.operators.audit import count_at_path
 from nestrel.plans import registry as R
+from nestrel.plans.jobs import table_counts
 from nestrel.sources.tables import TableSink
 
 VALIDATION_SCHEMA = "table_name string, expected_rows bigint, loaded_rows bigint, orphan_rows bigint"
@@ -75,17 +76,6 @@ def orphan_counts(sink: TableSink, tables: Sequence[str]) -> dict[str, int]:
     return orphans
 
 
-def loaded_counts(sink: TableSink, tables: Sequence[str]) -> dict[str, int]:
-    """Rows each table holds, counted in one job over all tables."""
-    stacked = None
-    for name in tables:
-        part = sink.read(name).select(F.lit(name).alias("table_name"))
-        stacked = part if stacked is None else stacked.unionByName(part)
-    counts = {name: 0 for name in tables}
-    counts.update({r["table_name"]: r["count"] for r in stacked.groupBy("table_name").count().collect()})
-    return counts
-
-
 def validate_tables(dossiers: DataFrame, sink: TableSink, tables: Sequence[str], fail: bool = True) -> DataFrame:
     """One row per table: expected, loaded and orphaned rows.
 
@@ -94,7 +84,7 @@ def validate_tables(dossiers: DataFrame, sink: TableSink, tables: Sequence[str],
     """
     spark = dossiers.sparkSession
     expected = expected_counts(dossiers, tables)
-    loaded = loaded_counts(sink, tables)
+    loaded = {r["table_name"]: r["row_count"] for r in table_counts(sink, tables).collect()}
     orphans = orphan_counts(sink, tables)
     rows = [(name, expected[name], loaded[name], orphans[name]) for name in tables]
     bad = [r for r in rows if r[1] != r[2] or r[3] != 0]
