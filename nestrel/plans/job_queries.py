@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nestrel import schemas as S
+from nestrel.functions.literal_rows import literal_rows
 from nestrel.functions.schema_paths import array_paths
 from nestrel.operators.audit import count_at_path, is_null, not_null
 from nestrel.operators.keys import with_unique_key
@@ -96,7 +97,7 @@ def stage_entities(spark: SparkSession, folder: str) -> DataFrame:
     dossiers = read_table(spark, folder, "dossiers")
     entities = J.stage_entities(dossiers.select("bus", "ent"), f"{run}/staged")
     counts = [("company", entities[R.COMPANY].count()), ("report", entities[R.REPORT].count())]
-    return spark.createDataFrame(counts, "entity string, row_count bigint")
+    return literal_rows(spark, "entity string, row_count bigint", counts)
 
 
 def load_company_tables(spark: SparkSession, folder: str) -> DataFrame:

@@ -22,6 +22,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from nestrel.functions.literal_rows import literal_rows
 from nestrel.operators.nested import narrow_to_paths
 from nestrel.plans import registry as R
 from nestrel.plans.build import build_table
@@ -59,8 +60,7 @@ class LoadLedger:
     def record(self, steps: Sequence[tuple[str, int]]) -> None:
         """Mark several finished steps with one small write."""
         if steps:
-            marker = self.spark.createDataFrame(list(steps), LOAD_SCHEMA)
-            marker.coalesce(1).write.mode("append").json(self.path)
+            literal_rows(self.spark, LOAD_SCHEMA, list(steps)).write.mode("append").json(self.path)
 
 
 def write_counted(df: DataFrame, write: Callable[[DataFrame], None], label: str, key: str | None = None) -> tuple[int, int | None]:
@@ -83,7 +83,7 @@ def load_tables(
     sink: TableSink,
     mode: str = "append",
     id_offsets: Mapping[str, int] | None = None,
-    parallelism: int = 4,
+    parallelism: int = 8,
     ledger: LoadLedger | None = None,
     on_loaded: Callable[[str, int], None] | None = None,
     max_keys: dict[str, int | None] | None = None,
@@ -179,7 +179,7 @@ def import_dossiers(
     key_mode: str = UNIQUE,
     resume: bool = False,
     continue_keys: bool = False,
-    parallelism: int = 4,
+    parallelism: int = 8,
     on_loaded: Callable[[str, int], None] | None = None,
     key_offset: int = 0,
     max_keys: dict[str, int | None] | None = None,
@@ -238,7 +238,7 @@ def import_dossiers(
         load_tables(entities, todo, sink, mode, offsets, parallelism, ledger, on_loaded, max_keys)
     )
     loaded.update({name: rows for name, rows in done.items() if name in names})
-    return spark.createDataFrame([(name, loaded[name]) for name in names], LOAD_SCHEMA)
+    return literal_rows(spark, LOAD_SCHEMA, [(name, loaded[name]) for name in names])
 
 
 def load_entity_tables(
@@ -247,7 +247,7 @@ def load_entity_tables(
     sink: TableSink,
     tables: Sequence[str],
     mode: str = "append",
-    parallelism: int = 4,
+    parallelism: int = 8,
     timed: bool = False,
 ) -> DataFrame:
     """Load ``tables`` from an already keyed entity (staged companies or reports).
@@ -265,7 +265,7 @@ def load_entity_tables(
     finally:
         if timed:
             log.warning("loaded %s in %.0f ms", ", ".join(tables), (time.perf_counter() - started) * 1e3)
-    return entity.sparkSession.createDataFrame(loaded, LOAD_SCHEMA)
+    return literal_rows(entity.sparkSession, LOAD_SCHEMA, loaded)
 
 
 def table_counts(sink: TableSink, tables: Sequence[str]) -> DataFrame:
@@ -278,4 +278,4 @@ def table_counts(sink: TableSink, tables: Sequence[str]) -> DataFrame:
         raise ValueError("no tables given")
     spark = stacked.sparkSession
     held = {r["table_name"]: r["count"] for r in stacked.groupBy("table_name").count().collect()}
-    return spark.createDataFrame([(name, held.get(name, 0)) for name in tables], LOAD_SCHEMA)
+    return literal_rows(spark, LOAD_SCHEMA, [(name, held.get(name, 0)) for name in tables])

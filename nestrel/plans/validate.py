@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from nestrel.functions.literal_rows import literal_rows
 from nestrel.operators.audit import count_at_path
 from nestrel.plans import registry as R
 from nestrel.plans.jobs import table_counts
@@ -90,4 +91,4 @@ def validate_tables(dossiers: DataFrame, sink: TableSink, tables: Sequence[str],
     bad = [r for r in rows if r[1] != r[2] or r[3] != 0]
     if fail and bad:
         raise ImportInvalid(f"import check failed: {bad}")
-    return spark.createDataFrame(rows, VALIDATION_SCHEMA)
+    return literal_rows(spark, VALIDATION_SCHEMA, rows)
