@@ -192,10 +192,11 @@ def import_dossiers(
     to all thirty. With ``continue_keys`` every key starts above the largest one
     already in its table, so repeated appends never reuse a key. With
     ``resume`` a run that stopped part-way reuses its staged keys and loads only
-    the tables it had not finished, replacing whatever the stopped attempt
-    left in them, so the sink must be this run's own. ``key_offset`` is added to every key of
-    every table instead (used to keep keys of successive batches apart), and
-    ``max_keys``, when given, receives the largest key written per table.
+    the tables it had not finished, replacing whatever the stopped attempt left
+    in them, so the sink must be this run's own. Without ``continue_keys``,
+    ``key_offset`` is added to every key of every table (used to keep the keys
+    of successive stream batches apart), and ``max_keys``, when given, receives
+    the largest key written per table.
     """
     spark = dossiers.sparkSession
     names = list(tables) if tables is not None else [t.name for t in R.IMPORT_TABLES]
