@@ -99,3 +99,9 @@ def test_distinct_estimate_within_five_percent(spark, which, request):
     assert set(got) == set(exact)
     for second, n in exact.items():
         assert abs(got[second] - n) <= 0.05 * n, (second, got[second], n)
+
+
+def test_socket_source_is_declared_without_connecting(spark):
+    stream = W.socket_stream(spark, "localhost", 9)
+    assert stream.isStreaming
+    assert stream.columns == ["arrived_at", "value"]
