@@ -79,52 +79,74 @@ def expand_element_fields(
     return out
 
 
+SKIP = "skip"
+ERROR = "error"
+
+
 def unnest(
     df: DataFrame,
     path: str,
     carry: Sequence[str] = (),
     keep_positions: bool = False,
     require_struct: bool = True,
+    null_elements: str = SKIP,
 ) -> tuple[DataFrame, T.DataType]:
     """Walk ``path`` and return one row per reached node.
 
-    The result holds the ``carry`` columns, one ``_pos<i>`` column per array
-    crossed when ``keep_positions`` is set (0-based, null elements counted), and
-    the reached value in column ``_elem``. Null or empty arrays give no rows and
-    null elements are skipped, before any key is assigned. When the path ends
-    in a struct and ``require_struct`` is set, rows whose struct is null are
-    dropped too. Returns the DataFrame and the data type of ``_elem``.
+    The result holds the ``carry`` columns, one ``<array>_pos`` column per
+    array crossed when ``keep_positions`` is set (0-based, null elements
+    counted), and the reached value in column ``_elem``. Null or empty arrays
+    give no rows. Null elements are skipped before any key is assigned, or,
+    with ``null_elements="error"``, fail the job; in that mode a null struct
+    reached through an array fails it too. When the path ends in a struct and
+    ``require_struct`` is set, rows whose struct is null are dropped. Returns
+    the DataFrame and the data type of ``_elem``.
     """
+    if null_elements not in (SKIP, ERROR):
+        raise ValueError(f"null_elements must be {SKIP!r} or {ERROR!r}")
     names = path.split(".")
     current: Column = F.col(names[0])
     dtype: T.DataType = df.schema[names[0]].dataType
     out = df
     kept = list(carry)
     level = 0
+    crossed = False
 
-    def cross_array(frame: DataFrame, arr: Column) -> tuple[DataFrame, Column]:
-        nonlocal level
-        pos_name, elem_name = f"_pos{level}", f"_e{level}"
+    def present(value: Column, where: str) -> Column:
+        message = F.lit(f"null element in {where}")
+        return F.when(value.isNull(), F.raise_error(message)).otherwise(value)
+
+    def cross_array(frame: DataFrame, arr: Column, array_name: str) -> tuple[DataFrame, Column]:
+        nonlocal level, crossed
+        pos_name, elem_name = f"{array_name}_pos", f"_e{level}"
         level += 1
+        crossed = True
         frame = frame.select(*kept, F.posexplode(arr).alias(pos_name, elem_name))
-        frame = frame.where(F.col(elem_name).isNotNull())
+        if null_elements == ERROR:
+            frame = frame.select(*kept, pos_name, present(F.col(elem_name), array_name).alias(elem_name))
+        else:
+            frame = frame.where(F.col(elem_name).isNotNull())
         if keep_positions:
             kept.append(pos_name)
         return frame, F.col(elem_name)
 
+    last = names[0]
     for name in names[1:]:
         while isinstance(dtype, T.ArrayType):
-            out, current = cross_array(out, current)
+            out, current = cross_array(out, current, last)
             dtype = dtype.elementType
         if not isinstance(dtype, T.StructType) or name not in dtype.names:
             raise KeyError(f"no field {name!r} on the way to {path!r}")
         current = current.getField(name)
         dtype = dtype[name].dataType
+        last = name
 
     while isinstance(dtype, T.ArrayType):
-        out, current = cross_array(out, current)
+        out, current = cross_array(out, current, last)
         dtype = dtype.elementType
 
+    if isinstance(dtype, T.StructType) and crossed and null_elements == ERROR:
+        current = present(current, path)
     out = out.select(*kept, current.alias(ELEMENT))
     if isinstance(dtype, T.StructType) and require_struct:
         out = out.where(F.col(ELEMENT).isNotNull())
@@ -138,12 +160,13 @@ def unnest_fields(
     fields: Sequence[str],
     renames: Mapping[str, str] | None = None,
     keep_positions: bool = False,
+    null_elements: str = SKIP,
 ) -> DataFrame:
     """:func:`unnest` followed by expanding the reached struct's ``fields``."""
-    rows, dtype = unnest(df, path, carry, keep_positions=keep_positions)
+    rows, dtype = unnest(df, path, carry, keep_positions=keep_positions, null_elements=null_elements)
     if not isinstance(dtype, T.StructType):
         raise TypeError(f"{path} does not end in a struct but in {dtype.simpleString()}")
-    positions = [c for c in rows.columns if c.startswith("_pos")]
+    positions = [c for c in rows.columns if c.endswith("_pos") and c not in carry]
     return rows.select(
         *carry, *positions, *expand_element_fields(F.col(ELEMENT), dtype, fields, renames)
     )

@@ -8,17 +8,26 @@ from pyspark.sql import types as T
 
 from nestrel.functions.schema_paths import type_at
 from nestrel.operators.keys import with_unique_key
-from nestrel.operators.nested import expand_element_fields, unnest_fields
+from nestrel.operators.nested import SKIP, expand_element_fields, unnest_fields
 from nestrel.plans.registry import COMPANY, REPORT, TableMapping
 
 
-def build_table(entity: DataFrame, mapping: TableMapping, id_offset: int = 0) -> DataFrame:
+def build_table(
+    entity: DataFrame,
+    mapping: TableMapping,
+    id_offset: int = 0,
+    keep_positions: bool = False,
+    null_elements: str = SKIP,
+) -> DataFrame:
     """The rows of ``mapping``'s table, columns in output order.
 
     Base tables give one row per entity row and reuse the entity key as ``id``.
     Every other table gives one row per non-null element (or present struct)
     reached by the mapping's path, with a fresh unique ``id`` (plus
-    ``id_offset``) first and the parent key second.
+    ``id_offset``) first and the parent key second. ``keep_positions`` adds the
+    positions in every array crossed (``mortgages_pos``, ``collateral_pos``,
+    ...) after the parent key; ``null_elements="error"`` fails on a null
+    element instead of skipping it.
     """
     if mapping.base:
         struct_type = type_at(entity.schema, mapping.path)
@@ -33,5 +42,8 @@ def build_table(entity: DataFrame, mapping: TableMapping, id_offset: int = 0) ->
             raise ValueError(f"{mapping.name}: no base table for entity {mapping.entity}")
         return entity.select(*keys, *fields, *[F.col(c) for c in mapping.trailing])
 
-    rows = unnest_fields(entity, mapping.path, [mapping.parent_key], mapping.fields, mapping.renames)
+    rows = unnest_fields(
+        entity, mapping.path, [mapping.parent_key], mapping.fields, mapping.renames,
+        keep_positions=keep_positions, null_elements=null_elements,
+    )
     return with_unique_key(rows, "id", id_offset)

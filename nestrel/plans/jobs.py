@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from nestrel.functions.literal_rows import literal_rows
-from nestrel.operators.nested import narrow_to_paths
+from nestrel.operators.nested import SKIP, narrow_to_paths
 from nestrel.plans import registry as R
 from nestrel.plans.build import build_table
 from nestrel.plans.entities import UNIQUE, key_companies, promote_reports
@@ -87,6 +87,7 @@ def load_tables(
     ledger: LoadLedger | None = None,
     on_loaded: Callable[[str, int], None] | None = None,
     max_keys: dict[str, int | None] | None = None,
+    null_elements: str = SKIP,
 ) -> list[tuple[str, int]]:
     """Write each mapping's table from its entity; return ``(table, rows)`` in order.
 
@@ -95,11 +96,14 @@ def load_tables(
     ``parallelism`` 1 tables load one after another and each is marked before
     the next starts, which makes ``on_loaded`` a safe place to stop the run.
     When ``max_keys`` is given it receives the largest ``id`` written per table.
+    ``null_elements="error"`` fails the load on a null array element.
     """
     id_offsets = id_offsets or {}
 
     def load_one(mapping: R.TableMapping) -> tuple[str, int]:
-        df = build_table(entities[mapping.entity], mapping, id_offsets.get(mapping.name, 0))
+        df = build_table(
+            entities[mapping.entity], mapping, id_offsets.get(mapping.name, 0), null_elements=null_elements
+        )
         rows, largest = write_counted(df, lambda d: sink.write(mapping.name, d, mode), mapping.name, "id")
         if max_keys is not None:
             max_keys[mapping.name] = largest
@@ -183,6 +187,7 @@ def import_dossiers(
     on_loaded: Callable[[str, int], None] | None = None,
     key_offset: int = 0,
     max_keys: dict[str, int | None] | None = None,
+    null_elements: str = SKIP,
 ) -> DataFrame:
     """Import raw dossiers into company and annual-report tables.
 
@@ -196,7 +201,8 @@ def import_dossiers(
     in them, so the sink must be this run's own. Without ``continue_keys``,
     ``key_offset`` is added to every key of every table (used to keep the keys
     of successive stream batches apart), and ``max_keys``, when given, receives
-    the largest key written per table.
+    the largest key written per table. ``null_elements="error"`` makes a null
+    array element fail the import instead of being skipped.
     """
     spark = dossiers.sparkSession
     names = list(tables) if tables is not None else [t.name for t in R.IMPORT_TABLES]
@@ -236,7 +242,9 @@ def import_dossiers(
     else:
         offsets = {m.name: key_offset for m in todo}
     loaded = dict(
-        load_tables(entities, todo, sink, mode, offsets, parallelism, ledger, on_loaded, max_keys)
+        load_tables(
+            entities, todo, sink, mode, offsets, parallelism, ledger, on_loaded, max_keys, null_elements
+        )
     )
     loaded.update({name: rows for name, rows in done.items() if name in names})
     return literal_rows(spark, LOAD_SCHEMA, [(name, loaded[name]) for name in names])

@@ -92,7 +92,7 @@ def test_reports_are_keyed_last_first(companies, tmp_path):
 
 def test_unnest_keeps_positions_with_nulls_counted(companies):
     found, _ = unnest(companies, "bus.changes", ["company_id"], keep_positions=True)
-    assert rows(found, "company_id", "_pos0") == [(0, 0), (0, 1), (0, 2), (2, 1)]
+    assert rows(found, "company_id", "changes_pos") == [(0, 0), (0, 1), (0, 2), (2, 1)]
 
 
 def test_inner_null_arrays_do_not_drop_siblings(spark):
@@ -118,3 +118,24 @@ def test_narrowing_keeps_nesting_and_keys(spark, small):
     assert rows(full, "company_id", "item", "after") == rows(thin, "company_id", "item", "after")
     both = narrow_to_paths(dossiers, ["bus.changes", "bus.mortgages.collateral", "ent.reports"])
     assert [f.name for f in both.schema["bus"].dataType.fields] == ["changes", "mortgages"]
+
+
+def test_positions_can_be_kept(companies):
+    table = build_table(companies, R.table("company_mortgage_collateral"), keep_positions=True)
+    assert table.columns[:4] == ["id", "company_id", "mortgages_pos", "collateral_pos"]
+    got = rows(table, "company_id", "mortgages_pos", "collateral_pos", "name")
+    assert got == [(0, 0, 0, "lathe"), (0, 0, 1, "truck"), (0, 2, 0, "crane")]
+
+
+def test_null_elements_can_fail_the_load(companies):
+    from pyspark.errors import PySparkException
+    from py4j.protocol import Py4JJavaError
+
+    strict = build_table(companies, R.table("company_change"), null_elements="error")
+    with pytest.raises((PySparkException, Py4JJavaError)):
+        strict.collect()
+    # A mortgage without debt_secured fails in strict mode as well.
+    with pytest.raises((PySparkException, Py4JJavaError)):
+        build_table(companies, R.table("company_mortgage_debt_secure"), null_elements="error").collect()
+    clean = build_table(companies.where("company_id = 0"), R.table("company_change"), null_elements="error")
+    assert clean.count() == 3
