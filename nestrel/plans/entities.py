@@ -19,6 +19,8 @@ from nestrel.operators.keys import with_ordered_key, with_unique_key
 
 UNIQUE = "unique"
 ORDERED = "ordered"
+PARQUET = "parquet"
+JSON = "json"
 REPORT_FIELD_NAMES = tuple(name for name, _ in S.REPORT_FIELDS)
 
 
@@ -27,6 +29,23 @@ def _sort_store(store_path: str) -> str:
     return f"{store_path}_sorted/{uuid.uuid4().hex[:12]}"
 
 
+def stage(df: DataFrame, path: str, fmt: str = PARQUET) -> DataFrame:
+    """Write ``df`` to ``path`` (replacing it) and read it back with the written schema.
+
+    JSON staging keeps nested rows readable as text; reading it back with the
+    schema that was written keeps fields that are null everywhere, which
+    inference would drop. Parquet (the default) also lets later jobs read
+    single nested fields.
+    """
+    if fmt == PARQUET:
+        df.write.mode("overwrite").parquet(path)
+        return df.sparkSession.read.parquet(path)
+    if fmt == JSON:
+        df.write.mode("overwrite").json(path)
+        return df.sparkSession.read.schema(df.schema).json(path)
+    raise ValueError(f"unknown staging format {fmt!r}")
+
+
 def registration_order() -> list[Column]:
     """Companies ordered by registration number, then name, nulls last."""
     return [F.col("bus.base.reg_no").asc_nulls_last(), F.col("bus.base.name").asc_nulls_last()]
@@ -38,6 +57,7 @@ def key_companies(
     key_mode: str = UNIQUE,
     offset: int = 0,
     order_by: list[Column] | None = None,
+    fmt: str = PARQUET,
 ) -> DataFrame:
     """Give every dossier row a ``company_id`` (last column) and stage it.
 
@@ -49,7 +69,6 @@ def key_companies(
     default); rows that tie on it are split by their input position.
     Returns the staged companies read back from ``store_path``.
     """
-    spark = dossiers.sparkSession
     rows = dossiers
     if key_mode == UNIQUE:
         keyed = with_unique_key(rows, "company_id", offset, first=False)
@@ -61,8 +80,7 @@ def key_companies(
         ).drop("_tie")
     else:
         raise ValueError(f"unknown key mode {key_mode!r}")
-    keyed.write.mode("overwrite").parquet(store_path)
-    return spark.read.parquet(store_path)
+    return stage(keyed, store_path, fmt)
 
 
 def promote_reports(
@@ -70,6 +88,7 @@ def promote_reports(
     store_path: str,
     key_mode: str = UNIQUE,
     offset: int = 0,
+    fmt: str = PARQUET,
 ) -> DataFrame:
     """Turn every non-null ``ent.reports`` element into a keyed report and stage it.
 
@@ -78,7 +97,6 @@ def promote_reports(
     and, within a company, run from its last report to its first, the order in
     which the reports were listed when first promoted.
     """
-    spark = companies.sparkSession
     rows = companies.select(
         "company_id", F.posexplode("ent.reports").alias("_pos", "_report")
     ).where(F.col("_report").isNotNull())
@@ -98,5 +116,4 @@ def promote_reports(
         ).drop("_pos")
     else:
         raise ValueError(f"unknown key mode {key_mode!r}")
-    keyed.write.mode("overwrite").parquet(store_path)
-    return spark.read.parquet(store_path)
+    return stage(keyed, store_path, fmt)

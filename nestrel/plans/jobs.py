@@ -26,7 +26,7 @@ from nestrel.functions.literal_rows import literal_rows
 from nestrel.operators.nested import SKIP, narrow_to_paths
 from nestrel.plans import registry as R
 from nestrel.plans.build import build_table
-from nestrel.plans.entities import UNIQUE, key_companies, promote_reports
+from nestrel.plans.entities import PARQUET, UNIQUE, key_companies, promote_reports
 from nestrel.sources.tables import TableSink
 
 log = logging.getLogger(__name__)
@@ -155,15 +155,19 @@ def stage_entities(
     key_mode: str = UNIQUE,
     company_offset: int = 0,
     report_offset: int = 0,
+    fmt: str = PARQUET,
 ) -> dict[str, DataFrame]:
     """Key companies (and their reports) once and stage them under ``staged_dir``.
 
-    A rerun replaces both staged sets. Returns the staged entities read back.
+    A rerun replaces both staged sets. ``fmt`` is ``"parquet"`` (default) or
+    ``"json"``. Returns the staged entities read back with their written schema.
     """
-    companies = key_companies(dossiers, f"{staged_dir}/company", key_mode, company_offset)
+    companies = key_companies(dossiers, f"{staged_dir}/company", key_mode, company_offset, fmt=fmt)
     entities = {R.COMPANY: companies}
     if with_reports:
-        entities[R.REPORT] = promote_reports(companies, f"{staged_dir}/report", key_mode, report_offset)
+        entities[R.REPORT] = promote_reports(
+            companies, f"{staged_dir}/report", key_mode, report_offset, fmt=fmt
+        )
     return entities
 
 

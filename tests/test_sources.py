@@ -96,3 +96,17 @@ def test_every_company_group_is_in_the_declared_schema(name):
     from nestrel.functions.schema_paths import type_at
 
     assert type_at(S.DOSSIER_SCHEMA, R.table(name).path) is not None
+
+
+def test_json_staging_gives_the_same_tables(spark, small, tmp_path):
+    dossiers = read_table(spark, small, "dossiers").select("bus", "ent")
+    as_json = J.stage_entities(dossiers, str(tmp_path / "json"), fmt="json")
+    as_parquet = J.stage_entities(dossiers, str(tmp_path / "parquet"))
+    assert as_json[R.REPORT].schema == as_parquet[R.REPORT].schema
+    for name in ["company_change", "company_mortgage_collateral", "company_report_website"]:
+        mapping = R.table(name)
+        from nestrel.plans.build import build_table
+
+        a = build_table(as_json[mapping.entity], mapping).drop("id")
+        b = build_table(as_parquet[mapping.entity], mapping).drop("id")
+        assert normalize(a.collect()) == normalize(b.collect())
