@@ -164,3 +164,17 @@ def test_mortgage_positions_trace_items_to_their_mortgage(spark, small):
     """
     ok, g, e = same_rows(got.select("mortgage_pos", "collateral_pos", "mortgage_no", "name"), duck(small), sql)
     assert ok, (g[:5], e[:5])
+
+
+@pytest.mark.parametrize("partitions", [1, 3, 7])
+def test_invariants_hold_for_any_partitioning(spark, small, tmp_path, partitions):
+    dossiers = read_table(spark, small, "dossiers").repartition(partitions)
+    sink = ParquetTables(spark, str(tmp_path / "tables"))
+    counts = J.import_dossiers(dossiers, sink, str(tmp_path / "run"))
+    ok, got, exp = same_rows(counts, duck(small), JQ.IMPORT_ROW_COUNTS_SQL)
+    assert ok, (got, exp)
+    report = validate_tables(dossiers, sink, ALL, fail=False)
+    assert report.where("orphan_rows != 0 OR expected_rows != loaded_rows").count() == 0
+    for name in ["company", "company_change", "company_report_base", "company_report_website"]:
+        stats = sink.read(name).agg(F.count("id").alias("n"), F.count_distinct("id").alias("d")).first()
+        assert stats["n"] == stats["d"]
