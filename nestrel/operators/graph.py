@@ -1,8 +1,8 @@
 """Graph algorithms over edge DataFrames, as iterated joins and aggregates.
 
 Both algorithms run as a short loop of ordinary Spark jobs. Each round's result
-is checkpointed (to the session's checkpoint folder), so the plan of a round
-never grows with the number of rounds and a lost executor only costs the
+is checkpointed to the session's shared checkpoint folder, so the plan of a
+round never grows with the number of rounds and a lost executor only costs the
 current round. Hot vertices (one node with a very large degree) show up as
 skewed join keys; adaptive execution splits those partitions.
 """
@@ -14,6 +14,8 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from nestrel.workspace import cut_lineage
+
 log = logging.getLogger(__name__)
 
 
@@ -29,8 +31,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     component``.
     """
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = both.where(F.col("src") != F.col("dst")).distinct().checkpoint(eager=True)
-    labels = nodes.select("id", F.col("id").alias("label")).checkpoint(eager=True)
+    both = cut_lineage(both.where(F.col("src") != F.col("dst")).distinct())
+    labels = cut_lineage(nodes.select("id", F.col("id").alias("label")))
     for rounds in range(1, max_rounds + 1):
         offers = both.join(labels.withColumnRenamed("id", "src"), "src").select(
             F.col("dst").alias("id"), "label", F.lit(None).cast(labels.schema["label"].dataType).alias("old")
@@ -42,9 +44,11 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
             .agg(F.min("label").alias("label"), F.max("old").alias("old"))
         )
         hop = lowest.select(F.col("id").alias("label"), F.col("label").alias("label_of_label"))
-        jumped = lowest.join(hop, "label").select(
-            "id", F.least(F.col("label"), F.col("label_of_label")).alias("label"), "old"
-        ).checkpoint(eager=True)
+        jumped = cut_lineage(
+            lowest.join(hop, "label").select(
+                "id", F.least(F.col("label"), F.col("label_of_label")).alias("label"), "old"
+            )
+        )
         labels = jumped.select("id", "label")
         if jumped.where(F.col("label") != F.col("old")).isEmpty():
             log.info("components settled after %d rounds", rounds)
@@ -62,7 +66,7 @@ def reachability(nodes: DataFrame, edges: DataFrame, max_rounds: int = 10_000) -
     reachable`` (other nodes reached) and ``depth`` (largest shortest
     distance, 0 when nothing is reached).
     """
-    step = edges.select("src", "dst").where(F.col("src") != F.col("dst")).distinct().checkpoint(eager=True)
+    step = cut_lineage(edges.select("src", "dst").where(F.col("src") != F.col("dst")).distinct())
     frontier = step
     levels = [step.withColumn("d", F.lit(1))]
     seen = step
@@ -76,7 +80,7 @@ def reachability(nodes: DataFrame, edges: DataFrame, max_rounds: int = 10_000) -
             .where(F.col("src") != F.col("dst"))
             .distinct()
         )
-        new = reached.join(seen, ["src", "dst"], "left_anti").checkpoint(eager=True)
+        new = cut_lineage(reached.join(seen, ["src", "dst"], "left_anti"))
         if new.isEmpty():
             log.info("search ended after %d rounds", distance - 1)
             break

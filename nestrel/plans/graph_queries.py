@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from nestrel.operators.graph import connected_components, reachability
 from nestrel.sources.tables import read_table
+from nestrel.workspace import cut_lineage
 
 
 _NETWORK = """
@@ -69,7 +70,7 @@ def investment_nodes(dossiers: DataFrame) -> DataFrame:
 def investment_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Connected corporate groups: each company with its group's smallest reg_no and size."""
     dossiers = read_table(spark, folder, "dossiers")
-    nodes = investment_nodes(dossiers).checkpoint(eager=True)
+    nodes = cut_lineage(investment_nodes(dossiers))
     components = connected_components(nodes, investment_edges(dossiers))
     sizes = components.groupBy("component").agg(F.count(F.lit(1)).alias("group_size"))
     return components.join(sizes, "component").select(
@@ -82,6 +83,6 @@ def investment_groups(spark: SparkSession, folder: str) -> DataFrame:
 def investment_reach(spark: SparkSession, folder: str) -> DataFrame:
     """For each company: how many companies its investments reach, and the longest shortest chain."""
     dossiers = read_table(spark, folder, "dossiers")
-    nodes = investment_nodes(dossiers).checkpoint(eager=True)
+    nodes = cut_lineage(investment_nodes(dossiers))
     reach = reachability(nodes, investment_edges(dossiers))
     return reach.select(F.col("id").alias("reg_no"), "reachable", "depth")

@@ -12,7 +12,8 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 
 def work_root(spark: SparkSession) -> str:
@@ -34,3 +35,16 @@ def work_root(spark: SparkSession) -> str:
 def new_run_folder(spark: SparkSession, label: str) -> str:
     """A folder name, unique to this call, below :func:`work_root`."""
     return f"{work_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """``df`` computed once and checkpointed to the shared checkpoint folder.
+
+    The rows are kept (memory, spilling to disk) while the checkpoint files are
+    written, so ``df`` is not computed a second time for them; afterwards the
+    plan starts from the checkpoint, which survives the loss of any executor.
+    """
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    checkpointed = kept.checkpoint(eager=True)
+    kept.unpersist()
+    return checkpointed
