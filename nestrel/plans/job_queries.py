@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from nestrel import schemas as S
 from nestrel.functions.literal_rows import literal_rows
 from nestrel.functions.schema_paths import array_paths
-from nestrel.operators.audit import count_at_path, is_null, not_null
+from nestrel.operators.audit import IS_NULL, NOT_NULL, count_at_path
 from nestrel.operators.keys import with_unique_key
 from nestrel.plans import jobs as J
 from nestrel.plans import registry as R
@@ -266,8 +266,8 @@ def null_element_audit(spark: SparkSession, folder: str) -> DataFrame:
     schema = dossiers.schema
     sums = []
     for i, path in enumerate(AUDIT_PATHS):
-        sums.append(F.sum(count_at_path(schema, path, is_null, struct_end=False)).alias(f"n{i}"))
-        sums.append(F.sum(count_at_path(schema, path, not_null, struct_end=False)).alias(f"v{i}"))
+        sums.append(F.sum(count_at_path(schema, path, IS_NULL, struct_end=False)).alias(f"n{i}"))
+        sums.append(F.sum(count_at_path(schema, path, NOT_NULL, struct_end=False)).alias(f"v{i}"))
     totals = dossiers.agg(*sums)
     rows = F.array(
         *[
