@@ -34,3 +34,19 @@ def test_word_count_aggregates_partially_before_the_shuffle(spark, small):
     plan = plan_text(batch_word_counts(read_table(spark, small, "feed_lines")))
     assert plan.count("HashAggregate") >= 2 or "partial_count" in plan
     assert "EvalPython" not in plan
+
+
+def test_ordered_keys_never_gather_data_rows(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    from nestrel.operators.keys import with_ordered_key
+
+    df = spark.range(0, 5000, numPartitions=6).select((F.col("id") % 97).alias("k"), F.col("id").alias("tie"))
+    keyed = with_ordered_key(df, "key", [F.col("k"), F.col("tie")], str(tmp_path / "store"))
+    plan = plan_text(keyed)
+    # Data rows are joined to the per-partition offsets by broadcast; only the
+    # offsets (one row per partition) pass through a single-partition exchange.
+    assert "BroadcastHashJoin" in plan
+    streamed_side = plan[plan.index("BroadcastHashJoin"):plan.index("BroadcastExchange")]
+    assert "Exchange" not in streamed_side
+    assert plan.count("SinglePartition") == 1
