@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -105,3 +106,24 @@ def test_socket_source_is_declared_without_connecting(spark):
     stream = W.socket_stream(spark, "localhost", 9)
     assert stream.isStreaming
     assert stream.columns == ["arrived_at", "value"]
+
+
+def test_text_files_stream_counts_each_micro_batch_on_its_own(spark, tmp_path):
+    landing = tmp_path / "text"
+    landing.mkdir()
+    # Made-up feed lines for the test, in two files.
+    (landing / "a.txt").write_text("a b a\n", encoding="utf-8")
+    (landing / "b.txt").write_text("a c\n", encoding="utf-8")
+    # Files are taken in order of modification time.
+    os.utime(landing / "a.txt", (1_700_000_000, 1_700_000_000))
+    os.utime(landing / "b.txt", (1_700_000_100, 1_700_000_100))
+    out = str(tmp_path / "out")
+    query = W.start_stream(
+        W.text_stream(spark, str(landing), max_files_per_trigger=1),
+        W.FeedBatchWriter(out, preview=0),
+        str(tmp_path / "checkpoint"),
+    )
+    query.awaitTermination()
+    parts = spark.read.parquet(out + "/counts")
+    per_batch = sorted((r["batch_id"], r["word"], r["count"]) for r in parts.collect())
+    assert per_batch == [(0, "a", 2), (0, "b", 1), (1, "a", 1), (1, "c", 1)]
