@@ -2,9 +2,10 @@
 
 Keys are assigned once and the keyed rows are written once (staged), so every
 table derived later reads the same keys however often or wherever it is
-computed. Staging uses Parquet, which keeps the written schema (fields that are
-null everywhere survive the round trip) and lets each table job read only the
-nested columns it unnests.
+computed. Staging uses Parquet by default, which keeps the written schema
+(fields that are null everywhere survive the round trip) and lets each table
+job read only the nested columns it unnests; JSON staging is available and is
+read back with the schema it was written with.
 """
 
 from __future__ import annotations
