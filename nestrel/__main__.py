@@ -78,9 +78,9 @@ def main(argv: list[str] | None = None) -> None:
         report = validate_tables(_dossiers(spark, args.input, args.format), ParquetTables(spark, args.output), tables)
         report.show(len(tables), truncate=False)
     elif args.command == "quarantine":
-        checked = JL.classify_lines(JL.read_line_files(spark, args.input))
-        checked.write.parquet(args.report + "_checked")
-        checked = spark.read.parquet(args.report + "_checked")
+        statuses = JL.line_statuses(JL.classify_lines(JL.read_line_files(spark, args.input)))
+        statuses.write.parquet(args.report + "_statuses")
+        checked = spark.read.parquet(args.report + "_statuses")
         JL.quarantine_report(checked).write.parquet(args.report)
         JL.quarantined_lines(checked).write.parquet(args.quarantine)
     elif args.command == "wordcount":

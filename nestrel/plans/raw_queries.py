@@ -22,8 +22,8 @@ def raw_json_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """
     run = new_run_folder(spark, "raw_json_quarantine")
     classified = JL.classify_lines(read_table(spark, folder, "dossier_lines"))
-    classified.write.parquet(f"{run}/classified")
-    checked = spark.read.parquet(f"{run}/classified")
+    JL.line_statuses(classified).write.parquet(f"{run}/statuses")
+    checked = spark.read.parquet(f"{run}/statuses")
     JL.quarantined_lines(checked).write.parquet(f"{run}/quarantine")
     return JL.quarantine_report(checked)
 
