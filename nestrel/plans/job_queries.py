@@ -148,9 +148,10 @@ def rerun_append_with_key_offset(spark: SparkSession, folder: str) -> DataFrame:
     run, sink = _run(spark, "rerun_append")
     dossiers = read_table(spark, folder, "dossiers")
     for attempt in range(2):
+        # The first run writes into an empty sink; the second continues its keys.
         J.import_dossiers(
             dossiers, sink, f"{run}/run{attempt}", tables=["company", "company_change"],
-            mode="append", continue_keys=True,
+            mode="append", continue_keys=attempt > 0,
         )
     return sink.read("company_change")
 
