@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import logging
 import time
+import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import FIRST_COMPLETED, ThreadPoolExecutor, wait
 
@@ -32,7 +33,8 @@ from nestrel.sources.tables import TableSink
 log = logging.getLogger(__name__)
 
 LOAD_SCHEMA = "table_name string, row_count bigint"
-STAGED = "_staged_entities"
+STAGED_COMPANIES = "_staged_companies"
+STAGED_REPORTS = "_staged_reports"
 
 
 class ImportStopped(RuntimeError):
@@ -52,15 +54,20 @@ class LoadLedger:
 
     def completed(self) -> dict[str, int]:
         try:
-            rows = self.spark.read.schema(LOAD_SCHEMA).json(self.path).collect()
+            rows = self.spark.read.schema(LOAD_SCHEMA).json(f"{self.path}/*").collect()
         except AnalysisException:
             return {}
         return {r["table_name"]: r["row_count"] for r in rows}
 
     def record(self, steps: Sequence[tuple[str, int]]) -> None:
-        """Mark several finished steps with one small write."""
+        """Mark several finished steps with one small write.
+
+        Each write goes to a folder of its own, so markers written from
+        several threads at once never share an output folder.
+        """
         if steps:
-            literal_rows(self.spark, LOAD_SCHEMA, list(steps)).write.mode("append").json(self.path)
+            folder = f"{self.path}/{uuid.uuid4().hex[:16]}"
+            literal_rows(self.spark, LOAD_SCHEMA, list(steps)).write.json(folder)
 
 
 def write_counted(df: DataFrame, write: Callable[[DataFrame], None], label: str, key: str | None = None) -> tuple[int, int | None]:
@@ -139,15 +146,6 @@ def _mappings(tables: Iterable[str]) -> list[R.TableMapping]:
     return [R.table(name) for name in tables]
 
 
-def continue_offsets(sink: TableSink, mappings: Sequence[R.TableMapping]) -> dict[str, int]:
-    """Key offsets that start above the largest key already in each table."""
-    offsets = {}
-    for mapping in mappings:
-        largest = sink.max_value(mapping.name, "id")
-        offsets[mapping.name] = 0 if largest is None else int(largest) + 1
-    return offsets
-
-
 def stage_entities(
     dossiers: DataFrame,
     staged_dir: str,
@@ -171,13 +169,6 @@ def stage_entities(
     return entities
 
 
-def read_staged(spark: SparkSession, staged_dir: str, with_reports: bool = True) -> dict[str, DataFrame]:
-    entities = {R.COMPANY: spark.read.parquet(f"{staged_dir}/company")}
-    if with_reports:
-        entities[R.REPORT] = spark.read.parquet(f"{staged_dir}/report")
-    return entities
-
-
 def import_dossiers(
     dossiers: DataFrame,
     sink: TableSink,
@@ -195,9 +186,10 @@ def import_dossiers(
 ) -> DataFrame:
     """Import raw dossiers into company and annual-report tables.
 
-    Company and report keys are assigned once, before any table is written, and
-    staged under ``run_dir``; every table is then derived from the staged copy,
-    so each child's parent key exists in its parent table. ``tables`` defaults
+    Company and report keys are assigned once, before any table that uses them
+    is written, and staged under ``run_dir``; every table is then derived from
+    the staged copy, so each child's parent key exists in its parent table.
+    Reports are promoted while the company tables load. ``tables`` defaults
     to all thirty. With ``continue_keys`` every key starts above the largest one
     already in its table, so repeated appends never reuse a key. With
     ``resume`` a run that stopped part-way reuses its staged keys and loads only
@@ -223,33 +215,46 @@ def import_dossiers(
     done = ledger.completed() if resume else {}
     staged_dir = f"{run_dir}/staged"
 
-    if STAGED in done:
-        entities = read_staged(spark, staged_dir, with_reports)
+    def next_key(table: str) -> int:
+        if not continue_keys:
+            return key_offset
+        largest = sink.max_value(table, "id")
+        return 0 if largest is None else int(largest) + 1
+
+    if STAGED_COMPANIES in done:
+        companies = spark.read.parquet(f"{staged_dir}/company")
     else:
-        company_offset = report_offset = key_offset
-        if continue_keys:
-            largest = sink.max_value("company", "id")
-            company_offset = 0 if largest is None else int(largest) + 1
-            largest = sink.max_value(R.REPORT_BASE.name, "id") if with_reports else None
-            report_offset = 0 if largest is None else int(largest) + 1
-        entities = stage_entities(
-            dossiers, staged_dir, with_reports, key_mode, company_offset, report_offset
+        companies = key_companies(dossiers, f"{staged_dir}/company", key_mode, next_key("company"))
+        ledger.record([(STAGED_COMPANIES, 1)])
+
+    def staged_reports() -> DataFrame:
+        if STAGED_REPORTS in done:
+            return spark.read.parquet(f"{staged_dir}/report")
+        reports = promote_reports(
+            companies, f"{staged_dir}/report", key_mode, next_key(R.REPORT_BASE.name)
         )
-        ledger.record([(STAGED, 1)])
+        ledger.record([(STAGED_REPORTS, 1)])
+        return reports
 
     todo = [m for m in mappings if m.name not in done]
     if resume:
         # A table without a marker may hold part of a stopped attempt: replace it.
         mode = "overwrite"
-    if continue_keys:
-        offsets = continue_offsets(sink, todo)
-    else:
-        offsets = {m.name: key_offset for m in todo}
-    loaded = dict(
-        load_tables(
-            entities, todo, sink, mode, offsets, parallelism, ledger, on_loaded, max_keys, null_elements
+    offsets = {m.name: next_key(m.name) for m in todo}
+
+    def load(entities: dict[str, DataFrame], part: list[R.TableMapping]) -> list[tuple[str, int]]:
+        return load_tables(
+            entities, part, sink, mode, offsets, parallelism, ledger, on_loaded, max_keys, null_elements
         )
-    )
+
+    # Reports are promoted from the staged companies while the company tables
+    # load; the report tables follow once their entity is staged.
+    with ThreadPoolExecutor(max_workers=1) as side:
+        promoted = side.submit(staged_reports) if with_reports else None
+        loaded = dict(load({R.COMPANY: companies}, [m for m in todo if m.entity == R.COMPANY]))
+        if promoted is not None:
+            entities = {R.COMPANY: companies, R.REPORT: promoted.result()}
+            loaded.update(load(entities, [m for m in todo if m.entity == R.REPORT]))
     loaded.update({name: rows for name, rows in done.items() if name in names})
     return literal_rows(spark, LOAD_SCHEMA, [(name, loaded[name]) for name in names])
 
