@@ -110,3 +110,18 @@ def test_json_staging_gives_the_same_tables(spark, small, tmp_path):
         a = build_table(as_json[mapping.entity], mapping).drop("id")
         b = build_table(as_parquet[mapping.entity], mapping).drop("id")
         assert normalize(a.collect()) == normalize(b.collect())
+
+
+def test_import_into_a_database(spark, small, tmp_path):
+    url = f"jdbc:derby:memory:i{uuid.uuid4().hex[:8]};create=true"
+    sink = JdbcTables(spark, url, {"driver": "org.apache.derby.jdbc.EmbeddedDriver"})
+    dossiers = read_table(spark, small, "dossiers")
+    tables = ["company", "company_change", "company_mortgage_collateral", "company_report_base"]
+    counts = J.import_dossiers(dossiers, sink, str(tmp_path / "run"), tables=tables, parallelism=2)
+    written = {r["table_name"]: r["row_count"] for r in counts.collect()}
+    held = {r["table_name"]: r["row_count"] for r in J.table_counts(sink, tables).collect()}
+    assert written == held and written["company"] == dossiers.count()
+    again = J.import_dossiers(dossiers, sink, str(tmp_path / "run2"), tables=tables, continue_keys=True)
+    assert {r["table_name"]: r["row_count"] for r in again.collect()} == written
+    ids = sink.read("company_change").select("id").collect()
+    assert len(ids) == 2 * written["company_change"] == len({r["id"] for r in ids})
