@@ -75,7 +75,7 @@ def write_counted(df: DataFrame, write: Callable[[DataFrame], None], label: str,
 
     Both come from an ``Observation`` of the write itself, not a second pass.
     """
-    obs = Observation(f"rows_{label}")
+    obs = Observation(f"rows_{label}_{uuid.uuid4().hex[:8]}")
     metrics = [F.count(F.lit(1)).alias("rows")]
     if key is not None:
         metrics.append(F.max(key).alias("max_key"))
