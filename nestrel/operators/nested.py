@@ -119,6 +119,9 @@ def unnest(
     def cross_array(frame: DataFrame, arr: Column, array_name: str) -> tuple[DataFrame, Column]:
         nonlocal level, crossed
         pos_name, elem_name = f"{array_name}_pos", f"_e{level}"
+        if pos_name in kept:
+            # An array directly inside an array: number the inner positions.
+            pos_name = f"{array_name}_pos{level}"
         level += 1
         crossed = True
         frame = frame.select(*kept, F.posexplode(arr).alias(pos_name, elem_name))

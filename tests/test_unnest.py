@@ -139,3 +139,12 @@ def test_null_elements_can_fail_the_load(companies):
         build_table(companies, R.table("company_mortgage_debt_secure"), null_elements="error").collect()
     clean = build_table(companies.where("company_id = 0"), R.table("company_change"), null_elements="error")
     assert clean.count() == 3
+
+
+def test_positions_of_an_array_inside_an_array(spark):
+    data = spark.createDataFrame(
+        [(1, [[{"v": "a"}], None, [{"v": "b"}, None, {"v": "c"}]])], "k int, outer array<array<struct<v:string>>>"
+    )
+    found, _ = unnest(data, "outer", ["k"], keep_positions=True)
+    got = sorted((r["outer_pos"], r["outer_pos1"], r["_elem"]["v"]) for r in found.collect())
+    assert got == [(0, 0, "a"), (2, 0, "b"), (2, 2, "c")]
