@@ -17,6 +17,7 @@ from nestrel.functions.literal_rows import literal_rows
 from nestrel.functions.schema_paths import array_paths
 from nestrel.operators.audit import IS_NULL, NOT_NULL, count_at_path
 from nestrel.operators.keys import with_unique_key
+from nestrel.operators.nested import narrow_to_paths
 from nestrel.plans import jobs as J
 from nestrel.plans import registry as R
 from nestrel.plans.build import build_table
@@ -209,9 +210,13 @@ def assign_company_keys_ordered(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def company_report_keys_ordered(spark: SparkSession, folder: str) -> DataFrame:
-    """Dense report keys by company key, each company's last report first."""
+    """Dense report keys by company key, each company's last report first.
+
+    Company keys are those of :func:`assign_company_keys_ordered`; only the
+    registration fields and the reports are carried through the sort.
+    """
     run = new_run_folder(spark, "ordered_report_keys")
-    dossiers = read_table(spark, folder, "dossiers").select("bus", "ent")
+    dossiers = narrow_to_paths(read_table(spark, folder, "dossiers"), ["bus.base", "ent.reports"])
     companies = key_companies(dossiers, f"{run}/company", ORDERED)
     reports = promote_reports(companies, f"{run}/report", ORDERED)
     return reports.select("report_id", "company_id", "year")
