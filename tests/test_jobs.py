@@ -178,3 +178,27 @@ def test_invariants_hold_for_any_partitioning(spark, small, tmp_path, partitions
     for name in ["company", "company_change", "company_report_base", "company_report_website"]:
         stats = sink.read(name).agg(F.count("id").alias("n"), F.count_distinct("id").alias("d")).first()
         assert stats["n"] == stats["d"]
+
+
+def test_ordered_report_keys_match_python(spark, small):
+    import pyarrow.parquet as pq
+
+    dossiers = pq.read_table(f"{small}/dossiers.parquet").to_pylist()
+
+    def sort_key(d):
+        base = ((d.get("bus") or {}).get("base")) or {}
+        reg_no, name = base.get("reg_no"), base.get("name")
+        return (reg_no is None, reg_no or "", name is None, name or "")
+
+    ordered = sorted(dossiers, key=sort_key)
+    tied = {k for k in map(sort_key, ordered) if sum(1 for d in ordered if sort_key(d) == k) > 1}
+    expected, next_report = {}, 0
+    for company_id, d in enumerate(ordered):
+        reports = [r for r in ((d.get("ent") or {}).get("reports") or []) if r is not None]
+        for r in reversed(reports):
+            if sort_key(d) not in tied:
+                expected[next_report] = (company_id, r.get("year"))
+            next_report += 1
+    got = {r["report_id"]: (r["company_id"], r["year"]) for r in JQ.company_report_keys_ordered(spark, small).collect()}
+    assert len(got) == next_report
+    assert {k: got[k] for k in expected} == expected
