@@ -18,7 +18,7 @@ from nestrel.plans import jobs as J
 from nestrel.plans import registry as R
 from nestrel.plans.validate import validate_tables
 from nestrel.sources import json_lines as JL
-from nestrel.sources.tables import ParquetTables
+from nestrel.sources.tables import JdbcTables, ParquetTables
 from nestrel.streaming import word_count as W
 
 
@@ -29,19 +29,40 @@ def _dossiers(spark: SparkSession, path: str, fmt: str):
     return spark.read.schema(S.DOSSIER_SCHEMA).parquet(path)
 
 
+WRITE_OPTIONS = ("numPartitions", "batchsize")
+
+
+def _jdbc_sink(spark: SparkSession, url: str, properties_file: str | None) -> JdbcTables:
+    """A database sink; connection settings come from a properties file, not the command line."""
+    settings: dict[str, str] = {}
+    if properties_file:
+        with open(properties_file, encoding="utf-8") as handle:
+            for line in handle:
+                line = line.strip()
+                if line and not line.startswith("#") and "=" in line:
+                    key, value = line.split("=", 1)
+                    settings[key.strip()] = value.strip()
+    options = {k: settings.pop(k) for k in WRITE_OPTIONS if k in settings}
+    return JdbcTables(spark, url, settings, options)
+
+
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="python -m nestrel")
     sub = parser.add_subparsers(dest="command", required=True)
 
     imp = sub.add_parser("import", help="load raw dossiers into the thirty tables")
     imp.add_argument("input")
-    imp.add_argument("output", help="folder that holds one Parquet folder per table")
+    imp.add_argument("output", help="folder that holds one Parquet folder per table (ignored with --jdbc-url)")
     imp.add_argument("run_dir", help="folder for staged keys and progress of this run")
     imp.add_argument("--format", choices=["json", "parquet"], default="json")
     imp.add_argument("--mode", choices=["append", "overwrite"], default="append")
     imp.add_argument("--tables", nargs="*", help="load only these tables")
     imp.add_argument("--resume", action="store_true", help="continue a stopped run")
     imp.add_argument("--strict", action="store_true", help="fail on null array elements")
+    imp.add_argument("--jdbc-url", help="load into this database instead of Parquet folders")
+    imp.add_argument(
+        "--jdbc-properties", help="file of key=value lines (user, password, driver, numPartitions, batchsize)"
+    )
 
     val = sub.add_parser("validate", help="check imported tables against their dossiers")
     val.add_argument("input")
@@ -63,9 +84,12 @@ def main(argv: list[str] | None = None) -> None:
     spark = SparkSession.builder.appName(f"nestrel-{args.command}").getOrCreate()
 
     if args.command == "import":
+        sink = ParquetTables(spark, args.output)
+        if args.jdbc_url:
+            sink = _jdbc_sink(spark, args.jdbc_url, args.jdbc_properties)
         counts = J.import_dossiers(
             _dossiers(spark, args.input, args.format),
-            ParquetTables(spark, args.output),
+            sink,
             args.run_dir,
             tables=args.tables,
             mode=args.mode,
