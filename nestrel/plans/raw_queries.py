@@ -6,6 +6,8 @@ dump file name and line number.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 
 from nestrel.plans import jobs as J
@@ -36,9 +38,13 @@ def import_json_lines(spark: SparkSession, folder: str) -> DataFrame:
     """
     run = new_run_folder(spark, "import_json_lines")
     classified = JL.classify_lines(read_table(spark, folder, "dossier_lines"))
-    JL.quarantined_lines(classified).write.parquet(f"{run}/quarantine")
     sink = ParquetTables(spark, f"{run}/tables")
-    return J.import_dossiers(JL.good_dossiers(classified), sink, run)
+    # The quarantine is written while the import runs; both only read the lines.
+    with ThreadPoolExecutor(max_workers=1) as side:
+        quarantine = side.submit(JL.quarantined_lines(classified).write.parquet, f"{run}/quarantine")
+        counts = J.import_dossiers(JL.good_dossiers(classified), sink, run)
+        quarantine.result()
+    return counts
 
 
 def infer_dossier_schema(spark: SparkSession, folder: str) -> DataFrame:
