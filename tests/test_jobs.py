@@ -202,3 +202,17 @@ def test_ordered_report_keys_match_python(spark, small):
     got = {r["report_id"]: (r["company_id"], r["year"]) for r in JQ.company_report_keys_ordered(spark, small).collect()}
     assert len(got) == next_report
     assert {k: got[k] for k in expected} == expected
+
+
+def test_separate_table_loads_agree_on_company_keys(spark, small):
+    companies = TQ.company(spark, small).select("id", "reg_no")
+    changes = TQ.company_change(spark, small)
+    assert changes.join(companies, changes.company_id == companies.id, "left_anti").count() == 0
+    # Each change row lands on the dossier it came from: compare per registration number.
+    joined = changes.join(companies, changes.company_id == companies.id).groupBy("reg_no").count()
+    sql = """
+    SELECT bus.base.reg_no AS reg_no, count(*) AS count
+    FROM (SELECT bus, unnest(bus.changes) AS c FROM dossiers) WHERE c IS NOT NULL GROUP BY 1
+    """
+    ok, got, exp = same_rows(joined, duck(small), sql)
+    assert ok
