@@ -1 +1,29 @@
-"""Nested company-registry documents to linked relational tables, on Spark."""
+"""Nested company-registry documents to linked relational tables, on Spark.
+
+The main entry points::
+
+    from nestrel import import_dossiers, validate_tables, ParquetTables, JdbcTables
+    from nestrel import read_dossier_json, classify_lines, TABLES
+"""
+
+from nestrel.plans.jobs import import_dossiers, load_entity_tables, stage_entities, table_counts
+from nestrel.plans.registry import TABLES, TableMapping
+from nestrel.plans.validate import validate_tables
+from nestrel.sources.json_lines import classify_lines, good_dossiers, read_line_files
+from nestrel.sources.tables import JdbcTables, ParquetTables, read_dossier_json
+
+__all__ = [
+    "JdbcTables",
+    "ParquetTables",
+    "TABLES",
+    "TableMapping",
+    "classify_lines",
+    "good_dossiers",
+    "import_dossiers",
+    "load_entity_tables",
+    "read_dossier_json",
+    "read_line_files",
+    "stage_entities",
+    "table_counts",
+    "validate_tables",
+]
