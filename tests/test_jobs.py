@@ -11,7 +11,7 @@ from nestrel.plans import registry as R
 from nestrel.plans import table_queries as TQ
 from nestrel.plans.validate import ImportInvalid, validate_tables
 from nestrel.sources.tables import ParquetTables, read_table
-from tests.helpers import duck, same_rows
+from tests.helpers import duck, normalize, same_rows
 
 ALL = [t.name for t in R.IMPORT_TABLES]
 
@@ -216,3 +216,18 @@ def test_separate_table_loads_agree_on_company_keys(spark, small):
     """
     ok, got, exp = same_rows(joined, duck(small), sql)
     assert ok
+
+
+def test_import_with_ordered_keys_is_dense(spark, small, tmp_path):
+    from nestrel.plans.entities import ORDERED
+
+    sink = ParquetTables(spark, str(tmp_path / "tables"))
+    dossiers = read_table(spark, small, "dossiers")
+    J.import_dossiers(dossiers, sink, str(tmp_path / "run"), key_mode=ORDERED)
+    company_ids = sorted(r["id"] for r in sink.read("company").select("id").collect())
+    assert company_ids == list(range(len(company_ids)))
+    report_ids = sorted(r["id"] for r in sink.read("company_report_base").select("id").collect())
+    assert report_ids == list(range(len(report_ids)))
+    ordered = JQ.assign_company_keys_ordered(spark, small).select("id", "reg_no")
+    assert normalize(sink.read("company").select("id", "reg_no").collect()) == normalize(ordered.collect())
+    assert validate_tables(dossiers, sink, ALL, fail=True).count() == 30
