@@ -169,7 +169,7 @@ def unnest_fields(
     rows, dtype = unnest(df, path, carry, keep_positions=keep_positions, null_elements=null_elements)
     if not isinstance(dtype, T.StructType):
         raise TypeError(f"{path} does not end in a struct but in {dtype.simpleString()}")
-    positions = [c for c in rows.columns if c.endswith("_pos") and c not in carry]
+    positions = [c for c in rows.columns if c not in carry and c != ELEMENT]
     return rows.select(
         *carry, *positions, *expand_element_fields(F.col(ELEMENT), dtype, fields, renames)
     )

@@ -27,7 +27,7 @@ from nestrel.functions.literal_rows import literal_rows
 from nestrel.operators.nested import SKIP, narrow_to_paths
 from nestrel.plans import registry as R
 from nestrel.plans.build import build_table
-from nestrel.plans.entities import PARQUET, UNIQUE, key_companies, promote_reports
+from nestrel.plans.entities import ORDERED, PARQUET, UNIQUE, key_companies, promote_reports
 from nestrel.sources.tables import TableSink
 
 log = logging.getLogger(__name__)
@@ -95,6 +95,7 @@ def load_tables(
     on_loaded: Callable[[str, int], None] | None = None,
     max_keys: dict[str, int | None] | None = None,
     null_elements: str = SKIP,
+    ordered_ids_root: str | None = None,
 ) -> list[tuple[str, int]]:
     """Write each mapping's table from its entity; return ``(table, rows)`` in order.
 
@@ -103,13 +104,19 @@ def load_tables(
     ``parallelism`` 1 tables load one after another and each is marked before
     the next starts, which makes ``on_loaded`` a safe place to stop the run.
     When ``max_keys`` is given it receives the largest ``id`` written per table.
-    ``null_elements="error"`` fails the load on a null array element.
+    ``null_elements="error"`` fails the load on a null array element. With
+    ``ordered_ids_root`` child ids are dense and ordered by parent key and array
+    positions (their sorted rows are kept below that folder).
     """
     id_offsets = id_offsets or {}
 
     def load_one(mapping: R.TableMapping) -> tuple[str, int]:
+        store = None
+        if ordered_ids_root is not None:
+            store = f"{ordered_ids_root}/{mapping.name}-{uuid.uuid4().hex[:8]}"
         df = build_table(
-            entities[mapping.entity], mapping, id_offsets.get(mapping.name, 0), null_elements=null_elements
+            entities[mapping.entity], mapping, id_offsets.get(mapping.name, 0),
+            null_elements=null_elements, ordered_ids_store=store,
         )
         rows, largest = write_counted(df, lambda d: sink.write(mapping.name, d, mode), mapping.name, "id")
         if max_keys is not None:
@@ -196,7 +203,10 @@ def import_dossiers(
     the tables it had not finished, replacing whatever the stopped attempt left
     in them, so the sink must be this run's own. Without ``continue_keys``,
     ``key_offset`` is added to every key of every table (used to keep the keys
-    of successive stream batches apart), and ``max_keys``, when given, receives
+    of successive stream batches apart). With ``key_mode="ordered"`` every key
+    is dense and reproducible: companies in registration order, reports by
+    company with the last report first, child rows by parent and position.
+    ``max_keys``, when given, receives
     the largest key written per table. ``null_elements="error"`` makes a null
     array element fail the import instead of being skipped.
     """
@@ -244,7 +254,8 @@ def import_dossiers(
 
     def load(entities: dict[str, DataFrame], part: list[R.TableMapping]) -> list[tuple[str, int]]:
         return load_tables(
-            entities, part, sink, mode, offsets, parallelism, ledger, on_loaded, max_keys, null_elements
+            entities, part, sink, mode, offsets, parallelism, ledger, on_loaded, max_keys, null_elements,
+            f"{run_dir}/ordered_ids" if key_mode == ORDERED else None,
         )
 
     # Reports are promoted from the staged companies while the company tables

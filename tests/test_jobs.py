@@ -231,3 +231,15 @@ def test_import_with_ordered_keys_is_dense(spark, small, tmp_path):
     ordered = JQ.assign_company_keys_ordered(spark, small).select("id", "reg_no")
     assert normalize(sink.read("company").select("id", "reg_no").collect()) == normalize(ordered.collect())
     assert validate_tables(dossiers, sink, ALL, fail=True).count() == 30
+
+
+def test_ordered_child_ids_follow_parent_and_position(spark, small, tmp_path):
+    from nestrel.plans.entities import ORDERED
+
+    sink = ParquetTables(spark, str(tmp_path / "tables"))
+    J.import_dossiers(read_table(spark, small, "dossiers"), sink, str(tmp_path / "run"), key_mode=ORDERED)
+    for name in ["company_change", "company_mortgage_collateral", "company_report_website"]:
+        parent = "report_id" if name.startswith("company_report") else "company_id"
+        rows = sorted((r["id"], r[parent]) for r in sink.read(name).select("id", parent).collect())
+        assert [i for i, _ in rows] == list(range(len(rows))), name
+        assert [p for _, p in rows] == sorted(p for _, p in rows), name

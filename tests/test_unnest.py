@@ -148,3 +148,17 @@ def test_positions_of_an_array_inside_an_array(spark):
     found, _ = unnest(data, "outer", ["k"], keep_positions=True)
     got = sorted((r["outer_pos"], r["outer_pos1"], r["_elem"]["v"]) for r in found.collect())
     assert got == [(0, 0, "a"), (2, 0, "b"), (2, 2, "c")]
+
+
+@pytest.mark.parametrize(
+    "name, column, expected",
+    [
+        ("company_change", "item", [(0, 0, "address"), (1, 0, "capital"), (2, 0, "capital"), (3, 2, "name")]),
+        ("company_mortgage_register", "no", [(0, 0, "M1"), (1, 0, "M2"), (2, 0, "M3"), (3, 2, "M4")]),
+        ("company_mortgage_collateral", "name", [(0, 0, "lathe"), (1, 0, "truck"), (2, 0, "crane")]),
+    ],
+)
+def test_ordered_child_ids_on_hand_written_dossiers(companies, tmp_path, name, column, expected):
+    table = build_table(companies, R.table(name), ordered_ids_store=str(tmp_path / "ids"))
+    assert table.columns[:2] == ["id", "company_id"] and "changes_pos" not in table.columns
+    assert rows(table, "id", "company_id", column) == expected
