@@ -127,3 +127,32 @@ def test_text_files_stream_counts_each_micro_batch_on_its_own(spark, tmp_path):
     parts = spark.read.parquet(out + "/counts")
     per_batch = sorted((r["batch_id"], r["word"], r["count"]) for r in parts.collect())
     assert per_batch == [(0, "a", 2), (0, "b", 1), (1, "a", 1), (1, "c", 1)]
+
+
+def test_dossier_ingest_with_dense_keys(spark, small, tmp_path):
+    from nestrel.plans.entities import ORDERED
+    from nestrel.streaming import ingest as I
+
+    lines = spark.read.parquet(f"{small}/dossier_lines.parquet")
+    landing = str(tmp_path / "landing")
+    # The captured lines land as two files, the second half after the first.
+    first, second = lines.where("line_id % 2 = 0"), lines.where("line_id % 2 = 1")
+    first.coalesce(1).write.parquet(landing + "/a")
+    second.coalesce(1).write.parquet(landing + "/b")
+    root = str(tmp_path / "ingest")
+    query = W.start_stream(
+        I.raw_line_stream(spark, landing + "/*"),
+        I.DossierBatchLoader(root, tables=("company", "company_change"), key_mode=ORDERED),
+        str(tmp_path / "checkpoint"),
+    )
+    query.awaitTermination()
+    tables = I.BatchTables(spark, root + "/tables")
+    ids = [r["id"] for r in tables.read("company").select("id").collect()]
+    changes = tables.read("company_change").count()
+    assert len(ids) == len(set(ids)) > 0
+    # Dense keys per batch: the key space used is bounded by the rows written.
+    assert max(ids) < len(ids) + changes
+    per_batch = tables.read("company").groupBy("batch_id").agg(
+        F.min("id").alias("lo"), F.max("id").alias("hi"), F.count("id").alias("n")
+    )
+    assert all(r["hi"] - r["lo"] + 1 == r["n"] for r in per_batch.collect())
