@@ -125,3 +125,13 @@ def test_import_into_a_database(spark, small, tmp_path):
     assert {r["table_name"]: r["row_count"] for r in again.collect()} == written
     ids = sink.read("company_change").select("id").collect()
     assert len(ids) == 2 * written["company_change"] == len({r["id"] for r in ids})
+
+
+def test_reading_without_a_declared_schema_infers_one(spark, small, tmp_path):
+    dossiers = read_table(spark, small, "dossiers")
+    write_json_overwrite(dossiers, str(tmp_path / "dumps"))
+    inferred = read_dossier_json(spark, str(tmp_path / "dumps"), schema=None)
+    assert set(inferred.columns) <= {"bus", "ent", "_corrupt_record"}
+    assert inferred.count() == dossiers.count()
+    base_fields = inferred.schema["bus"].dataType["base"].dataType.names
+    assert base_fields == sorted(base_fields)
