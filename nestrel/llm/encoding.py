@@ -21,8 +21,8 @@ from pyspark.sql import SparkSession
 
 #: Cuts that a task remembers; beyond them it keeps those of the texts at hand.
 REMEMBERED = 800_000
-#: Unseen cuts that are joined and encoded in one call.
-JOINED = 4_096
+#: Unseen cuts that are joined to one text for the library, and how many go to it in one call.
+JOINED, AT_ONCE = 64, 65_536
 
 _VISIBLE_AFTER_SPACE = re.compile(r" (?=\S)")
 _WHITE_AFTER_SPACE = re.compile(r" (?:\s|\Z)")
@@ -100,10 +100,11 @@ class TextEncoder:
         for piece in firsts:
             self.known[piece] = self._whole(piece[1:])
         rest = [piece for piece in new if piece[0] != "\0"]
-        for at in range(0, len(rest), JOINED):
-            pieces = rest[at : at + JOINED]
-            spaced = " " + " ".join(pieces)
-            ids = np.array(self.tokenizer.encode(spaced, add_special_tokens=False).ids, "<u4")
+        for at in range(0, len(rest), AT_ONCE):
+            pieces = rest[at : at + AT_ONCE]
+            joined = [" " + " ".join(pieces[k : k + JOINED]) for k in range(0, len(pieces), JOINED)]
+            found = self.tokenizer.encode_batch_fast(joined, add_special_tokens=False)
+            ids = np.concatenate([np.array(part.ids, "<u4") for part in found])
             # Where each part ends, found from the bytes that its tokens stand for.
             ends = np.cumsum([len(piece.encode()) + 1 for piece in pieces])
             marks = np.searchsorted(np.cumsum(self.token_bytes[ids]), ends, "left") + 1
