@@ -25,6 +25,8 @@ from pyspark.sql import functions as F
 
 BUCKETS = 1 << 18
 SHORTEST, LONGEST = 3, 6
+#: Standard deviations by which an n-gram's frequency must differ between toxic and clean texts.
+DEVIATIONS = 3.0
 #: Texts that are scored together.
 SLICE_TEXTS = 1_000
 #: Words that a task remembers; beyond them it starts afresh.
@@ -81,11 +83,12 @@ class ToxicityModel:
         return np.add.reduceat(self.weights[grams], starts) / np.diff(starts, append=len(grams))
 
 
-def text_shares(texts: list[str], seen_in: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def text_shares(texts: list[str], label: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """How much each n-gram counts in each text: its share of a word, times the word's share of the text.
 
-    Returns n-grams and shares of all texts, one text after the other, and where each text begins. N-grams
-    found in fewer than ``seen_in`` texts say nothing about others and are left out.
+    Returns n-grams and shares of all texts, one text after the other, and where each text begins. N-grams that
+    texts of either label hold equally often, as far as their numbers can tell, are left out: they could only be
+    learnt by heart.
     """
     grams, shares, sizes = [], [], []
     for text in texts:
@@ -98,7 +101,12 @@ def text_shares(texts: list[str], seen_in: int) -> tuple[np.ndarray, np.ndarray,
         shares.append(share[kept].astype(np.float32))
         sizes.append(len(kept))
     gram, share = np.concatenate(grams), np.concatenate(shares)
-    keep = np.bincount(gram, minlength=BUCKETS)[gram] >= seen_in
+    toxic = np.repeat(label, sizes).astype(float)
+    held, in_toxic = np.bincount(gram, minlength=BUCKETS), np.bincount(gram, toxic, BUCKETS)
+    rate, count = held / len(texts), np.bincount(label, minlength=2)
+    difference = in_toxic / count[1] - (held - in_toxic) / count[0]
+    chance = np.sqrt(rate * (1 - rate) * (1 / count[0] + 1 / count[1]))
+    keep = (np.abs(difference) >= DEVIATIONS * np.maximum(chance, 1e-9))[gram]
     text_of = np.repeat(np.arange(len(texts)), sizes)[keep]
     return gram[keep], share[keep], np.searchsorted(text_of, np.arange(len(texts) + 1))
 
@@ -117,8 +125,7 @@ def train(
     if len(set(toxic)) < 2:
         return ToxicityModel(np.zeros(BUCKETS, np.float32), float(np.log(share_of / (1 - share_of)) + shift))
     random = np.random.default_rng(seed)
-    # The fewer examples of either label, the less a rare n-gram can be trusted.
-    gram, share, bounds = text_shares(texts, max(3, round(np.bincount(label).min() ** 0.5)))
+    gram, share, bounds = text_shares(texts, label)
     # N-grams that were never seen keep a vector of zeros and so don't count.
     vectors = np.zeros((BUCKETS, dimensions), np.float32)
     softmax, bias = random.normal(0, 1, (dimensions, 2)).astype(np.float32), np.zeros(2, np.float32)
