@@ -13,7 +13,7 @@ link:
 2. *Groups.* The other classes are partitioned by similarity: each is compared with
    the first class that shares one of its smallest hashes, and linked classes form a
    group.
-3. *Matrix.* Each group's parts keep the union of their shingles, as a sparse matrix
+3. *Matrix.* The screen is repeated between groups, as most links lie within one. Each remaining group's parts keep the union of their shingles, as a sparse matrix
    of shingles and parts. A class looks up its rarest shingles there, as many
    as any overlap of three quarters must touch.
 4. *Open.* Only parts whose union covers three quarters of a class are opened, and
@@ -44,6 +44,8 @@ LEAST_PERCENT = 75
 BUCKET_SHINGLES = 4_000_000
 #: Classes in a part of a group.
 PART_CLASSES = 64
+#: Rows of one or two numbers that are sent to every executor; a longer list is joined by a shuffle.
+BROADCAST_ROWS = 1_000_000
 #: Smallest hashes by which similar classes find each other.
 MEETINGS = 4
 
@@ -122,7 +124,7 @@ def _components(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
     total = texts.agg(F.sum("n_shingles")).first()[0] or 0
     shared = _shared_shingles(rows.select("text"), max(1, int(total / BUCKET_SHINGLES)).bit_length())
     open_classes = classes.join(shared, "class").where(F.lit(100) * F.col("shared") >= LEAST_PERCENT * F.col("n"))
-    again = rows.select("key", "text").join(open_classes.select("key"), "key", "left_semi")
+    again = rows.select("key", "text").join(_stored(open_classes.select("key"), f"{folder}/open"), "key", "left_semi")
     sets = again.mapInArrow(_sets, "class long, n long, found array<long>")
     # Rows repeated with the same id and text arrive here more than once.
     sets.dropDuplicates(["class"]).write.parquet(f"{folder}/sets")
@@ -140,6 +142,13 @@ def _components(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
     )
 
 
+def _stored(rows: DataFrame, path: str) -> DataFrame:
+    """``rows`` written to ``path``, to be joined by broadcast if they turn out to be few."""
+    rows.write.parquet(path)
+    stored = rows.sparkSession.read.parquet(path)
+    return F.broadcast(stored) if stored.count() <= BROADCAST_ROWS else stored
+
+
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part, texts in text_slices(batches):
         found = [shingles(text) for text in texts]
@@ -276,11 +285,20 @@ def _edges(sets: DataFrame, folder: str) -> DataFrame:
     sets.join(placed, "class").write.parquet(f"{folder}/placed")
     members = spark.read.parquet(f"{folder}/placed")
 
+    # Only classes with three quarters of their shingles in other groups can be linked with one of them.
+    held = members.select("class", "group", "n", F.explode("found").alias("shingle"))
+    foreign = held.groupBy("shingle").agg(F.min("group").alias("a"), F.max("group").alias("b")).where("a != b")
+    abroad = held.join(_stored(foreign.select("shingle"), f"{folder}/foreign"), "shingle")
+    leaving = abroad.groupBy("class", "n").count().where(F.lit(100) * F.col("count") >= LEAST_PERCENT * F.col("n"))
+    leaving = _stored(leaving.select("class"), f"{folder}/leaving")
+    members.join(leaving, "class", "left_semi").write.parquet(f"{folder}/members")
+    members = spark.read.parquet(f"{folder}/members")
+
     # Matrix: the shingles of each part's union, where parts of several groups have them.
-    cells = members.select("group", "part", F.explode("found").alias("shingle")).distinct()
+    held = members.select("class", "group", "part", "n", F.explode("found").alias("shingle"))
+    cells = held.select("group", "part", "shingle").distinct()
     spread = cells.groupBy("shingle").agg(F.count("*").alias("spread"), F.min("group").alias("a"), F.max("group").alias("b"))
-    spread = spread.where("a != b").select("shingle", "spread")
-    wanted = members.select("class", "group", "n", F.explode("found").alias("shingle")).join(spread, "shingle")
+    wanted = held.drop("part").join(spread.where("a != b").select("shingle", "spread"), "shingle")
     # Shingles that no other group has come first in the order, so they are left out by number only.
     rank = F.row_number().over(Window.partitionBy("class").orderBy("spread", "shingle"))
     count = F.count("*").over(Window.partitionBy("class"))
@@ -291,7 +309,7 @@ def _edges(sets: DataFrame, folder: str) -> DataFrame:
     queries = reached.where(F.col("group") < F.col("their")).select("class", "part").distinct()
 
     # Open: a part's members come first, then the classes that ask for them.
-    asked = queries.join(sets, "class").select("part", F.lit(1).alias("asks"), "class", "found")
+    asked = queries.join(members.select("class", "found"), "class").select("part", F.lit(1).alias("asks"), "class", "found")
     needed = members.join(queries.select("part").distinct(), "part").select("part", F.lit(0).alias("asks"), "class", "found")
     meeting = needed.unionByName(asked).repartition("part").sortWithinPartitions("part", "asks")
     meeting.mapInArrow(_opened, "src long, dst long").write.parquet(f"{folder}/further-links")
