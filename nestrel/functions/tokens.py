@@ -15,7 +15,7 @@ def split_words(value: Column) -> Column:
     gives ``['a']``. Tabs, no-break and ideographic spaces do not split, and
     case and punctuation are kept. ``rtrim`` removes only U+0020.
     """
-    only_spaces = value.rlike("^ +$")
+    only_spaces = (value != "") & (F.rtrim(value) == "")
     return F.when(only_spaces, F.array().cast("array<string>")).otherwise(
         F.split(F.rtrim(value), " ")
     )

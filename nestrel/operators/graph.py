@@ -10,6 +10,7 @@ skewed join keys; adaptive execution splits those partitions.
 from __future__ import annotations
 
 import logging
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from nestrel.workspace import cut_lineage
 log = logging.getLogger(__name__)
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every node with the smallest node id of its connected component.
 
     ``nodes`` has a column ``id``; ``edges`` has ``src`` and ``dst`` and is
@@ -33,7 +34,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     both = cut_lineage(both.where(F.col("src") != F.col("dst")).distinct())
     labels = cut_lineage(nodes.select("id", F.col("id").alias("label")))
-    for rounds in range(1, max_rounds + 1):
+    for rounds in count(1):
         offers = both.join(labels.withColumnRenamed("id", "src"), "src").select(
             F.col("dst").alias("id"), "label", F.lit(None).cast(labels.schema["label"].dataType).alias("old")
         )
@@ -53,10 +54,9 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
         if jumped.where(F.col("label") != F.col("old")).isEmpty():
             log.info("components settled after %d rounds", rounds)
             return labels.select("id", F.col("label").alias("component"))
-    raise RuntimeError(f"components did not settle in {max_rounds} rounds")
 
 
-def reachability(nodes: DataFrame, edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def reachability(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """For every node: how many other nodes it reaches along directed edges, and how far.
 
     Breadth-first search from all nodes at once, semi-naively: each round
@@ -71,7 +71,7 @@ def reachability(nodes: DataFrame, edges: DataFrame, max_rounds: int = 10_000) -
     levels = [step.withColumn("d", F.lit(1))]
     seen = step
     distance = 1
-    for _ in range(max_rounds):
+    while True:
         distance += 1
         reached = (
             frontier.withColumnRenamed("dst", "mid")
@@ -87,8 +87,6 @@ def reachability(nodes: DataFrame, edges: DataFrame, max_rounds: int = 10_000) -
         levels.append(new.withColumn("d", F.lit(distance)))
         seen = seen.unionByName(new)
         frontier = new
-    else:
-        raise RuntimeError(f"search did not end in {max_rounds} rounds")
     pairs = levels[0]
     for level in levels[1:]:
         pairs = pairs.unionByName(level)

@@ -27,9 +27,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Upper bound on range partitions derived from the input's split count.
-MAX_RANGES = 50_000
-
 # monotonically_increasing_id() keeps the record number within a partition in
 # its lower 33 bits and the partition number above them.
 _RECORD_BITS = 33
@@ -68,11 +65,8 @@ def with_ordered_key(
     """
     spark = df.sparkSession
     if num_partitions is None:
-        # About one input split per range, but no more ranges than the range
-        # bounds (shipped with every task) can carry cheaply; past that, ranges
-        # just grow and the sort spills.
-        splits = min(df.rdd.getNumPartitions(), MAX_RANGES)
-        num_partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), splits)
+        # About one input split per range.
+        num_partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), df.rdd.getNumPartitions())
     payload = df.columns
     ranged = df.repartitionByRange(num_partitions, *order_by).sortWithinPartitions(*order_by)
     tagged = ranged.select(

@@ -28,7 +28,7 @@ from nestrel.operators.nested import SKIP, narrow_to_paths
 from nestrel.plans import registry as R
 from nestrel.plans.build import build_table
 from nestrel.plans.entities import ORDERED, PARQUET, UNIQUE, key_companies, promote_reports
-from nestrel.sources.tables import TableSink
+from nestrel.sources.tables import ParquetTables, TableSink
 
 log = logging.getLogger(__name__)
 
@@ -200,8 +200,10 @@ def import_dossiers(
     to all thirty. With ``continue_keys`` every key starts above the largest one
     already in its table, so repeated appends never reuse a key. With
     ``resume`` a run that stopped part-way reuses its staged keys and loads only
-    the tables it had not finished, replacing whatever the stopped attempt left
-    in them, so the sink must be this run's own. Without ``continue_keys``,
+    the tables it had not finished. Rows of earlier imports stay in append mode:
+    a table is finished if it has files that it lacked when the run began, so
+    no other import may append to it meanwhile. A sink that can't tell its files,
+    such as a database, can only be resumed with ``mode="overwrite"``. Without ``continue_keys``,
     ``key_offset`` is added to every key of every table (used to keep the keys
     of successive stream batches apart). With ``key_mode="ordered"`` every key
     is dense and reproducible: companies in registration order, reports by
@@ -246,10 +248,13 @@ def import_dossiers(
         ledger.record([(STAGED_REPORTS, 1)])
         return reports
 
+    if mode == "append":
+        appended = _appended_since_start(spark, sink, f"{run_dir}/_files_before", names, resume)
+        appended = {name: rows for name, rows in appended.items() if name not in done}
+        if appended:
+            ledger.record(list(appended.items()))
+            done |= appended
     todo = [m for m in mappings if m.name not in done]
-    if resume:
-        # A table without a marker may hold part of a stopped attempt: replace it.
-        mode = "overwrite"
     offsets = {m.name: next_key(m.name) for m in todo}
 
     def load(entities: dict[str, DataFrame], part: list[R.TableMapping]) -> list[tuple[str, int]]:
@@ -270,6 +275,28 @@ def import_dossiers(
     return literal_rows(spark, LOAD_SCHEMA, [(name, loaded[name]) for name in names])
 
 
+def _appended_since_start(
+    spark: SparkSession, sink: TableSink, path: str, names: Sequence[str], resume: bool
+) -> dict[str, int]:
+    """Rows that a stopped attempt appended to each table, for tables that it added files to.
+
+    The first attempt notes each table's files below ``path``. Spark adds the files of an append when all are complete.
+    """
+    files = {name: sink.row_files(name) for name in names}
+    if None in files.values():
+        if resume:
+            raise ValueError("this sink can't tell what a stopped append left; resume with mode='overwrite'")
+        return {}
+    before = ParquetTables(spark, path)
+    if not (resume and before.exists("files")):
+        known = [(name, file) for name in names for file in sorted(files[name])]
+        before.write("files", spark.createDataFrame(known, "table_name string, file string"), "overwrite")
+        return {}
+    known = {row["file"] for row in before.read("files").collect()}
+    new = {name: sorted(files[name] - known) for name in names}
+    return {name: spark.read.parquet(*added).count() for name, added in new.items() if added}
+
+
 def load_entity_tables(
     entity: DataFrame,
     entity_name: str,

@@ -84,6 +84,10 @@ class TableSink:
         except AnalysisException:
             return False
 
+    def row_files(self, name: str) -> set[str] | None:
+        """The files that hold the table's rows; ``None`` if the sink can't tell one load's rows from another's."""
+        return None
+
     def max_value(self, name: str, column: str) -> int | None:
         """Largest value of ``column`` in table ``name``; ``None`` if empty or absent."""
         if not self.exists(name):
@@ -108,6 +112,9 @@ class ParquetTables(TableSink):
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))
 
+    def row_files(self, name: str) -> set[str] | None:
+        return set(self.read(name).inputFiles()) if self.exists(name) else set()
+
 
 class JdbcTables(TableSink):
     """Tables in a relational database reached over JDBC.

@@ -101,6 +101,24 @@ def test_resume_after_stop_gives_one_full_run(spark, small, tmp_path):
     assert validate_tables(dossiers, sink, ALL, fail=True).count() == 30
 
 
+def test_resumed_append_keeps_earlier_imports(spark, small, tmp_path):
+    sink = ParquetTables(spark, f"{tmp_path}/tables")
+    dossiers = read_table(spark, small, "dossiers").limit(40)
+    names = ["company", "company_change", "company_branch"]
+
+    def stop(name, rows):
+        if name == "company_change":
+            raise J.ImportStopped(name)
+
+    J.import_dossiers(dossiers, sink, f"{tmp_path}/one", names)
+    first = {row["table_name"]: row["row_count"] for row in J.table_counts(sink, names).collect()}
+    with pytest.raises(J.ImportStopped):
+        J.import_dossiers(dossiers, sink, f"{tmp_path}/two", names, parallelism=1, on_loaded=stop)
+    J.import_dossiers(dossiers, sink, f"{tmp_path}/two", names, resume=True)
+    both = {row["table_name"]: row["row_count"] for row in J.table_counts(sink, names).collect()}
+    assert both == {name: 2 * rows for name, rows in first.items()}
+
+
 def test_append_rerun_continues_keys(spark, small):
     result = JQ.rerun_append_with_key_offset(spark, small)
     rows = result.collect()

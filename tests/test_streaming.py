@@ -20,6 +20,9 @@ SPLITS = [
     ("a  ", ["a"]),
     ("", [""]),
     ("   ", []),
+    ("  \r", ["", "", "\r"]),
+    ("  \n", ["", "", "\n"]),
+    ("  \u0085", ["", "", "\u0085"]),
     ("a\tb", ["a\tb"]),
     ("a b 　", ["a b", "　"]),
     ("The the, THE", ["The", "the,", "THE"]),
