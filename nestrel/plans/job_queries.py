@@ -16,7 +16,6 @@ from nestrel import schemas as S
 from nestrel.functions.literal_rows import literal_rows
 from nestrel.functions.schema_paths import array_paths
 from nestrel.operators.audit import IS_NULL, NOT_NULL, count_at_path
-from nestrel.operators.keys import with_unique_key
 from nestrel.operators.nested import narrow_to_paths
 from nestrel.plans import jobs as J
 from nestrel.plans import registry as R
@@ -227,12 +226,15 @@ def unnest_mortgage_positions(spark: SparkSession, folder: str) -> DataFrame:
 
     Unlike ``company_mortgage_collateral`` each item can be traced to its
     mortgage registration: positions count null elements too, and
-    ``mortgage_no`` is the mortgage's registration number.
+    ``mortgage_no`` is the mortgage's registration number. ``company`` is loaded
+    from the same staged companies, so both have the same keys.
     """
-    dossiers = read_table(spark, folder, "dossiers").select(F.col("bus.mortgages").alias("mortgages"))
-    keyed = with_unique_key(dossiers, "company_id")
-    mortgages = keyed.select(
-        "company_id", F.posexplode("mortgages").alias("mortgage_pos", "m")
+    run, sink = _run(spark, "unnest_mortgage_positions")
+    dossiers = narrow_to_paths(read_table(spark, folder, "dossiers"), ["bus.base", "bus.mortgages"])
+    companies = key_companies(dossiers, f"{run}/company")
+    J.load_entity_tables(companies, R.COMPANY, sink, ["company"])
+    mortgages = companies.select(
+        "company_id", F.posexplode("bus.mortgages").alias("mortgage_pos", "m")
     ).where(F.col("m").isNotNull())
     items = mortgages.select(
         "company_id",

@@ -227,23 +227,27 @@ def import_dossiers(
     done = ledger.completed() if resume else {}
     staged_dir = f"{run_dir}/staged"
 
-    def next_key(table: str) -> int:
+    def next_key(table: str, entity: str | None = None) -> int:
+        """The first key above those in ``table`` and above those by which other tables refer to ``entity``."""
         if not continue_keys:
             return key_offset
-        largest = sink.max_value(table, "id")
-        return 0 if largest is None else int(largest) + 1
+        columns = [(table, "id")] + [(m.name, m.parent_key) for m in R.IMPORT_TABLES if m.entity == entity and not m.base]
+        if entity == R.COMPANY:
+            columns.append((R.REPORT_BASE.name, "company_id"))
+        held = [sink.max_value(*column) for column in columns]
+        return max((int(largest) + 1 for largest in held if largest is not None), default=0)
 
     if STAGED_COMPANIES in done:
         companies = spark.read.parquet(f"{staged_dir}/company")
     else:
-        companies = key_companies(dossiers, f"{staged_dir}/company", key_mode, next_key("company"))
+        companies = key_companies(dossiers, f"{staged_dir}/company", key_mode, next_key("company", R.COMPANY))
         ledger.record([(STAGED_COMPANIES, 1)])
 
     def staged_reports() -> DataFrame:
         if STAGED_REPORTS in done:
             return spark.read.parquet(f"{staged_dir}/report")
         reports = promote_reports(
-            companies, f"{staged_dir}/report", key_mode, next_key(R.REPORT_BASE.name)
+            companies, f"{staged_dir}/report", key_mode, next_key(R.REPORT_BASE.name, R.REPORT)
         )
         ledger.record([(STAGED_REPORTS, 1)])
         return reports
@@ -255,7 +259,7 @@ def import_dossiers(
             ledger.record(list(appended.items()))
             done |= appended
     todo = [m for m in mappings if m.name not in done]
-    offsets = {m.name: next_key(m.name) for m in todo}
+    offsets = {m.name: next_key(m.name) for m in todo if not m.base}
 
     def load(entities: dict[str, DataFrame], part: list[R.TableMapping]) -> list[tuple[str, int]]:
         return load_tables(

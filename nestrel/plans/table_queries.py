@@ -1,18 +1,18 @@
 """One load per flat table, each taking ``(spark, folder)``.
 
 ``folder`` holds the input tables as ``<name>.parquet``. Company tables read
-raw ``dossiers`` and key them; report tables read ``staged_reports``, whose
-reports already carry their keys; the second layout reads ``aic_companies``.
-Each load writes its table to a fresh folder below the session's work folder
-and returns the table as written.
+raw ``dossiers``: companies are keyed and staged once, and ``company`` is loaded
+with each child table from that copy, so every child finds its parent. Report
+tables read ``staged_reports``, whose reports already carry their keys; the
+second layout reads ``aic_companies``. Each load writes to a fresh folder below
+the session's work folder and returns the table as written.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from nestrel.operators.keys import with_unique_key
-from nestrel.operators.nested import narrow_to_path
+from nestrel.plans import jobs as J
 from nestrel.plans import registry as R
 from nestrel.plans.build import build_table
 from nestrel.plans.reference_sql import report_base_select
@@ -20,33 +20,16 @@ from nestrel.sources.tables import ParquetTables, read_table
 from nestrel.workspace import new_run_folder
 
 
-def keyed_dossiers(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
-    """Raw dossiers with a unique ``company_id`` as last column.
-
-    The key is computed in the same job as the table that uses it; loads of
-    several tables stage the keyed rows first (see ``nestrel.plans.jobs``).
-    With ``path`` only the group on that path is kept, so the scan reads just
-    that nested field; the keys do not change, as they depend only on the rows'
-    positions in the input.
-    """
-    dossiers = read_table(spark, folder, "dossiers").select("bus", "ent")
-    if path is not None:
-        dossiers = narrow_to_path(dossiers, path)
-    return with_unique_key(dossiers, "company_id", first=False)
-
-
-def entity_for(spark: SparkSession, folder: str, mapping: R.TableMapping) -> DataFrame:
-    if mapping.entity == R.COMPANY:
-        return keyed_dossiers(spark, folder, mapping.path)
-    if mapping.entity == R.REPORT:
-        return read_table(spark, folder, "staged_reports")
-    return read_table(spark, folder, "aic_companies")
-
-
 def load_one_table(spark: SparkSession, folder: str, name: str, mapping: R.TableMapping | None = None) -> DataFrame:
     mapping = mapping or R.table(name)
-    sink = ParquetTables(spark, f"{new_run_folder(spark, name)}/tables")
-    sink.write(mapping.name, build_table(entity_for(spark, folder, mapping), mapping), "append")
+    run = new_run_folder(spark, name)
+    sink = ParquetTables(spark, f"{run}/tables")
+    if mapping.entity == R.COMPANY:
+        # Only the fields that the two tables need are read and staged.
+        J.import_dossiers(read_table(spark, folder, "dossiers"), sink, run, tables=list(dict.fromkeys(["company", name])))
+    else:
+        source = "staged_reports" if mapping.entity == R.REPORT else "aic_companies"
+        sink.write(mapping.name, build_table(read_table(spark, folder, source), mapping), "append")
     return sink.read(mapping.name)
 
 

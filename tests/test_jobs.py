@@ -11,6 +11,7 @@ from nestrel.plans import registry as R
 from nestrel.plans import table_queries as TQ
 from nestrel.plans.validate import ImportInvalid, validate_tables
 from nestrel.sources.tables import ParquetTables, read_table
+from nestrel.workspace import new_run_folder
 from tests.helpers import duck, normalize, same_rows
 
 ALL = [t.name for t in R.IMPORT_TABLES]
@@ -261,3 +262,22 @@ def test_ordered_child_ids_follow_parent_and_position(spark, small, tmp_path):
         rows = sorted((r["id"], r[parent]) for r in sink.read(name).select("id", parent).collect())
         assert [i for i, _ in rows] == list(range(len(rows))), name
         assert [p for _, p in rows] == sorted(p for _, p in rows), name
+
+
+def test_appends_without_the_parent_table_share_no_keys(spark, small, tmp_path):
+    sink = ParquetTables(spark, str(tmp_path / "tables"))
+    dossiers = read_table(spark, small, "dossiers")
+    keys = []
+    for attempt in range(2):
+        J.import_dossiers(dossiers, sink, str(tmp_path / f"run{attempt}"), tables=["company_change"], continue_keys=True)
+        keys.append({row[0] for row in sink.read("company_change").select("company_id").distinct().collect()})
+    assert len(keys[1]) == 2 * len(keys[0])
+
+
+def test_child_keys_belong_to_the_company_table_of_the_run(spark, small, monkeypatch):
+    folders = []
+    monkeypatch.setattr(TQ, "new_run_folder", lambda *a: folders.append(new_run_folder(*a)) or folders[-1])
+    change = TQ.company_change(spark, small)
+    companies = ParquetTables(spark, f"{folders[0]}/tables").read("company")
+    assert change.count() > 0
+    assert change.join(companies, change["company_id"] == companies["id"], "left_anti").count() == 0

@@ -6,9 +6,10 @@ import re
 
 import pytest
 
+from nestrel.operators.keys import with_unique_key
+from nestrel.operators.nested import narrow_to_path
 from nestrel.plans import registry as R
 from nestrel.plans.build import build_table
-from nestrel.plans.table_queries import entity_for
 from nestrel.streaming.word_count import batch_word_counts
 from nestrel.sources.tables import read_table
 
@@ -17,6 +18,13 @@ def plan_text(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def entity_for(spark, folder, mapping):
+    if mapping.entity == R.REPORT:
+        return read_table(spark, folder, "staged_reports")
+    dossiers = read_table(spark, folder, "dossiers").select("bus", "ent")
+    return with_unique_key(narrow_to_path(dossiers, mapping.path), "company_id", first=False)
+
+
 @pytest.mark.parametrize("name", [t.name for t in R.IMPORT_TABLES])
 def test_table_builds_are_narrow_and_pruned(spark, small, name):
     mapping = R.table(name)
