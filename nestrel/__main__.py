@@ -20,12 +20,18 @@ from nestrel.plans.validate import validate_tables
 from nestrel.sources import json_lines as JL
 from nestrel.sources.tables import JdbcTables, ParquetTables
 from nestrel.streaming import word_count as W
+from nestrel.workspace import new_run_folder
 
 
 def _dossiers(spark: SparkSession, path: str, fmt: str):
-    """Raw dossiers; JSON lines that are blank or corrupt are left out."""
+    """Raw dossiers; corrupt JSON lines are counted and kept in a quarantine, blank ones left out."""
     if fmt == "json":
-        return JL.good_dossiers(JL.classify_lines(JL.read_line_files(spark, path)))
+        run = new_run_folder(spark, "raw-lines")
+        checked = JL.check_lines(JL.read_line_files(spark, path), run)
+        corrupt = spark.read.parquet(f"{run}/quarantine").count()
+        if corrupt:
+            print(f"{corrupt} corrupt lines left out; see {run}/quarantine")
+        return JL.good_dossiers(checked, f"{run}/ok-lines")
     return spark.read.schema(S.DOSSIER_SCHEMA).parquet(path)
 
 

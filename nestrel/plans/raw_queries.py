@@ -6,8 +6,6 @@ dump file name and line number.
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-
 from pyspark.sql import DataFrame, SparkSession
 
 from nestrel.plans import jobs as J
@@ -20,13 +18,12 @@ def raw_json_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Check every raw line against the declared schema: ok, blank or corrupt.
 
     Returns one row per line with the number of dossiers it holds. Corrupt lines
-    are written with their text to a quarantine table next to the report.
+    are written with their text to a quarantine table next to the report, and the
+    dossiers of ok lines to a table of their own.
     """
     run = new_run_folder(spark, "raw_json_quarantine")
-    classified = JL.classify_lines(read_table(spark, folder, "dossier_lines"))
-    JL.line_statuses(classified).write.parquet(f"{run}/statuses")
-    checked = spark.read.parquet(f"{run}/statuses")
-    JL.quarantined_lines(checked).write.parquet(f"{run}/quarantine")
+    checked = JL.check_lines(read_table(spark, folder, "dossier_lines"), run)
+    JL.good_dossiers(checked, f"{run}/ok-lines").write.parquet(f"{run}/dossiers")
     return JL.quarantine_report(checked)
 
 
@@ -37,14 +34,8 @@ def import_json_lines(spark: SparkSession, folder: str) -> DataFrame:
     array line is a dossier of its own.
     """
     run = new_run_folder(spark, "import_json_lines")
-    classified = JL.classify_lines(read_table(spark, folder, "dossier_lines"))
-    sink = ParquetTables(spark, f"{run}/tables")
-    # The quarantine is written while the import runs; both only read the lines.
-    with ThreadPoolExecutor(max_workers=1) as side:
-        quarantine = side.submit(JL.quarantined_lines(classified).write.parquet, f"{run}/quarantine")
-        counts = J.import_dossiers(JL.good_dossiers(classified), sink, run)
-        quarantine.result()
-    return counts
+    checked = JL.check_lines(read_table(spark, folder, "dossier_lines"), run)
+    return J.import_dossiers(JL.good_dossiers(checked, f"{run}/ok-lines"), ParquetTables(spark, f"{run}/tables"), run)
 
 
 def infer_dossier_schema(spark: SparkSession, folder: str) -> DataFrame:

@@ -60,9 +60,36 @@ CASES = [
     ('[{"bus":{}}, "x"]', "corrupt", 0),
     ('[{"bus":{}}, null]', "corrupt", 0),
     ('{"ent":{"reports":[{"year":2016,"operation":"n/a"}]}}', "corrupt", 0),
+    ("{'bus':{}}", "corrupt", 0),
 ]
 
 
+def raw_lines(spark, *texts):
+    rows = [(i, "cases.jsonl", text) for i, text in enumerate(texts)]
+    return spark.createDataFrame(rows, "line_id bigint, file_name string, value string")
+
+
+def test_numbers_keep_their_text(spark, tmp_path):
+    # Made-up lines for the test; a line break between two fields is white space.
+    lines = raw_lines(
+        spark, '{"bus":{"base":{"reg_capi":500.00}}}', '[{"bus":{"base":{"reg_capi":12345678.5}}},{"bus":\n{"base":{"reg_capi":1e2}}}]',
+        "{broken", "", "[]",
+    )
+    checked = JL.check_lines(lines, str(tmp_path))
+    found = JL.good_dossiers(checked, str(tmp_path / "ok")).select("bus.base.reg_capi").collect()
+    assert sorted(row[0] for row in found) == ["12345678.5", "1e2", "500.00"]
+    assert [row["value"] for row in spark.read.parquet(str(tmp_path / "quarantine")).collect()] == ["{broken"]
+
+
+def test_drift_and_inference_on_odd_names(spark, tmp_path):
+    # Made-up lines for the test: a repeated key, and names that differ only in case.
+    lines = raw_lines(spark, '{"bus":{},"bus":{},"extra":1}', '{"Bus":{"a":1,"A":"x"}}')
+    found = {row["path"]: row["objects"] for row in JL.schema_drift(JL.classify_lines(lines)).collect()}
+    assert found == {"extra": 1, "Bus": 1, "Bus.a": 1, "Bus.A": 1}
+    schema = JL.infer_schema(lines.where("line_id = 1").unionByName(raw_lines(spark, '{"bus":{"b":true}}')), str(tmp_path / "lines"))
+    assert {path for path, _ in JL.iter_fields(schema)} == {"Bus", "Bus.a", "Bus.A", "bus", "bus.b"}
+
+
 def test_hand_cases(spark):
     lines = spark.createDataFrame(
         [(i, "cases.jsonl", text) for i, (text, _, _) in enumerate(CASES)], "line_id bigint, file_name string, value string"
