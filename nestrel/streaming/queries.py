@@ -45,7 +45,8 @@ WHERE rank <= 10
 
 def _replay(spark: SparkSession, folder: str, label: str, sketches: bool = False) -> str:
     run = new_run_folder(spark, label)
-    stream = W.feed_stream(spark, table_path(folder, "feed_lines") + "*", base=folder)
+    # A stream of files takes a folder or a pattern; this one matches the table alone, be it a file or a folder.
+    stream = W.feed_stream(spark, table_path(folder, "feed_lines").removesuffix("t") + "[t]", base=folder)
     query = W.start_stream(stream, W.FeedBatchWriter(f"{run}/out", sketches), f"{run}/checkpoint")
     query.awaitTermination()
     return f"{run}/out"
