@@ -13,11 +13,13 @@ link:
 2. *Groups.* The other classes are partitioned by similarity: each is compared with
    the first class that shares one of its smallest hashes, and linked classes form a
    group.
-3. *Matrix.* The screen is repeated between groups, as most links lie within one. Each remaining group's parts keep the union of their shingles, as a sparse matrix
-   of shingles and parts. A class looks up its rarest shingles there, as many
-   as any overlap of three quarters must touch.
-4. *Open.* Only parts whose union covers three quarters of a class are opened, and
-   its members compared until one link is found; more wouldn't change the result.
+3. *Matrix.* Each group's parts keep the union of their shingles, as a sparse
+   matrix of shingles and parts. A class looks up its rarest shingles there: so many
+   that any overlap of three quarters must contain an eighth of the class's shingles
+   among them.
+4. *Open.* Only parts where it finds that many, and whose union covers three
+   quarters of the class, are opened, and their members compared until one link is
+   found; more wouldn't change the result.
 
 No step lists the pairs within a group, and no text or shingle is dropped, however
 frequent it is.
@@ -46,6 +48,8 @@ BUCKET_SHINGLES = 4_000_000
 PART_CLASSES = 64
 #: Rows of one or two numbers that are sent to every executor; a longer list is joined by a shuffle.
 BROADCAST_ROWS = 1_000_000
+#: One in so many of a class's shingles must be found in a part before the part is opened.
+PROBE_SHARE = 8
 #: Smallest hashes by which similar classes find each other.
 MEETINGS = 4
 
@@ -270,8 +274,12 @@ def _edges(sets: DataFrame, folder: str) -> DataFrame:
     visits = meetings.join(hosts.where("guests > 1"), ["turn", "smallest"]).where("class != host")
     one = sets.select("class", F.col("found").alias("one"))
     other = sets.select(F.col("class").alias("host"), F.col("found").alias("other"))
-    pairs = visits.select("class", "host").distinct().join(one, "class").join(other, "host")
-    pairs.mapInArrow(_compared, "src long, dst long").write.parquet(f"{folder}/first-links")
+    # Only the few numbers of a visit are sent to the sets, which are long; hosts' sets alone travel to their guests.
+    visits = _stored(visits.select("class", "host").distinct(), f"{folder}/visits")
+    one = sets.select("class", F.col("found").alias("one")).join(visits, "class")
+    other = sets.select(F.col("class").alias("host"), F.col("found").alias("other"))
+    other = other.join(_stored(visits.select("host").distinct(), f"{folder}/hosts"), "host", "left_semi")
+    one.join(other, "host").mapInArrow(_compared, "src long, dst long").write.parquet(f"{folder}/first-links")
     links = spark.read.parquet(f"{folder}/first-links")
     grouped = connected_components(sets.select(F.col("class").alias("id")), links)
 
@@ -282,35 +290,33 @@ def _edges(sets: DataFrame, folder: str) -> DataFrame:
         F.col("component").alias("group"),
         F.xxhash64("component", F.pmod(F.xxhash64("id"), F.col("parts"))).alias("part"),
     )
-    sets.join(placed, "class").write.parquet(f"{folder}/placed")
-    members = spark.read.parquet(f"{folder}/placed")
-
-    # Only classes with three quarters of their shingles in other groups can be linked with one of them.
-    held = members.select("class", "group", "n", F.explode("found").alias("shingle"))
-    foreign = held.groupBy("shingle").agg(F.min("group").alias("a"), F.max("group").alias("b")).where("a != b")
-    abroad = held.join(_stored(foreign.select("shingle"), f"{folder}/foreign"), "shingle")
-    leaving = abroad.groupBy("class", "n").count().where(F.lit(100) * F.col("count") >= LEAST_PERCENT * F.col("n"))
-    leaving = _stored(leaving.select("class"), f"{folder}/leaving")
-    members.join(leaving, "class", "left_semi").write.parquet(f"{folder}/members")
+    sets.join(_stored(placed, f"{folder}/placed"), "class").write.parquet(f"{folder}/members")
     members = spark.read.parquet(f"{folder}/members")
 
-    # Matrix: the shingles of each part's union, where parts of several groups have them.
+    # Matrix: the shingles of each part's union. Only those that several groups have can tell of a link between groups.
     held = members.select("class", "group", "part", "n", F.explode("found").alias("shingle"))
-    cells = held.select("group", "part", "shingle").distinct()
-    spread = cells.groupBy("shingle").agg(F.count("*").alias("spread"), F.min("group").alias("a"), F.max("group").alias("b"))
-    wanted = held.drop("part").join(spread.where("a != b").select("shingle", "spread"), "shingle")
+    spread = held.groupBy("shingle").agg(F.count("*").alias("spread"), F.min("group").alias("a"), F.max("group").alias("b"))
+    spread = _stored(spread.where("a != b").select("shingle", "spread"), f"{folder}/spread")
+    wanted = held.drop("part").join(spread, "shingle")
     # Shingles that no other group has come first in the order, so they are left out by number only.
     rank = F.row_number().over(Window.partitionBy("class").orderBy("spread", "shingle"))
     count = F.count("*").over(Window.partitionBy("class"))
-    # An overlap of three quarters leaves out fewer than this many shingles, so one of them must be in it.
-    probes = F.col("n") - F.ceil(F.col("n") * LEAST_PERCENT / 100) + 1
-    rare = wanted.select("class", "group", "shingle", (F.col("n") - count + rank).alias("rank"), probes.alias("probes"))
-    reached = rare.where("rank <= probes").join(cells.withColumnRenamed("group", "their"), "shingle")
-    queries = reached.where(F.col("group") < F.col("their")).select("class", "part").distinct()
+    # An overlap of three quarters leaves out n - needed shingles, so at least `hits` of these probes are in it.
+    hits = F.ceil(F.col("n") / PROBE_SHARE)
+    probes = F.col("n") - F.ceil(F.col("n") * LEAST_PERCENT / 100) + hits
+    rare = wanted.select("class", "group", "shingle", hits.alias("hits"), (probes - F.col("n") + count - rank).alias("left"))
+    rare.where("left >= 0").drop("left").write.parquet(f"{folder}/probes")
+    rare = spark.read.parquet(f"{folder}/probes")
+    probed = _stored(rare.select("shingle").distinct(), f"{folder}/probed")
+    cells = held.select(F.col("group").alias("their"), "part", "shingle").join(probed, "shingle", "left_semi").distinct()
+    reached = rare.join(cells, "shingle").where(F.col("group") < F.col("their"))
+    queries = reached.groupBy("class", "part").agg(F.count("*").alias("found"), F.first("hits").alias("hits"))
+    queries = _stored(queries.where("found >= hits").select("class", "part"), f"{folder}/queries")
 
     # Open: a part's members come first, then the classes that ask for them.
-    asked = queries.join(members.select("class", "found"), "class").select("part", F.lit(1).alias("asks"), "class", "found")
-    needed = members.join(queries.select("part").distinct(), "part").select("part", F.lit(0).alias("asks"), "class", "found")
+    asked = members.select("class", "found").join(queries, "class").select("part", F.lit(1).alias("asks"), "class", "found")
+    wanted_parts = _stored(queries.select("part").distinct(), f"{folder}/parts")
+    needed = members.join(wanted_parts, "part", "left_semi").select("part", F.lit(0).alias("asks"), "class", "found")
     meeting = needed.unionByName(asked).repartition("part").sortWithinPartitions("part", "asks")
     meeting.mapInArrow(_opened, "src long, dst long").write.parquet(f"{folder}/further-links")
     return links.unionByName(spark.read.parquet(f"{folder}/further-links"))
