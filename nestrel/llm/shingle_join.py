@@ -13,13 +13,14 @@ link:
 2. *Groups.* The other classes are partitioned by similarity: each is compared with
    the first class that shares one of its smallest hashes, and linked classes form a
    group.
-3. *Matrix.* Each group's parts keep the union of their shingles, as a sparse
-   matrix of shingles and parts. A class looks up its rarest shingles there: so many
-   that any overlap of three quarters must contain an eighth of the class's shingles
-   among them.
+3. *Matrix.* Similar groups lie together in parts. Each part keeps the union of its
+   shingles, as a sparse matrix of shingles and members. A class looks up its rarest
+   shingles in the unions: so many that any overlap of three quarters must contain an
+   eighth of the class's shingles among them.
 4. *Open.* Only parts where it finds that many, and whose union covers three
-   quarters of the class, are opened, and their members compared until one link is
-   found; more wouldn't change the result.
+   quarters of the class, are opened. One product of the class and the matrix gives
+   its overlap with all members; one link to each group is kept, as more wouldn't
+   change the result.
 
 No step lists the pairs within a group, and no text or shingle is dropped, however
 frequent it is.
@@ -44,7 +45,7 @@ WORDS = 5
 LEAST_PERCENT = 75
 #: Shingles that a task of the screen holds at once, and that a bucket gets on average.
 BUCKET_SHINGLES = 4_000_000
-#: Classes in a part of a group.
+#: Classes in a part, on average.
 PART_CLASSES = 64
 #: Rows of one or two numbers that are sent to every executor; a longer list is joined by a shuffle.
 BROADCAST_ROWS = 1_000_000
@@ -84,7 +85,7 @@ def set_hash(found: np.ndarray) -> int:
     return xxhash.xxh3_64_intdigest(parts.tobytes()) - (1 << 63)
 
 
-def linked(common: int, one: int, other: int) -> bool:
+def linked(common: int | np.ndarray, one: int, other: int | np.ndarray) -> bool | np.ndarray:
     return 100 * common >= LEAST_PERCENT * (one + other - common)
 
 
@@ -283,12 +284,15 @@ def _edges(sets: DataFrame, folder: str) -> DataFrame:
     links = spark.read.parquet(f"{folder}/first-links")
     grouped = connected_components(sets.select(F.col("class").alias("id")), links)
 
-    # Parts: groups cut so that none holds more than a task can open.
-    sizes = grouped.groupBy("component").agg(F.ceil(F.count("*") / PART_CLASSES).cast("int").alias("parts"))
-    placed = grouped.join(sizes, "component").select(
+    # Parts: groups with the same smallest hash lie together, cut so that no part holds more than a task can open.
+    first = _stored(meetings.where("turn = 0").select(F.col("class").alias("id"), "smallest"), f"{folder}/smallest")
+    families = grouped.join(first, "id").groupBy("component").agg(F.min("smallest").alias("family"))
+    families = grouped.join(families, "component")
+    sizes = families.groupBy("family").agg(F.ceil(F.count("*") / PART_CLASSES).cast("int").alias("parts"))
+    placed = families.join(sizes, "family").select(
         F.col("id").alias("class"),
         F.col("component").alias("group"),
-        F.xxhash64("component", F.pmod(F.xxhash64("id"), F.col("parts"))).alias("part"),
+        F.xxhash64("family", F.pmod(F.xxhash64("id"), F.col("parts"))).alias("part"),
     )
     sets.join(_stored(placed, f"{folder}/placed"), "class").write.parquet(f"{folder}/members")
     members = spark.read.parquet(f"{folder}/members")
@@ -297,26 +301,28 @@ def _edges(sets: DataFrame, folder: str) -> DataFrame:
     held = members.select("class", "group", "part", "n", F.explode("found").alias("shingle"))
     spread = held.groupBy("shingle").agg(F.count("*").alias("spread"), F.min("group").alias("a"), F.max("group").alias("b"))
     spread = _stored(spread.where("a != b").select("shingle", "spread"), f"{folder}/spread")
-    wanted = held.drop("part").join(spread, "shingle")
+    wanted = held.join(spread, "shingle")
     # Shingles that no other group has come first in the order, so they are left out by number only.
     rank = F.row_number().over(Window.partitionBy("class").orderBy("spread", "shingle"))
     count = F.count("*").over(Window.partitionBy("class"))
     # An overlap of three quarters leaves out n - needed shingles, so at least `hits` of these probes are in it.
     hits = F.ceil(F.col("n") / PROBE_SHARE)
     probes = F.col("n") - F.ceil(F.col("n") * LEAST_PERCENT / 100) + hits
-    rare = wanted.select("class", "group", "shingle", hits.alias("hits"), (probes - F.col("n") + count - rank).alias("left"))
+    left = (probes - F.col("n") + count - rank).alias("left")
+    rare = wanted.select("class", F.col("part").alias("own"), "shingle", hits.alias("hits"), left)
     rare.where("left >= 0").drop("left").write.parquet(f"{folder}/probes")
     rare = spark.read.parquet(f"{folder}/probes")
     probed = _stored(rare.select("shingle").distinct(), f"{folder}/probed")
-    cells = held.select(F.col("group").alias("their"), "part", "shingle").join(probed, "shingle", "left_semi").distinct()
-    reached = rare.join(cells, "shingle").where(F.col("group") < F.col("their"))
+    cells = held.select("part", "shingle").join(probed, "shingle", "left_semi").distinct()
+    reached = rare.join(cells, "shingle").where("own <= part")
     queries = reached.groupBy("class", "part").agg(F.count("*").alias("found"), F.first("hits").alias("hits"))
     queries = _stored(queries.where("found >= hits").select("class", "part"), f"{folder}/queries")
 
     # Open: a part's members come first, then the classes that ask for them.
-    asked = members.select("class", "found").join(queries, "class").select("part", F.lit(1).alias("asks"), "class", "found")
+    asked = members.drop("part").join(queries, "class").select("part", F.lit(1).alias("asks"), "class", "group", "found")
     wanted_parts = _stored(queries.select("part").distinct(), f"{folder}/parts")
-    needed = members.join(wanted_parts, "part", "left_semi").select("part", F.lit(0).alias("asks"), "class", "found")
+    needed = members.join(wanted_parts, "part", "left_semi")
+    needed = needed.select("part", F.lit(0).alias("asks"), "class", "group", "found")
     meeting = needed.unionByName(asked).repartition("part").sortWithinPartitions("part", "asks")
     meeting.mapInArrow(_opened, "src long, dst long").write.parquet(f"{folder}/further-links")
     return links.unionByName(spark.read.parquet(f"{folder}/further-links"))
@@ -343,23 +349,43 @@ def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _edge_batch([(a, b) for a, b, x, y in pairs if linked(_common(x, y), len(x), len(y))])
 
 
+class _Part:
+    """The members of a part as a sparse matrix: for each shingle of their union, who has it."""
+
+    def __init__(self, members: list[tuple[int, int, np.ndarray]]) -> None:
+        self.names = np.array([name for name, _, _ in members], np.int64)
+        self.groups = np.array([group for _, group, _ in members], np.int64)
+        self.sizes = np.array([len(found) for _, _, found in members])
+        every = np.concatenate([found for _, _, found in members])
+        order = np.argsort(every, kind="stable")
+        self.owners = np.repeat(np.arange(len(members)), self.sizes)[order]
+        self.union, starts = np.unique(every[order], return_index=True)
+        self.bounds = np.append(starts, len(every))
+
+    def links(self, group: int, mine: np.ndarray) -> list[int]:
+        """One member of each other group that is linked with the set ``mine``."""
+        at = np.minimum(np.searchsorted(self.union, mine), len(self.union) - 1)
+        at = at[self.union[at] == mine]
+        if 100 * len(at) < LEAST_PERCENT * len(mine):
+            return []
+        counts = self.bounds[at + 1] - self.bounds[at]
+        cells = np.arange(counts.sum()) + np.repeat(self.bounds[at] - np.cumsum(counts) + counts, counts)
+        common = np.bincount(self.owners[cells], minlength=len(self.names))
+        near = np.flatnonzero(linked(common, len(mine), self.sizes) & (self.groups != group))
+        return self.names[near[np.unique(self.groups[near], return_index=True)[1]]].tolist()
+
+
 def _opened(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    part, members, union = None, [], None
+    at, members, part = None, [], None
     for batch in batches:
         found = []
-        names = [batch.column(name).to_pylist() for name in ("part", "asks", "class")]
-        for at, asks, name, mine in zip(*names, _arrays(batch.column("found")), strict=True):
-            if at != part:
-                part, members, union = at, [], None
-            if not asks:
-                members.append((name, mine.copy()))
-                continue
-            if union is None:
-                union = np.unique(np.concatenate([theirs for _, theirs in members]))
-            if 100 * np.isin(mine, union, assume_unique=True).sum() < LEAST_PERCENT * len(mine):
-                continue
-            for other, theirs in members:
-                if linked(_common(mine, theirs), len(mine), len(theirs)):
-                    found.append((name, other))
-                    break
+        names = [batch.column(name).to_pylist() for name in ("part", "asks", "class", "group")]
+        for number, asks, name, group, mine in zip(*names, _arrays(batch.column("found")), strict=True):
+            if number != at:
+                at, members, part = number, [], None
+            if asks:
+                part = part or _Part(members)
+                found += [(name, other) for other in part.links(group, mine)]
+            else:
+                members.append((name, group, mine.copy()))
         yield _edge_batch(found)
