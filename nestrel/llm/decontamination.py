@@ -3,10 +3,10 @@
 Word n-grams of the test items seed the search: where a document holds one, the
 stretch of the document that would correspond to the item is aligned with it
 by Smith-Waterman on words, so that changed, added and missing words cost score
-but don't hide a copy. Common phrases would seed everywhere; therefore each
-item is sought by the rarer half of its n-grams, by how many documents of the
-whole corpus hold them. Being relative, that choice keeps items which leaked
-into a large part of the corpus.
+but don't hide a copy. Every n-gram of an item is a seed, as an edit may have
+spared any of them; only a copy without a single intact one is not found. Common
+phrases seed in many places, most of which hold too few of the item's words to
+reach the least score. Those are left out before the alignment.
 """
 
 from __future__ import annotations
@@ -26,6 +26,8 @@ SEED_WORDS = 4
 BLOCK_BYTES = 8 << 20
 #: Words that a task remembers; beyond them it starts afresh.
 REMEMBERED = 600_000
+#: Stretches of documents that are collected before they are aligned.
+WINDOWS = 65_536
 MATCH, MISMATCH, GAP = 2, -1, -1
 
 _EDGES = re.compile(r"^[\W_]+|[\W_]+$")
@@ -56,18 +58,9 @@ class Items:
             owner.append(np.full(len(found), item))
             place.append(np.arange(len(found)))
         join = lambda parts, kind: np.concatenate(parts).astype(kind) if parts else np.zeros(0, kind)
-        self.gram, self.owner, self.place = join(grams, np.uint64), join(owner, np.int64), join(place, np.int64)
-        self.distinct = np.unique(self.gram)
-
-    def keep_rare(self, frequency: np.ndarray) -> None:
-        """Keep the rarer half of each item's seeds; ``frequency`` belongs to :attr:`distinct`."""
-        of = frequency[np.searchsorted(self.distinct, self.gram)]
-        order = np.lexsort((self.place, of, self.owner))
-        size = np.bincount(self.owner, minlength=len(self.words))
-        rank = np.arange(len(order)) - np.repeat(np.cumsum(size) - size, size)
-        kept = order[rank < np.repeat((size + 1) // 2, size)]
-        kept = kept[np.argsort(self.gram[kept], kind="stable")]
-        self.gram, self.owner, self.place = self.gram[kept], self.owner[kept], self.place[kept]
+        gram = join(grams, np.uint64)
+        order = np.argsort(gram, kind="stable")
+        self.gram, self.owner, self.place = gram[order], join(owner, np.int64)[order], join(place, np.int64)[order]
         self.distinct = np.unique(self.gram)
 
 
@@ -102,6 +95,12 @@ class Reader:
         return numbers[numbers >= 0]
 
 
+def common_words(item: np.ndarray, windows: np.ndarray) -> np.ndarray:
+    """How many words of the item each row of ``windows`` holds in any order; no alignment matches more."""
+    words, counts = np.unique(item, return_counts=True)
+    return sum(np.minimum((windows == word).sum(1), count) for word, count in zip(words, counts, strict=True))
+
+
 def align(item: np.ndarray, windows: np.ndarray) -> np.ndarray:
     """The best local alignment score of the item with each row of ``windows``."""
     columns = np.arange(windows.shape[1]) * -GAP
@@ -152,34 +151,31 @@ def _blocks(items: DataFrame) -> Iterator[list[tuple[int, str]]]:
 
 
 def _search(rows: DataFrame, items: Items, least_score: float, kind: str, item_kind: str) -> DataFrame:
-    context = rows.sparkSession.sparkContext
-    every = context.broadcast(items)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """In how many documents of this task each seed occurs."""
-        known, reader = every.value.distinct, Reader(every.value)
-        total = np.zeros(len(known), np.int64)
-        for _, texts in text_slices(batches):
-            for value in texts:
-                total[np.unique(_hits(known, seeds_of(reader.numbers(value)))[1])] += 1
-        held = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(held), pa.array(total[held])], ["seed", "docs"])
-
-    frequency = np.zeros(len(items.distinct), np.int64)
-    if len(items.distinct):
-        # At most one row for each seed of this block of items.
-        for seed, docs in rows.mapInArrow(count, "seed long, docs long").groupBy("seed").sum("docs").collect():
-            frequency[seed] = docs
-        items.keep_rare(frequency)
-    rare = context.broadcast(items)
+    every = rows.sparkSession.sparkContext.broadcast(items)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sought = rare.value
+        sought = every.value
         reader = Reader(sought)
         first = np.searchsorted(sought.gram, sought.distinct)
         size = np.diff(first, append=len(sought.gram))
+        lengths = np.array([len(words) for words in sought.words])
+
+        def score(windows: dict[int, list[tuple[int, np.ndarray]]], best: dict[tuple[int, int], float]) -> None:
+            for name, held in windows.items():
+                words = sought.words[name]
+                for cut in range(0, len(held), 4096):
+                    some = np.stack([window for _, window in held[cut : cut + 4096]])
+                    able = np.flatnonzero(common_words(words, some) / len(words) >= least_score)
+                    scores = align(words, some[able]) / (MATCH * len(words))
+                    for at, value in zip(able.tolist(), scores.tolist(), strict=True):
+                        if value >= least_score:
+                            key = held[cut + at][0], name
+                            best[key] = max(value, best.get(key, 0))
+
         for part, texts in text_slices(batches):
             windows: dict[int, list[tuple[int, np.ndarray]]] = {}
+            best: dict[tuple[int, int], float] = {}
+            waiting = 0
             for row, value in enumerate(texts):
                 numbers = reader.numbers(value)
                 at, seed = _hits(sought.distinct, seeds_of(numbers))
@@ -188,7 +184,7 @@ def _search(rows: DataFrame, items: Items, least_score: float, kind: str, item_k
                 repeat = size[seed]
                 entry = np.repeat(first[seed], repeat) + np.arange(repeat.sum()) - np.repeat(np.cumsum(repeat) - repeat, repeat)
                 item, start = sought.owner[entry], np.repeat(at, repeat) - sought.place[entry]
-                length = np.array([len(words) for words in sought.words])[item]
+                length = lengths[item]
                 # Seeds of one copy point to nearly the same start; one window serves them all.
                 for name, begin in set(zip(item.tolist(), (start // np.maximum(8, length // 2)).tolist(), strict=True)):
                     half = max(8, len(sought.words[name]) // 2)
@@ -198,15 +194,11 @@ def _search(rows: DataFrame, items: Items, least_score: float, kind: str, item_k
                     inside = numbers[max(0, low) : max(0, low + width)]
                     window[: len(inside)] = inside
                     windows.setdefault(name, []).append((row, window))
-            best: dict[tuple[int, int], float] = {}
-            for name, held in windows.items():
-                words = sought.words[name]
-                for cut in range(0, len(held), 4096):
-                    some = held[cut : cut + 4096]
-                    scores = align(words, np.stack([window for _, window in some])) / (MATCH * len(words))
-                    for (row, _), score in zip(some, scores.tolist(), strict=True):
-                        if score >= least_score:
-                            best[row, name] = max(score, best.get((row, name), 0))
+                    waiting += 1
+                    if waiting == WINDOWS:
+                        score(windows, best)
+                        windows, waiting = {}, 0
+            score(windows, best)
             keys = sorted(best)
             yield pa.RecordBatch.from_arrays(
                 [
