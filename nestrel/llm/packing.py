@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nestrel.llm.batches import text_slices
+from nestrel.llm.batches import text_slices, unused_name
 from nestrel.llm.encoding import shared_encoder, tokenizer_definition
 from nestrel.workspace import new_run_folder
 
@@ -133,33 +133,36 @@ def pack_pieces(pieces: DataFrame, limits: SequenceLimits = SequenceLimits(), le
     """``pieces`` with the columns ``sequence_id`` and ``offset``: where each piece stands.
 
     The pieces of a sequence follow each other from offset 0 without gaps. The rows are first written to
-    the session's shared folder, so that each keeps its group when a task is repeated; leave out wide
-    columns that the result does not need.
+    the session's shared folder, so that each keeps its key when a task is repeated. Only keys and lengths
+    are packed; the other columns are joined to the places found.
     """
     spark = pieces.sparkSession
     store = new_run_folder(spark, "pieces")
-    pieces.write.parquet(store)
+    key = unused_name(pieces, "_piece_key")
+    pieces.withColumn(key, F.monotonically_increasing_id()).write.parquet(store)
     stored = spark.read.parquet(store)
     groups = max(1, -(-stored.count() // GROUP_PIECES))
-    dealt = stored.withColumn("_group", F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(groups)).cast("int"))
+    dealt = stored.select(
+        F.col(key).alias("key"), F.col(length).alias("length"), F.pmod(F.xxhash64(key), F.lit(groups)).cast("int").alias("group")
+    )
 
     def pack(group: pd.DataFrame) -> pd.DataFrame:
-        sequence, offset = best_fit(group[length].to_numpy(), limits)
-        number = int(group["_group"].iloc[0]) if len(group) else 0
-        return group.drop(columns="_group").assign(sequence_id=(number << 32) + sequence, offset=offset)
+        sequence, offset = best_fit(group["length"].to_numpy(), limits)
+        number = int(group["group"].iloc[0]) if len(group) else 0
+        return pd.DataFrame({"key": group["key"], "sequence_id": (number << 32) + sequence, "offset": offset})
 
-    kinds = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in stored.schema)
-    return dealt.groupBy("_group").applyInPandas(pack, f"{kinds}, sequence_id long, offset long")
+    places = dealt.groupBy("group").applyInPandas(pack, "key long, sequence_id long, offset long")
+    # The places are small beside the pieces, which therefore needn't be sorted for the join.
+    return stored.join(places.withColumnRenamed("key", key).hint("shuffle_hash"), key).drop(key)
 
 
 def pack_documents(
     docs: DataFrame, tokenizer: str, end_id: int, limits: SequenceLimits = SequenceLimits(),
     doc_id: str = "doc_id", text: str = "text",
 ) -> DataFrame:
-    """Cut and pack all documents: ``doc_id, piece, start, length, ids_crc32, sequence_id, offset``.
+    """Cut and pack all documents: ``doc_id, piece, start, length, ids, sequence_id, offset``.
 
-    One row for each piece of each row of ``docs``; ``ids_crc32`` identifies its token ids, which
-    :func:`token_pieces` gives again. An empty table gives no rows.
+    One row for each piece of each row of ``docs``, with its token ids as :func:`token_pieces` gives them. The
+    ids of a sequence are those of its pieces, in the order of ``offset``. An empty table gives no rows.
     """
-    pieces = token_pieces(docs, tokenizer, end_id, limits.tokens, doc_id, text)
-    return pack_pieces(pieces.select(doc_id, "piece", "start", "length", F.crc32("ids").alias("ids_crc32")), limits)
+    return pack_pieces(token_pieces(docs, tokenizer, end_id, limits.tokens, doc_id, text), limits)

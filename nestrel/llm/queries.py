@@ -100,8 +100,11 @@ def leaked_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
-    """All documents packed into sequences of 1,024 tokens."""
-    return pack_documents(_table(spark, folder, "documents"), _tokenizer(), SEQUENCE_END_ID)
+    """All documents packed into sequences of 1,024 tokens, with a checksum of each piece's ids."""
+    packed = pack_documents(_table(spark, folder, "documents"), _tokenizer(), SEQUENCE_END_ID)
+    return packed.select(
+        "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset"
+    )
 
 
 def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:

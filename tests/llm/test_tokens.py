@@ -2,7 +2,6 @@
 
 import os
 import random
-import zlib
 from collections import Counter
 
 import numpy as np
@@ -90,7 +89,8 @@ def test_packed_sequences_hold_every_token_once(docs, library):
     assert [row["length"] for row in joined[4]][1:] == [1024] * (len(joined[4]) - 1)
 
     placed = pack_documents(docs, PATH, 2).toPandas().sort_values(["sequence_id", "offset"])
-    assert Counter(placed["ids_crc32"]) == Counter(zlib.crc32(row["ids"]) for row in pieces)
+    held = zip(placed["doc_id"].fillna(-1), placed["start"], map(bytes, placed["ids"]), strict=True)
+    assert Counter(held) == Counter((-1 if row["doc_id"] is None else row["doc_id"], row["start"], bytes(row["ids"])) for row in pieces)
     ends = placed.groupby("sequence_id")["length"].cumsum()
     assert (ends - placed["length"] == placed["offset"]).all() and ends.max() <= 1024
     assert placed["sequence_id"].nunique() == -(-placed["length"].sum() // 1024)
