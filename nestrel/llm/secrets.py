@@ -30,6 +30,7 @@ class SecretRule:
     """Matches of ``pattern`` whose group ``group`` has at least ``least`` characters.
 
     ``value_at`` is the group that holds the text before the secret itself, which stays when it is redacted.
+    A rule with ``whole`` is redacted before the others, whose matches could cut its own in two.
     """
 
     kind: str
@@ -38,11 +39,23 @@ class SecretRule:
     group: int = 0
     redact: str = ""
     replacement: str = ""
+    whole: bool = False
 
 
 _NAMES = r"(?i:(password|passwd|secret|token|api_?key))"
 _ASSIGNED = _NAMES + r"""["']?\x20*[:=]\x20*["']?"""
 
+# A private key reaches to its END line over anything that stands in or around the lines of a key: headers, quotes,
+# escaped line ends, marks of comments and citations. Without an END line it reaches over the lines that are long enough
+# for a key, and a shorter last one. The repeats are possessive, so long keys need neither stack nor second tries.
+_KEY_BEGIN = r"-----BEGIN [A-Z ]*PRIVATE KEY-----"
+_KEY_TO_END = r"""(?:[A-Za-z0-9+/=\\\x20\t\r\n"'`,;:>#*|]++|-(?!--))*+-{5,6}END [A-Z ]*PRIVATE KEY-----"""
+_KEY_GAP = r"""(?:\\+[rnt]|[\x20\t\r\n"'`,;>#*|+\\]|-(?!-))*+"""
+_KEY_BREAK = r"(?:\\+[rnt]|[\x20\t\r\n>#*|]|-(?!-))*+"
+_KEY_HEADERS = rf"(?:{_KEY_GAP}[A-Z][A-Za-z]*-[A-Z][A-Za-z]*:[^\r\n\\]*+)*+"
+_KEY_LINES = rf"(?:{_KEY_GAP}[A-Za-z0-9+/=]{{32,}}+)*+(?:{_KEY_BREAK}[A-Za-z0-9+/=]++(?![^\r\n\\\"']))?+"
+_PRIVATE_KEY = f"{_KEY_BEGIN}(?:{_KEY_TO_END}|{_KEY_HEADERS}{_KEY_LINES})"
+
 #: The rules in the order in which spans that start together are listed.
 BASE_RULES = (
     SecretRule("assign", _ASSIGNED + "([A-Za-z0-9+/_.=-]+)", 6, 2, f"({_ASSIGNED})[A-Za-z0-9+/_.=-]{{6,}}", "$1"),
@@ -51,7 +64,7 @@ BASE_RULES = (
 )
 #: Well-known key formats besides those.
 FURTHER_RULES = (
-    SecretRule("private_key", "-----BEGIN [A-Z ]*PRIVATE KEY-----", 1, 0, "-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    SecretRule("private_key", _PRIVATE_KEY, 1, 0, _PRIVATE_KEY, whole=True),
     SecretRule("hosting_token", "gh[pousr]_[A-Za-z0-9]+", 40, 0, "gh[pousr]_[A-Za-z0-9]{36,}"),
 )
 RULES = BASE_RULES + FURTHER_RULES
@@ -202,7 +215,7 @@ def redact_secrets(docs: DataFrame, rules: Sequence[SecretRule] = RULES, text: s
     kinds = unused_name(docs, "_secret_kinds")
     marked = with_candidates(docs, rules, text, kinds)
     clean = F.col(text)
-    for rule in rules:
+    for rule in sorted(rules, key=lambda rule: not rule.whole):
         replaced = F.regexp_replace(clean, F.lit(rule.redact), F.lit(f"{rule.replacement}[REDACTED]"))
         clean = F.when(F.array_contains(kinds, rule.kind), replaced).otherwise(clean)
     return marked.withColumn(text, clean).select(*docs.columns)
