@@ -37,27 +37,43 @@ _BLOCKS = 4
 class CapFilters:
     """Codewords of each block of dimensions: an array of (blocks, codewords, dimensions of a block).
 
-    A cap reaches from its direction down to an inner product of ``threshold``, or for a vector in a sparse or crowded
-    region to where ``least`` or ``most`` caps hold it. ``turn`` gives every block a share of all dimensions.
+    A cap reaches from its direction down to an inner product of ``threshold``, or for a vector in a sparse region to
+    where ``least`` caps hold it. ``turn`` gives every block a share of all dimensions.
     """
 
     codewords: np.ndarray
     turn: np.ndarray
     threshold: float
     least: int
-    most: int
 
     @classmethod
-    def random(cls, dimensions: int, vectors: int, caps: int = 24, seed: int = 7) -> CapFilters:
-        """Filters for about so many vectors: a vector passes ``caps`` on average, and between half and twice as many."""
+    def random(
+        cls, dimensions: int, vectors: int, least_cosine: float = 0.93, recall: float = 0.98, seed: int = 7
+    ) -> CapFilters:
+        """Filters for about so many vectors, wide enough that a pair at ``least_cosine`` shares one at a rate of ``recall``.
+
+        The more filters there are, the narrower are caps that hold a given number of vectors, and the fewer of them
+        a pair shares. The width is therefore found by trying random pairs.
+        """
         random = np.random.default_rng(seed)
         width = max(4, -(-dimensions // _BLOCKS))
         count = max(12, round(vectors**0.25))
         turn = np.linalg.qr(random.normal(size=(_BLOCKS * width, dimensions)))[0].T
         words = random.normal(size=(_BLOCKS, count, width))
         words /= np.linalg.norm(words, axis=2, keepdims=True)
-        rare = NormalDist().inv_cdf(1 - caps / count**_BLOCKS)
-        return cls(words, turn, rare / width**0.5, caps // 2, 2 * caps)
+        one, other = random_pairs(random, 1_000, dimensions, least_cosine)
+        caps = 24
+        while True:
+            rare = NormalDist().inv_cdf(1 - caps / count**_BLOCKS)
+            filters = cls(words, turn, rare / width**0.5, caps // 2)
+            if filters.shared(one, other) >= recall:
+                return filters
+            caps = caps * 5 // 4
+
+    def shared(self, one: np.ndarray, other: np.ndarray) -> float:
+        """The share of pairs of unit vectors that at least one cap holds both of."""
+        pairs = zip(self.decode(one), self.decode(other), strict=True)
+        return float(np.mean([len(np.intersect1d(a, b, assume_unique=True)) > 0 for a, b in pairs]))
 
     def decode(self, unit: np.ndarray) -> list[np.ndarray]:
         """For each unit vector, the sorted numbers of all filters whose caps hold it."""
@@ -69,9 +85,10 @@ class CapFilters:
         found = []
         for one, other, place in zip(first, second, order, strict=True):
             falling = -other[place]
-            # The best sums lie among the best of either half, which gives the bounds for the number of caps.
-            top = np.sort((np.partition(one, -self.most)[-self.most :, None] - falling[None, : self.most]).ravel())
-            bound = min(max(self.threshold, top[-self.most]), top[-self.least])
+            # The best sums lie among the best of either half, which gives the bound for the least number of caps.
+            some = min(self.least, len(one))
+            top = np.sort((np.partition(one, -some)[-some:, None] - falling[None, :some]).ravel())
+            bound = min(self.threshold, top[-self.least])
             reach = np.searchsorted(falling, one - bound, "right")
             left = np.repeat(np.arange(len(one)), reach)
             right = np.arange(reach.sum()) - np.repeat(np.cumsum(reach) - reach, reach)
@@ -79,6 +96,19 @@ class CapFilters:
         return found
 
 
+def random_pairs(
+    random: np.random.Generator, count: int, dimensions: int, cosine: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """Unit vectors in random directions, and for each another one at ``cosine``; on a line, the same one."""
+    one, other = random.normal(size=(2, count, dimensions))
+    one /= np.linalg.norm(one, axis=1, keepdims=True)
+    if dimensions == 1:
+        return one, one
+    other -= one * (one * other).sum(1, keepdims=True)
+    other /= np.linalg.norm(other, axis=1, keepdims=True)
+    return one, cosine * one + (1 - cosine**2) ** 0.5 * other
+
+
 def _unit(rows: pa.ListArray | pa.ChunkedArray) -> np.ndarray:
     vectors = np.array(rows.to_pylist(), float).reshape(len(rows), -1)
     vectors /= np.abs(vectors).max(1, keepdims=True)  # so that squares neither overflow nor vanish
@@ -115,7 +145,7 @@ def link_vectors(
         "row", F.xxhash64(F.col("label").cast("string"), F.size(values)).alias("label"), "embedding"
     )
     sizes = usable.groupBy(F.size(values).alias("size")).count().collect()
-    filters = spark.sparkContext.broadcast({r["size"]: CapFilters.random(r["size"], r["count"]) for r in sizes})
+    filters = spark.sparkContext.broadcast({r["size"]: CapFilters.random(r["size"], r["count"], least_cosine) for r in sizes})
 
     def pass_filters(with_vectors: bool):
         def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -202,18 +232,9 @@ def _links(rows: pa.Table, least_cosine: float) -> pd.DataFrame:
     np.fill_diagonal(near, False)
     if across:
         near &= own[:, None] != own[None, :]
+    if near.any():
+        near &= ~_share_earlier(rows.column("caps"), cap)
     one, other = np.nonzero(np.triu(near))
-    if len(one):
-        size = [len(x) for x in rows.column("caps")]
-        caps = np.full((len(size), max(size)), -1)
-        caps[np.arange(max(size)) < np.array(size)[:, None]] = np.concatenate(rows.column("caps").to_numpy())
-        earlier = np.zeros(len(one), bool)
-        for at in range(0, len(one), 65_536):
-            left, right = caps[one[at : at + 65_536]], caps[other[at : at + 65_536]]
-            for k in range(left.shape[1]):
-                value = left[:, k : k + 1]
-                earlier[at : at + 65_536] |= ((value == right) & (value >= 0) & (value < cap)).any(1)
-        one, other = one[~earlier], other[~earlier]
     links = np.bincount(one, minlength=len(own)) + np.bincount(other, minlength=len(own))
     root = number.copy()
     while len(one):
@@ -226,3 +247,18 @@ def _links(rows: pa.Table, least_cosine: float) -> pd.DataFrame:
         root = changed
     kept = links > 0
     return pd.DataFrame({"row": number[kept], "links": links[kept], "root": root[kept]})
+
+
+def _share_earlier(caps: pa.ChunkedArray, cap: int) -> np.ndarray:
+    """For every two rows, whether they share a cap before ``cap``."""
+    lists = caps.to_numpy()
+    owner, held = np.repeat(np.arange(len(lists)), [len(x) for x in lists]), np.concatenate(lists)
+    owner, held = owner[held < cap], held[held < cap]
+    column = np.unique(held, return_inverse=True)[1]
+    earlier = np.zeros((len(lists), len(lists)), bool)
+    for at in range(0, column.max(initial=-1) + 1, 4_096):
+        here = (column >= at) & (column < at + 4_096)
+        holds = np.zeros((len(lists), min(4_096, column.max() + 1 - at)), np.float32)
+        holds[owner[here], column[here] - at] = 1
+        earlier |= holds @ holds.T > 0
+    return earlier

@@ -4,9 +4,10 @@ import random
 from collections import Counter
 
 import numpy as np
+import pytest
 
 from nestrel.llm.shingle_join import keep_one_each, link_texts
-from nestrel.llm.vector_join import CapFilters, link_vectors
+from nestrel.llm.vector_join import CapFilters, link_vectors, random_pairs
 
 
 def components(count, linked):
@@ -116,3 +117,9 @@ def test_close_vectors_share_a_cap():
     near = filters.decode(0.95 * one + (1 - 0.95**2) ** 0.5 * other)
     shared = [len(np.intersect1d(a, b)) > 0 for a, b in zip(filters.decode(one), near, strict=True)]
     assert np.mean(shared) > 0.95
+
+
+@pytest.mark.parametrize("vectors", [20_000, 3_000_000, 30_000_000])
+def test_as_many_pairs_share_a_cap_in_large_tables(vectors):
+    one, other = random_pairs(np.random.default_rng(5), 1000, 64, 0.93)
+    assert CapFilters.random(64, vectors).shared(one, other) > 0.965
