@@ -82,7 +82,7 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     scored = docs.select(
         "doc_id", held_out(F.col("doc_id")).alias("held_out"), toxicity.toxicity(F.col("text"), model).alias("score")
     )
-    return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+    return scored.withColumn("predicted", (F.col("score") >= toxicity.TOXIC).cast("int"))
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

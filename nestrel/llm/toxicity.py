@@ -24,6 +24,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BUCKETS = 1 << 18
+#: Texts with this chance of being toxic, or more, count as toxic.
+TOXIC = 0.3
 SHORTEST, LONGEST = 3, 6
 #: Standard deviations by which an n-gram's frequency must differ between toxic and clean texts.
 DEVIATIONS = 3.0
