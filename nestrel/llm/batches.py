@@ -26,6 +26,16 @@ def text_slices(batches: Iterable[pa.RecordBatch], text: str = "text") -> Iterat
             yield part, [value or "" for value in part.column(text).to_pylist()]
 
 
+def sample_texts(docs: DataFrame, count: int, text: str = "text") -> Iterator[str]:
+    """At most ``count`` different texts, drawn by a hash of their content; copies take one place together."""
+    rows = docs.select(F.xxhash64(text).alias("place"), F.col(text).alias("text"))
+    # The places are found first, so that only the texts drawn are shuffled.
+    places = [row["place"] for row in rows.select("place").distinct().orderBy("place").limit(count).collect()]
+    drawn = rows.where(F.col("place").isin(places)).dropDuplicates(["place"])
+    for row in drawn.orderBy("place").limit(count).toLocalIterator():
+        yield row["text"]
+
+
 def unused_name(df: DataFrame, name: str) -> str:
     """``name``, or a variant of it that is no column of ``df`` in any letter case."""
     taken = {column.lower() for column in df.columns}

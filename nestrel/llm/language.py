@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nestrel.llm.batches import text_slices
+from nestrel.llm.batches import sample_texts, text_slices
 
 WINDOW = 256
 WIDTHS = (2, 3, 4)
@@ -121,19 +121,19 @@ def train(
 def fit(
     docs: DataFrame, text: str = "text", language: str = "lang", per_language: int = 300,
 ) -> LanguageModel:
-    """Learn from at most ``per_language`` texts of each language, drawn by a hash of their content.
+    """Learn from at most ``per_language`` different texts of each language, drawn by a hash of their content.
 
     Null and empty texts and null
     languages are left out; without any other row there is nothing to learn, which raises ValueError.
     """
     rows = docs.where(F.col(language).isNotNull() & (F.length(text) > 0)).select(
-        F.col(language).alias("language"), F.xxhash64(text).alias("place"), F.col(text).alias("text")
+        F.col(language).alias("language"), F.col(text).alias("text")
     )
     names = [row["language"] for row in rows.select("language").distinct().collect()]
     texts, languages = [], []
     for name in sorted(names):
-        for row in rows.where(F.col("language") == name).orderBy("place").limit(per_language).collect():
-            texts.append(row["text"])
+        for value in sample_texts(rows.where(F.col("language") == name), per_language):
+            texts.append(value)
             languages.append(name)
     if not texts:
         raise ValueError("no text with a language to learn from")

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nestrel.llm.batches import text_slices
+from nestrel.llm.batches import sample_texts, text_slices
 
 #: Kinds of personal data, in the order in which spans that start together are listed.
 KINDS = ("email", "ip", "card", "phone")
@@ -211,9 +211,9 @@ def train(texts: list[str], steps: int = 300, rate: float = 0.5) -> MentionModel
 
 
 def fit(docs: DataFrame, text: str = "text", sample: int = 1_000) -> MentionModel:
-    """Learn from at most ``sample`` texts with digits or an at sign, drawn by a hash of their content."""
+    """Learn from at most ``sample`` different texts with digits or an at sign, drawn by a hash of their content."""
     rows = docs.select(F.col(text).alias("text")).where(F.col("text").rlike("[0-9]{4}|@"))
-    return train([row["text"] for row in rows.orderBy(F.xxhash64("text")).limit(sample).toLocalIterator()])
+    return train(list(sample_texts(rows, sample)))
 
 
 def find_personal_data(docs: DataFrame, model: MentionModel, doc_id: str = "doc_id", text: str = "text") -> DataFrame:

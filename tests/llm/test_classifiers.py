@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from nestrel.llm import language, toxicity
-from nestrel.llm.batches import held_out
+from nestrel.llm.batches import held_out, sample_texts
 
 CLEAN = "the river carries boats along green fields while people walk home and talk about weather music and dinner".split()
 RUDE = ("blockhead", "numskull", "nincompoop")
@@ -64,3 +64,10 @@ def test_language_of_held_out_texts(spark):
     assert all(0 <= row["score"] <= 1 for row in found.values()) and len(found) == 244
     with pytest.raises(ValueError):
         language.fit(docs.limit(0))
+
+
+def test_copies_take_one_place_in_a_sample(spark):
+    rows = [(f"text {k}",) for k in range(8) for _ in range(50)]
+    docs = spark.createDataFrame(rows, "text string")
+    assert sorted(sample_texts(docs, 10)) == [f"text {k}" for k in range(8)]
+    assert len(set(sample_texts(docs, 5))) == 5 and not list(sample_texts(docs.limit(0), 5))
