@@ -44,10 +44,10 @@ def unused_name(df: DataFrame, name: str) -> str:
     return name
 
 
-def held_out(doc_id: Column) -> Column:
-    """Whether a document belongs to the quarter that models never learn from.
+def held_out(doc_id: Column, parts: int = 4) -> Column:
+    """Whether a document belongs to the one of ``parts`` that models never learn from, by default a quarter.
 
-    It does when the crc32 of its id, written as text, leaves 2 when divided by 4.
+    It does when the crc32 of its id, written as text, leaves 2 when divided by ``parts``.
     A document without an id counts as held out, so nothing is learnt from it.
     """
-    return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 4 == 2, F.lit(True))
+    return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % parts == 2, F.lit(True))

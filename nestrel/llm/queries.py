@@ -12,12 +12,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nestrel.llm import language, personal_data, toxicity
+from nestrel.llm import language, lexical_search, personal_data, toxicity, whitening
 from nestrel.llm.batches import held_out
 from nestrel.llm.decontamination import find_leaks
 from nestrel.llm.packing import pack_documents
 from nestrel.llm.secrets import BASE_RULES, find_secrets, span_text
 from nestrel.llm.shingle_join import link_texts
+from nestrel.llm.text_likelihood import score_texts
 from nestrel.llm.token_counts import count_tokens
 from nestrel.llm.token_files import read_token_files, write_token_files
 from nestrel.llm.vector_join import link_vectors
@@ -123,3 +124,50 @@ def corpus_token_files(spark: SparkSession, folder: str) -> DataFrame:
         (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.crc32("ids").alias("ids_crc32"),
     )
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The first eight whitened components of every embedding, on a grid of 1,024 steps for each unit.
+
+    On the grid all sums are integers, so ``deviation``, the squared distance from the mean times the squared number of
+    vectors, is exact.
+    """
+    grid = F.transform("embedding", lambda c: F.floor(1024 * c.cast("double")) + 100_000)
+    rows = _table(spark, folder, "embeddings").where(whitening.usable(F.col("embedding"))).select("vec_id", grid.alias("x"))
+    model = whitening.fit(rows, "x")
+    if model is None:
+        return spark.createDataFrame(
+            [], "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double"
+        )
+    sums, shares = F.lit([int(x) for x in model.sums]), F.lit(model.explained.tolist())
+    squares = F.zip_with("x", sums, lambda x, s: (model.count * x - s).cast("decimal(19,0)") * (model.count * x - s).cast("decimal(19,0)"))
+    deviation = F.aggregate(squares, F.lit(0).cast("decimal(38,0)"), lambda a, b: (a + b).cast("decimal(38,0)"))
+    parts = rows.select(
+        "vec_id", deviation.cast("long").alias("deviation"), F.posexplode(whitening.whitened(F.col("x"), model)).alias("at", "whitened")
+    )
+    return parts.select(
+        "vec_id",
+        (F.col("at") + 1).alias("component"),
+        F.lit(model.count).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        shares[F.col("at")].alias("explained"),
+        F.lit(model.identity_error).alias("identity_error"),
+    )
+
+
+def documents_for_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that rank highest for the words of each benchmark item."""
+    path = new_run_folder(spark, "lexical-index")
+    lexical_search.write_index(_table(spark, folder, "documents"), path)
+    return lexical_search.search(spark, path, _table(spark, folder, "benchmark"))
+
+
+def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """Probability of every document, by models that have seen no held-out document (here a seventh of all)."""
+    docs = _table(spark, folder, "documents")
+    left_out = held_out(F.col("doc_id"), 7)
+    scored = score_texts(docs, os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), ~left_out)
+    return scored.withColumn("held_out", left_out).select(
+        "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )
