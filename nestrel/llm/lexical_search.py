@@ -24,6 +24,7 @@ from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -55,8 +56,13 @@ def write_index(docs: DataFrame, path: str, doc_id: str = "doc_id", text: str =
     ``tf`` a row with their places in that list, ``docs``. Texts that are null or hold no term are not indexed. Rows with
     equal ids are documents of their own.
     """
-    rows = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text")).withColumn(
-        "n", F.regexp_count("text", F.lit(TERM)).cast("long")
+
+    @F.pandas_udf("long")
+    def count_terms(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda value: len(terms_of(value or b"")))
+
+    rows = docs.select(F.col(doc_id).alias("id"), F.col(text).cast("binary").alias("text")).withColumn(
+        "n", count_terms("text")
     ).where("n > 0")
     lengths = cut_lineage(rows.groupBy("n").agg(F.count("*").alias("docs")))
     count, total = lengths.agg(F.coalesce(F.sum("docs"), F.lit(0)), F.coalesce(F.sum(F.col("n") * F.col("docs")), F.lit(0))).first()
@@ -66,7 +72,7 @@ def write_index(docs: DataFrame, path: str, doc_id: str = "doc_id", text: str =
         F.ceil(F.greatest(F.sum(F.col("n") * F.col("docs")) / BLOCK_TERMS, F.sum("docs") / BLOCK_DOCS)).cast("int").alias("blocks")
     )
     placed = rows.join(F.broadcast(sizes), "m").select(
-        "m", F.pmod(F.xxhash64("id", "text"), "blocks").cast("int").alias("block"), "id", F.col("text").cast("binary").alias("text")
+        "m", F.pmod(F.xxhash64("id", "text"), "blocks").cast("int").alias("block"), "id", "text"
     )
     kind = rows.schema["id"].dataType.simpleString()
     placed.repartition("m", "block").sortWithinPartitions("m", "block", "id").mapInArrow(
