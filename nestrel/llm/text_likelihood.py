@@ -48,26 +48,34 @@ class Lattice:
         scores = {i: math.log(counts.get(i, 0) + 1) - total for i in ids}
         self.pieces = {vocabulary.id_to_piece(i): score for i, score in scores.items() if not vocabulary.is_byte(i)}
         self.bytes = {int(vocabulary.id_to_piece(i)[1:-1], 16): score for i, score in scores.items() if vocabulary.is_byte(i)}
-        self.longest = max(map(len, self.pieces))
+        #: All beginnings of pieces, so that a search can stop where no piece goes on; ``None`` if it is no piece itself.
+        self.beginnings = {piece[:end]: None for piece in self.pieces for end in range(1, len(piece))} | self.pieces
 
     def log_probability(self, word: str) -> float:
         """The natural logarithm of the word's probability over all its segmentations.
 
         A character without a piece of its own is spelled in bytes.
         """
-        text, pieces = _BEGIN + word, self.pieces
-        reached = [0.0]
-        for end in range(1, len(text) + 1):
-            ways = [
-                reached[start] + pieces[text[start:end]]
-                for start in range(max(0, end - self.longest), end)
-                if text[start:end] in pieces
-            ]
-            if text[end - 1] not in pieces:
-                ways.append(reached[end - 1] + sum(self.bytes[byte] for byte in text[end - 1].encode()))
-            best = max(ways)
-            reached.append(best + math.log(sum(math.exp(way - best) for way in ways)) if len(ways) > 1 else best)
-        return reached[-1]
+        text, beginnings = _BEGIN + word, self.beginnings
+        ways: list[list[float]] = [[] for _ in range(len(text) + 1)]
+        reached = 0.0
+        for start, character in enumerate(text):
+            if start:
+                here = ways[start]
+                reached = here[0]
+                if len(here) > 1:
+                    best = max(here)
+                    reached = best + math.log(sum([math.exp(way - best) for way in here]))
+            if beginnings.get(character) is None:
+                ways[start + 1].append(reached + sum(self.bytes[byte] for byte in character.encode()))
+            for end in range(start + 1, len(text) + 1):
+                score = beginnings.get(text[start:end], 0)
+                if score == 0:  # no piece begins like this
+                    break
+                if score is not None:
+                    ways[end].append(reached + score)
+        best = max(ways[-1])
+        return best + math.log(sum(math.exp(way - best) for way in ways[-1]))
 
 
 def score_texts(
