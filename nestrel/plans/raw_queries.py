@@ -1,14 +1,17 @@
 """Jobs over raw JSON Lines dossiers, each taking ``(spark, folder)``.
 
 ``folder`` holds ``dossier_lines.parquet``: one raw text line per row with its
-dump file name and line number.
+dump file name and line number. ``recollected_lines.parquet`` adds the time of
+collection, as its dumps hold companies again and again.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from nestrel.plans import jobs as J
+from nestrel.plans.refresh import CompanyTables
 from nestrel.sources import json_lines as JL
 from nestrel.sources.tables import ParquetTables, read_table
 from nestrel.workspace import new_run_folder
@@ -49,3 +52,16 @@ def schema_drift_report(spark: SparkSession, folder: str) -> DataFrame:
     """Fields present in ok raw dossiers that the declared schema would drop."""
     classified = JL.classify_lines(read_table(spark, folder, "dossier_lines"))
     return JL.schema_drift(classified)
+
+
+def refresh_companies(spark: SparkSession, folder: str) -> DataFrame:
+    """Load dumps that collect companies repeatedly, in two deliveries; one row per company, as its newest dossier has it.
+
+    The second delivery brings newer dossiers of companies already loaded, and late older ones.
+    """
+    tables = CompanyTables(spark, new_run_folder(spark, "refresh_companies"))
+    lines = read_table(spark, folder, "recollected_lines")
+    second = F.crc32(F.col("file_name").cast("binary")) % 2 == 1
+    tables.refresh(lines.where(~second))
+    tables.refresh(lines.where(second))
+    return tables.overview()

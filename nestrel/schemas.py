@@ -153,6 +153,11 @@ RAW_LINE_SCHEMA = _struct(
     ("line_id", T.LongType()), ("file_name", T.StringType()), ("value", T.StringType())
 )
 
+#: Raw JSON lines of dumps that collect companies again and again, with the time of collection.
+RECOLLECTED_LINE_SCHEMA = T.StructType(
+    RAW_LINE_SCHEMA.fields + [T.StructField("collected_at", T.TimestampType(), True)]
+)
+
 #: A captured text feed, one line per row with its arrival time.
 FEED_LINE_SCHEMA = _struct(
     ("line_id", T.LongType()),

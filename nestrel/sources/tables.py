@@ -19,6 +19,7 @@ INPUT_SCHEMAS: dict[str, T.StructType] = {
     "staged_reports": S.STAGED_REPORT_SCHEMA,
     "aic_companies": S.AIC_COMPANY_SCHEMA,
     "dossier_lines": S.RAW_LINE_SCHEMA,
+    "recollected_lines": S.RECOLLECTED_LINE_SCHEMA,
     "feed_lines": S.FEED_LINE_SCHEMA,
 }
 
