@@ -190,6 +190,7 @@ def import_dossiers(
     key_offset: int = 0,
     max_keys: dict[str, int | None] | None = None,
     null_elements: str = SKIP,
+    layouts: Mapping[str, R.TableMapping] | None = None,
 ) -> DataFrame:
     """Import raw dossiers into company and annual-report tables.
 
@@ -214,7 +215,7 @@ def import_dossiers(
     """
     spark = dossiers.sparkSession
     names = list(tables) if tables is not None else [t.name for t in R.IMPORT_TABLES]
-    mappings = _mappings(names)
+    mappings = [(layouts or {}).get(m.name, m) for m in _mappings(names)]
     with_reports = any(m.entity == R.REPORT for m in mappings)
     dossiers = dossiers.select("bus", "ent")
     if set(names) < {t.name for t in R.IMPORT_TABLES}:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nestrel.plans import jobs as J
+from nestrel.plans.open_tables import import_open
 from nestrel.plans.refresh import CompanyTables
 from nestrel.sources import json_lines as JL
 from nestrel.sources.tables import ParquetTables, read_table
@@ -65,3 +66,8 @@ def refresh_companies(spark: SparkSession, folder: str) -> DataFrame:
     tables.refresh(lines.where(~second))
     tables.refresh(lines.where(second))
     return tables.overview()
+
+
+def import_open_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Import dumps of a revised layout with all fields of their elements; one row per column of the tables."""
+    return import_open(read_table(spark, folder, "recollected_lines"), new_run_folder(spark, "import_open_tables"))

@@ -86,17 +86,23 @@ def test_later_older_and_repeated_dumps(spark, scratch, monkeypatch):
     assert spark.read.parquet(f"{scratch}/_work/2-*/quarantine").select("line_id").distinct().collect() == [(6,)]
 
 
-def versions_of(folder: str) -> dict[str, list[tuple]]:
-    """Each company's dossiers from the oldest to the newest, read without Spark."""
-    found = defaultdict(list)
+def ok_dossiers(folder: str, **numbers):
+    """When and where each good dossier was collected, and the dossier, read without Spark."""
     for row in pq.read_table(f"{folder}/recollected_lines.parquet").to_pylist():
         if status_of(row["value"])[0] == "ok":
-            # Numbers stay as they are written.
-            value = json.loads(row["value"], parse_int=str, parse_float=str)
+            value = json.loads(row["value"], **numbers)
             for place, one in enumerate(value if isinstance(value, list) else [value]):
-                number = ((one.get("bus") or {}).get("base") or {}).get("reg_no")
-                if number is not None:
-                    found[number].append((row["collected_at"], row["line_id"], place, one))
+                yield row["collected_at"], row["line_id"], place, one
+
+
+def versions_of(folder: str) -> dict[str, list[tuple]]:
+    """Each company's dossiers from the oldest to the newest."""
+    found = defaultdict(list)
+    # Numbers stay as they are written.
+    for row in ok_dossiers(folder, parse_int=str, parse_float=str):
+        number = ((row[3].get("bus") or {}).get("base") or {}).get("reg_no")
+        if number is not None:
+            found[number].append(row)
     return {number: sorted(rows, key=lambda row: row[:3]) for number, rows in found.items()}
 
 
