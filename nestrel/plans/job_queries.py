@@ -19,6 +19,7 @@ from nestrel.operators.audit import IS_NULL, NOT_NULL, count_at_path
 from nestrel.operators.nested import narrow_to_paths
 from nestrel.plans import jobs as J
 from nestrel.plans import registry as R
+from nestrel.plans.append_runs import append_run, rows_of_runs
 from nestrel.plans.build import build_table
 from nestrel.plans.entities import ORDERED, key_companies, promote_reports
 from nestrel.plans.reference_sql import count_expr, report_base_select, table_counts_sql
@@ -290,14 +291,49 @@ def null_element_audit(spark: SparkSession, folder: str) -> DataFrame:
     return totals.select(F.inline(rows))
 
 
+def _own_database(spark: SparkSession, kind: type[JdbcTables] = JdbcTables) -> JdbcTables:
+    """An embedded in-memory database that only this process sees."""
+    url = f"jdbc:derby:memory:nestrel_{uuid.uuid4().hex[:12]};create=true"
+    return kind(spark, url, {"driver": "org.apache.derby.jdbc.EmbeddedDriver"})
+
+
+class _StoppingTables(JdbcTables):
+    """A database whose connection is lost while ``stop_in`` is half written."""
+
+    stop_in: str | None = None
+
+    def write(self, name: str, df: DataFrame, mode: str = "append") -> None:
+        if name != self.stop_in:
+            return super().write(name, df, mode)
+        super().write(name, df.where(F.xxhash64("id") % 2 == 0), mode)
+        raise J.ImportStopped(f"stopped in {name}")
+
+
+def import_all_to_database(spark: SparkSession, folder: str) -> DataFrame:
+    """Append two full imports to a database, the second one stopped within a table and resumed; rows and orphans per run.
+
+    The database is an embedded one here; a deployment passes its own URL and credentials to ``JdbcTables``.
+    """
+    run = new_run_folder(spark, "import_all_to_database")
+    sink = _own_database(spark, _StoppingTables)
+    dossiers = read_table(spark, folder, "dossiers")
+    append_run(dossiers, sink, f"{run}/1")
+    sink.stop_in = "company_change"
+    try:
+        append_run(dossiers, sink, f"{run}/2")
+    except J.ImportStopped:
+        sink.stop_in = None
+    append_run(dossiers, sink, f"{run}/2")
+    return rows_of_runs(spark, sink)
+
+
 def jdbc_append_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Append the report base table to a database twice and read it back.
 
     The database here is an embedded in-memory one that only this process
     sees; a deployment passes its own URL and credentials to ``JdbcTables``.
     """
-    url = f"jdbc:derby:memory:nestrel_{uuid.uuid4().hex[:12]};create=true"
-    sink = JdbcTables(spark, url, {"driver": "org.apache.derby.jdbc.EmbeddedDriver"})
+    sink = _own_database(spark)
     reports = read_table(spark, folder, "staged_reports")
     base = build_table(reports, R.REPORT_BASE)
     for _ in range(2):

@@ -124,7 +124,8 @@ class JdbcTables(TableSink):
     driver); nothing is built in. ``write_options`` pass through to the JDBC
     writer, e.g. ``{"numPartitions": "32", "batchsize": "5000"}`` to bound the
     number of concurrent connections and the insert batch size. A missing table
-    is created by the first append.
+    is created by the first append. Tables with a numeric column ``id`` are read by
+    ``read_partitions`` tasks at once, each taking an equal part of the range of ids.
     """
 
     def __init__(
@@ -133,9 +134,11 @@ class JdbcTables(TableSink):
         url: str,
         properties: Mapping[str, str] | None = None,
         write_options: Mapping[str, str] | None = None,
+        read_partitions: int = 8,
     ):
         self.spark = spark
         self.url = url
+        self.read_partitions = read_partitions
         self.properties = dict(properties or {})
         self.write_options = dict(write_options or {})
 
@@ -145,14 +148,30 @@ class JdbcTables(TableSink):
             writer = writer.option(key, value)
         writer.jdbc(self.url, name, mode=mode, properties=self.properties)
 
-    def read(self, name: str) -> DataFrame:
+    def _whole(self, name: str) -> DataFrame:
         # Aggregates over the table (such as the largest key) run in the database.
         reader = self.spark.read.option("pushDownAggregate", "true")
         return reader.jdbc(self.url, name, properties=self.properties)
 
+    def read(self, name: str) -> DataFrame:
+        whole = self._whole(name)
+        ids = [field for field in whole.schema.fields if field.name == "id" and isinstance(field.dataType, T.NumericType)]
+        if not ids or self.read_partitions < 2:
+            return whole
+        least, largest = whole.agg(F.min("id"), F.max("id")).first()
+        if least is None or least == largest:
+            return whole
+        return self.spark.read.jdbc(
+            self.url, name, column="id", lowerBound=int(least), upperBound=int(largest) + 1, numPartitions=self.read_partitions,
+            properties=self.properties,
+        )
+
+    def max_value(self, name: str, column: str) -> int | None:
+        return self._whole(name).agg(F.max(column)).first()[0] if self.exists(name) else None
+
     def exists(self, name: str) -> bool:
         try:
-            self.read(name).schema
+            self._whole(name).schema
             return True
         except Exception:
             # Databases report a missing table as a driver error, not an analysis error.
