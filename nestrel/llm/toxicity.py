@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import chain
 
@@ -29,10 +29,10 @@ TOXIC = 0.3
 SHORTEST, LONGEST = 3, 6
 #: Standard deviations by which an n-gram's frequency must differ between toxic and clean texts.
 DEVIATIONS = 3.0
-#: Texts that are scored together.
-SLICE_TEXTS = 1_000
+#: Characters of text that are scored together; a longer text is scored by itself.
+SLICE_CHARACTERS = 1 << 20
 #: Words that a task remembers; beyond them it starts afresh.
-REMEMBERED = 600_000
+REMEMBERED = 300_000
 
 #: Neutral words that every average holds besides the text's own, so that no single word decides a short text.
 NEUTRAL = 40
@@ -197,8 +197,8 @@ def toxicity(text: Column, model: ToxicityModel) -> Column:
         known: dict[str, float] = {}
         for batch in batches:
             chances = []
-            for at in range(0, len(batch), SLICE_TEXTS):
-                found = [word_weights(value or "") for value in batch.iloc[at : at + SLICE_TEXTS]]
+            for texts in _slices(batch):
+                found = [word_weights(text) for text in texts]
                 if len(known) > REMEMBERED:
                     known.clear()
                 new = list(set(chain.from_iterable(found)).difference(known))
@@ -209,3 +209,16 @@ def toxicity(text: Column, model: ToxicityModel) -> Column:
             yield pd.Series(np.concatenate(chances) if chances else [], dtype=float)
 
     return rate(text)
+
+
+def _slices(texts: Iterable[str | None]) -> Iterator[list[str]]:
+    """The texts in order, a bounded number of characters at a time."""
+    held, size = [], 0
+    for text in texts:
+        held.append(text or "")
+        size += len(held[-1])
+        if size >= SLICE_CHARACTERS:
+            yield held
+            held, size = [], 0
+    if held:
+        yield held
