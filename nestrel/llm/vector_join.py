@@ -139,8 +139,10 @@ def link_vectors(
     )
     # Written once, so that a row keeps its number when a task is repeated.
     store = new_run_folder(spark, "vectors")
-    given.select("vec_id", F.when(sound, values).alias("embedding"), "label").write.parquet(store)
-    stored = spark.read.parquet(store).withColumn("row", F.monotonically_increasing_id())
+    given.select(
+        F.monotonically_increasing_id().alias("row"), "vec_id", F.when(sound, values).alias("embedding"), "label"
+    ).write.parquet(store)
+    stored = spark.read.parquet(store)
     usable = stored.where(values.isNotNull()).select(
         "row", F.xxhash64(F.col("label").cast("string"), F.size(values)).alias("label"), "embedding"
     )
@@ -199,7 +201,7 @@ def link_vectors(
 def _compare(batches: Iterator[pa.RecordBatch], least_cosine: float) -> Iterator[pa.RecordBatch]:
     """Compare the rows of each pair of blocks; equal keys arrive one after the other."""
     held = None
-    for batch in [*batches_and_end(batches)]:
+    for batch in batches_and_end(batches):
         if batch is not None:
             table = pa.Table.from_batches([batch])
             held = table if held is None else pa.concat_tables([held, table])
