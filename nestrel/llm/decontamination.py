@@ -50,10 +50,11 @@ class Items:
                 self.ids.append(name)
                 numbers = [self.vocabulary.setdefault(word, len(self.vocabulary) + 1) for word in words]
                 self.words.append(np.array(numbers, np.int64))
-        # An item that is shorter than a seed is sought as a whole by its first words, repeated.
+        #: How many words seeds have: an item shorter than others' seeds is one itself.
+        self.widths = sorted({min(SEED_WORDS, len(words)) for words in self.words})
         grams, owner, place = [], [], []
         for item, words in enumerate(self.words):
-            found = seeds_of(np.pad(words, (0, max(0, SEED_WORDS - len(words)))))
+            found = seeds_of(words, min(SEED_WORDS, len(words)))
             grams.append(found)
             owner.append(np.full(len(found), item))
             place.append(np.arange(len(found)))
@@ -64,11 +65,11 @@ class Items:
         self.distinct = np.unique(self.gram)
 
 
-def seeds_of(words: np.ndarray) -> np.ndarray:
-    """A hash of each run of :data:`SEED_WORDS` word numbers."""
-    count = max(0, len(words) - SEED_WORDS + 1)
-    value = np.zeros(count, np.uint64)
-    for k in range(SEED_WORDS):
+def seeds_of(words: np.ndarray, width: int = SEED_WORDS) -> np.ndarray:
+    """A hash of each run of ``width`` word numbers."""
+    count = max(0, len(words) - width + 1)
+    value = np.full(count, SEED_WORDS - width, np.uint64)
+    for k in range(width):
         value = (value ^ (value >> np.uint64(29))) * np.uint64(0x9E3779B97F4A7C15) + words[k : k + count].astype(np.uint64)
     return value
 
@@ -178,7 +179,8 @@ def _search(rows: DataFrame, items: Items, least_score: float, kind: str, item_k
             waiting = 0
             for row, value in enumerate(texts):
                 numbers = reader.numbers(value)
-                at, seed = _hits(sought.distinct, seeds_of(numbers))
+                hits = [_hits(sought.distinct, seeds_of(numbers, width)) for width in sought.widths]
+                at, seed = map(np.concatenate, zip(*hits, strict=True)) if hits else _hits(sought.distinct, numbers)
                 if not len(at):
                     continue
                 repeat = size[seed]

@@ -15,17 +15,18 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from nestrel.llm.batches import sample_texts, text_slices
+from nestrel.llm.batches import text_slices
 
 WINDOW = 256
 WIDTHS = (2, 3, 4)
 #: Windows that are computed together.
 BATCH = 512
 
-_LETTER = re.compile(r"[^\W\d_]")
+#: Letters, and signs such as ``²`` that only look like word characters.
+_WORD_SIGN = re.compile(r"[^\W\d_]")
 
 
 @dataclass
@@ -118,42 +119,43 @@ def train(
     return model
 
 
+def has_letter(text: str) -> bool:
+    return any(sign[0].isalpha() for sign in _WORD_SIGN.finditer(text))
+
+
 def fit(
     docs: DataFrame, text: str = "text", language: str = "lang", per_language: int = 300,
-) -> LanguageModel:
+) -> LanguageModel | None:
     """Learn from at most ``per_language`` different texts of each language, drawn by a hash of their content.
 
-    Null and empty texts and null
-    languages are left out; without any other row there is nothing to learn, which raises ValueError.
+    Null and empty texts and null languages are left out; without any other row there is nothing to learn, and the result
+    is ``None``. All languages are drawn together: one pass finds the hashes, and one the texts.
     """
     rows = docs.where(F.col(language).isNotNull() & (F.length(text) > 0)).select(
-        F.col(language).alias("language"), F.col(text).alias("text")
+        F.col(language).alias("language"), F.xxhash64(text).alias("place"), F.col(text).alias("text")
     )
-    names = [row["language"] for row in rows.select("language").distinct().collect()]
-    texts, languages = [], []
-    for name in sorted(names):
-        for value in sample_texts(rows.where(F.col("language") == name), per_language):
-            texts.append(value)
-            languages.append(name)
-    if not texts:
-        raise ValueError("no text with a language to learn from")
-    return train(texts, languages)
-
-
-def identify(docs: DataFrame, model: LanguageModel, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    key = ["language", "place"]
+    order = Window.partitionBy("language").orderBy("place")
+    drawn = rows.select(*key).distinct().withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= per_language)
+    # At most per_language rows for each language.
+    found = rows.join(F.broadcast(drawn.select(*key)), key).dropDuplicates(key).orderBy(*key).collect()
+    return train([row["text"] for row in found], [row["language"] for row in found]) if found else None
+
+
+def identify(docs: DataFrame, model: LanguageModel | None, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``doc_id, lang_pred, score``: the language of each whole text, one row for each row of ``docs``.
 
     ``score`` is the language's share of probability. A text that is null or has no letter gets ``und`` with
-    score 0. There is no shuffle.
+    score 0, and so do all texts without a model. There is no shuffle.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         network = shared.value
         for part, texts in text_slices(batches):
-            lettered = [at for at, value in enumerate(texts) if _LETTER.search(value)]
+            lettered = [at for at, value in enumerate(texts) if has_letter(value)]
             predicted, score = ["und"] * len(texts), np.zeros(len(texts))
-            if lettered:
+            if lettered and network:
                 cut = [text_windows(texts[at]) for at in lettered]
                 windows = np.concatenate(cut)
                 chance = np.concatenate(

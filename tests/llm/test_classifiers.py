@@ -2,7 +2,6 @@
 
 import random
 
-import pytest
 from pyspark.sql import functions as F
 
 from nestrel.llm import language, toxicity
@@ -62,8 +61,23 @@ def test_language_of_held_out_texts(spark):
     assert sum(found[k]["lang_pred"] == rows[k][2] for k in unseen) >= 0.95 * len(unseen) > 20
     assert [found[k]["lang_pred"] for k in (900, 902, None)] == ["und"] * 3
     assert all(0 <= row["score"] <= 1 for row in found.values()) and len(found) == 244
-    with pytest.raises(ValueError):
-        language.fit(docs.limit(0))
+
+
+def test_language_without_letters_or_examples(spark):
+    docs = spark.createDataFrame([(1, "² ½ ①", "en"), (2, "²a", "en"), (3, "some text", None)], "doc_id long, text string, lang string")
+    named = lambda model: {row["doc_id"]: row["lang_pred"] for row in language.identify(docs, model).collect()}
+    assert language.fit(docs.where("lang is null")) is None
+    assert named(None) == {1: "und", 2: "und", 3: "und"}
+    assert named(language.fit(docs)) == {1: "und", 2: "en", 3: "en"}
+
+
+def test_toxicity_is_the_same_in_slices(spark, monkeypatch):
+    model = toxicity.train(["vile awful words", "kind calm words"] * 20, [1, 0] * 20)
+    docs = spark.createDataFrame([(k, "vile kind " * k) for k in range(30)] + [(99, None)], "doc_id long, text string").coalesce(1)
+    scores = lambda: docs.select("doc_id", toxicity.toxicity(F.col("text"), model)).collect()
+    whole = scores()
+    monkeypatch.setattr(toxicity, "SLICE_CHARACTERS", 50)
+    assert scores() == whole
 
 
 def test_copies_take_one_place_in_a_sample(spark):

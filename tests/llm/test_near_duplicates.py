@@ -123,3 +123,24 @@ def test_close_vectors_share_a_cap():
 def test_as_many_pairs_share_a_cap_in_large_tables(vectors):
     one, other = random_pairs(np.random.default_rng(5), 1000, 64, 0.93)
     assert CapFilters.random(64, vectors).shared(one, other) > 0.965
+
+
+def test_vector_links_do_not_depend_on_file_splits(spark, scratch, monkeypatch):
+    random = np.random.default_rng(12)
+    rows = [(k, (random.normal(size=8) * 0.01 + (k // 5 % 7 == np.arange(8))).tolist(), 1) for k in range(400)]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int").repartition(6)
+    whole = sorted(map(tuple, link_vectors(vectors).collect()))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    broadcast = type(spark.sparkContext).broadcast
+
+    # What follows the filters' broadcast reads the table in other splits than what came before.
+    def other_splits(context, value):
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+        return broadcast(context, value)
+
+    monkeypatch.setattr(type(spark.sparkContext), "broadcast", other_splits)
+    try:
+        assert sorted(map(tuple, link_vectors(vectors).collect())) == whole
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert any(links for _, links, _ in whole)
