@@ -339,3 +339,38 @@ def jdbc_append_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     for _ in range(2):
         sink.write("company_report_base", base, "append")
     return sink.read("company_report_base")
+
+
+def import_all_strict(spark: SparkSession, folder: str) -> DataFrame:
+    """The full import, unless an array holds a null element: then nothing is written, and the first such array is named.
+
+    One pass looks at all arrays before the first write; company groups come before reports, as in the import.
+    """
+    found = null_element_audit(spark, folder).where("null_elements > 0").collect()
+    broken = {row["group_path"] for row in found}
+    for path in sorted(AUDIT_PATHS, key=lambda path: path.startswith("ent.reports")):
+        if path in broken:
+            return literal_rows(spark, "table_name string, row_count bigint, error_path string", [(None, 0, path)])
+    return import_all(spark, folder).withColumn("error_path", F.lit(None).cast("string"))
+
+
+MORTGAGE_TABLES = tuple(m.name for m in R.COMPANY_TABLES if m.path.startswith("bus.mortgages."))
+
+
+def company_mortgage_tables_with_positions(spark: SparkSession, folder: str) -> DataFrame:
+    """The four mortgage tables with the positions of their rows, one below the other.
+
+    Rows with the same ``company_id`` and ``mortgages_pos`` belong to one mortgage, so collateral and holders can be joined to
+    their registration and debt. ``company`` is loaded from the same staged companies.
+    """
+    run, sink = _run(spark, "mortgage_positions")
+    dossiers = narrow_to_paths(read_table(spark, folder, "dossiers"), ["bus.base", "bus.mortgages"])
+    companies = key_companies(dossiers, f"{run}/company")
+    J.load_entity_tables(companies, R.COMPANY, sink, ["company"])
+    rows = None
+    for name in MORTGAGE_TABLES:
+        sink.write(name, build_table(companies, R.table(name), keep_positions=True))
+        part = sink.read(name).withColumn("table_name", F.lit(name))
+        rows = part if rows is None else rows.unionByName(part, allowMissingColumns=True)
+    first = ["table_name", "id", "company_id", "mortgages_pos", "collateral_pos", "mortgagee_pos"]
+    return rows.select(*first, *sorted(set(rows.columns) - set(first)))
