@@ -19,8 +19,8 @@ link:
    eighth of the class's shingles among them.
 4. *Open.* Only parts where it finds that many, and whose union covers three
    quarters of the class, are opened. One product of the class and the matrix gives
-   its overlap with all members; one link to each group is kept, as more wouldn't
-   change the result.
+   its overlap with all members. Links are kept between groups, and only those that
+   join groups which the part hasn't joined yet, as more wouldn't change the result.
 
 No step lists the pairs within a group, and no text or shingle is dropped, however
 frequent it is.
@@ -43,8 +43,12 @@ from nestrel.workspace import new_run_folder
 WORDS = 5
 #: Linked if ``100 * intersection >= LEAST_PERCENT * union``.
 LEAST_PERCENT = 75
-#: Shingles that a task of the screen holds at once, and that a bucket gets on average.
-BUCKET_SHINGLES = 4_000_000
+#: Shingles that a task of the screen deals at once, and the most that a bucket gets on average.
+LOAD_SHINGLES, BUCKET_SHINGLES = 4_000_000, 1_000_000
+#: Buckets have tasks of their own up to this many; beyond it, tasks take several buckets in turn.
+SCREEN_TASKS = 20_000
+#: Counts of shared shingles that a task adds up before it passes them on.
+HELD_COUNTS = 1_000_000
 #: Classes in a part, on average.
 PART_CLASSES = 64
 #: Rows of one or two numbers that are sent to every executor; a longer list is joined by a shuffle.
@@ -192,7 +196,7 @@ def _shared_shingles(rows: DataFrame, bucket_bits: int) -> DataFrame:
                 if len(found) and name not in held:
                     held[name] = found
                     size += len(found)
-                if size >= BUCKET_SHINGLES:
+                if size >= LOAD_SHINGLES:
                     yield _dealt(held, bucket_bits)
                     held, size = {}, 0
         if held:
@@ -200,7 +204,7 @@ def _shared_shingles(rows: DataFrame, bucket_bits: int) -> DataFrame:
 
     # One row for each bucket and load of a task; its arrays are packed, which halves what is shuffled.
     loads = rows.mapInArrow(deal, "bucket int, shingles binary, owners binary, counted binary")
-    return loads.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(
+    return loads.repartition(min(1 << bucket_bits, SCREEN_TASKS), "bucket").sortWithinPartitions("bucket").mapInArrow(
         _count_shared, "class long, shared long"
     ).groupBy("class").agg(F.sum("shared").alias("shared"))
 
@@ -230,14 +234,19 @@ def _dealt(held: dict[int, np.ndarray], bucket_bits: int) -> pa.RecordBatch:
     for number, some in enumerate(np.array_split(np.flatnonzero(counted), len(rows))):
         pairs = np.stack([names[some], counted[some]], 1).astype(np.int64)
         rows[number] = (*rows[number][:2], pairs.tobytes())
-    columns = [pa.array(range(len(rows)), pa.int32()), *(pa.array(column, pa.binary()) for column in zip(*rows, strict=True))]
+    filled = [(number, *row) for number, row in enumerate(rows) if row[0] or row[2]]
+    kinds = [pa.int32(), pa.binary(), pa.binary(), pa.binary()]
+    columns = [pa.array(column, kind) for column, kind in zip(zip(*filled, strict=True), kinds, strict=True)]
     return pa.RecordBatch.from_arrays(columns, ["bucket", "shingles", "owners", "counted"])
 
 
 def _count_shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Count shared shingles bucket by bucket; rows of a bucket arrive one after the other."""
+    """Count shared shingles bucket by bucket; rows of a bucket arrive one after the other.
 
-    def counts(loads: list[tuple[bytes, bytes, bytes]]) -> pa.RecordBatch:
+    A class comes out once for all buckets of a task, or a few times where there are very many classes.
+    """
+
+    def counts(loads: list[tuple[bytes, bytes, bytes]]) -> np.ndarray:
         found = np.concatenate([np.frombuffer(load[0], np.uint32) for load in loads])
         owner = np.concatenate([np.frombuffer(load[1], np.int64) for load in loads])
         order = np.lexsort((owner, found))
@@ -247,24 +256,40 @@ def _count_shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         same = found[1:] == found[:-1]
         shared = np.append(same, False) | np.append(False, same) if len(found) else new
         names, times = np.unique(owner[shared & ~np.isin(owner, _WITNESSES)], return_counts=True)
-        before = np.concatenate([np.frombuffer(load[2], np.int64).reshape(-1, 2) for load in loads])
-        columns = [np.concatenate([names, before[:, 0]]), np.concatenate([times, before[:, 1]])]
-        return pa.RecordBatch.from_arrays([pa.array(column, pa.int64()) for column in columns], ["class", "shared"])
+        before = [np.frombuffer(load[2], np.int64).reshape(-1, 2) for load in loads]
+        return _summed([np.stack([names, times], 1), *before])
 
-    bucket, loads = None, []
+    def batch_of(pairs: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(pairs[:, k]) for k in range(2)], ["class", "shared"])
+
+    bucket, loads, held = None, [], np.zeros((0, 2), np.int64)
     for batch in batches:
         for row in zip(*(batch.column(k).to_pylist() for k in range(4)), strict=True):
             if row[0] != bucket and loads:
-                yield counts(loads)
+                held = _summed([held, counts(loads)])
                 loads = []
+                if len(held) >= HELD_COUNTS:
+                    yield batch_of(held)
+                    held = held[:0]
             bucket = row[0]
             loads.append(row[1:])
     if loads:
-        yield counts(loads)
+        held = _summed([held, counts(loads)])
+    yield batch_of(held)
+
+
+def _summed(pairs: list[np.ndarray]) -> np.ndarray:
+    """Rows of a name and a number, added up by name."""
+    every = np.concatenate(pairs)
+    names, at = np.unique(every[:, 0], return_inverse=True)
+    return np.stack([names, np.bincount(at, every[:, 1], len(names)).astype(np.int64)], 1)
 
 
 def _edges(sets: DataFrame, folder: str) -> DataFrame:
-    """``src, dst``: links between classes, as many as their components need."""
+    """``src, dst``: links between classes, as many as their components need.
+
+    A group of classes goes by its smallest one, so links between groups are links between classes too.
+    """
     spark = sets.sparkSession
     # Groups: every class is compared with the first one that has the same smallest hash.
     smallest = [
@@ -319,10 +344,10 @@ def _edges(sets: DataFrame, folder: str) -> DataFrame:
     queries = _stored(queries.where("found >= hits").select("class", "part"), f"{folder}/queries")
 
     # Open: a part's members come first, then the classes that ask for them.
-    asked = members.drop("part").join(queries, "class").select("part", F.lit(1).alias("asks"), "class", "group", "found")
+    asked = members.drop("part").join(queries, "class").select("part", F.lit(1).alias("asks"), "group", "found")
     wanted_parts = _stored(queries.select("part").distinct(), f"{folder}/parts")
     needed = members.join(wanted_parts, "part", "left_semi")
-    needed = needed.select("part", F.lit(0).alias("asks"), "class", "group", "found")
+    needed = needed.select("part", F.lit(0).alias("asks"), "group", "found")
     meeting = needed.unionByName(asked).repartition("part").sortWithinPartitions("part", "asks")
     meeting.mapInArrow(_opened, "src long, dst long").write.parquet(f"{folder}/further-links")
     return links.unionByName(spark.read.parquet(f"{folder}/further-links"))
@@ -352,40 +377,53 @@ def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 class _Part:
     """The members of a part as a sparse matrix: for each shingle of their union, who has it."""
 
-    def __init__(self, members: list[tuple[int, int, np.ndarray]]) -> None:
-        self.names = np.array([name for name, _, _ in members], np.int64)
-        self.groups = np.array([group for _, group, _ in members], np.int64)
-        self.sizes = np.array([len(found) for _, _, found in members])
-        every = np.concatenate([found for _, _, found in members])
+    def __init__(self, members: list[tuple[int, np.ndarray]]) -> None:
+        self.groups = np.array([group for group, _ in members], np.int64)
+        self.sizes = np.array([len(found) for _, found in members])
+        every = np.concatenate([found for _, found in members])
         order = np.argsort(every, kind="stable")
         self.owners = np.repeat(np.arange(len(members)), self.sizes)[order]
         self.union, starts = np.unique(every[order], return_index=True)
         self.bounds = np.append(starts, len(every))
+        self.joined: dict[int, int] = {}
+
+    def root(self, group: int) -> int:
+        """The group that stands for all that were joined with ``group``."""
+        while (above := self.joined.get(group, group)) != group:
+            self.joined[group] = self.joined.get(above, above)
+            group = above
+        return group
 
     def links(self, group: int, mine: np.ndarray) -> list[int]:
-        """One member of each other group that is linked with the set ``mine``."""
+        """The groups that the set ``mine`` links with its own ``group``, without those joined with it before."""
         at = np.minimum(np.searchsorted(self.union, mine), len(self.union) - 1)
         at = at[self.union[at] == mine]
         if 100 * len(at) < LEAST_PERCENT * len(mine):
             return []
         counts = self.bounds[at + 1] - self.bounds[at]
         cells = np.arange(counts.sum()) + np.repeat(self.bounds[at] - np.cumsum(counts) + counts, counts)
-        common = np.bincount(self.owners[cells], minlength=len(self.names))
-        near = np.flatnonzero(linked(common, len(mine), self.sizes) & (self.groups != group))
-        return self.names[near[np.unique(self.groups[near], return_index=True)[1]]].tolist()
+        common = np.bincount(self.owners[cells], minlength=len(self.groups))
+        near = np.unique(self.groups[linked(common, len(mine), self.sizes)])
+        new = []
+        for other in near.tolist():
+            one, two = self.root(group), self.root(other)
+            if one != two:
+                self.joined[two] = one
+                new.append(other)
+        return new
 
 
 def _opened(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     at, members, part = None, [], None
     for batch in batches:
         found = []
-        names = [batch.column(name).to_pylist() for name in ("part", "asks", "class", "group")]
-        for number, asks, name, group, mine in zip(*names, _arrays(batch.column("found")), strict=True):
+        names = [batch.column(name).to_pylist() for name in ("part", "asks", "group")]
+        for number, asks, group, mine in zip(*names, _arrays(batch.column("found")), strict=True):
             if number != at:
                 at, members, part = number, [], None
             if asks:
                 part = part or _Part(members)
-                found += [(name, other) for other in part.links(group, mine)]
+                found += [(group, other) for other in part.links(group, mine)]
             else:
-                members.append((name, group, mine.copy()))
+                members.append((group, mine.copy()))
         yield _edge_batch(found)

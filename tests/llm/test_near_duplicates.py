@@ -6,7 +6,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from nestrel.llm.shingle_join import keep_one_each, link_texts
+from nestrel.llm.shingle_join import _Part, keep_one_each, link_texts
 from nestrel.llm.vector_join import CapFilters, link_vectors, random_pairs
 
 
@@ -62,6 +62,14 @@ def test_texts_match_brute_force(spark):
     assert link_texts(docs.limit(0)).count() == 0
 
 
+def test_a_part_joins_each_group_once():
+    base = np.arange(100, dtype=np.int64)
+    members = [(group, np.append(base, 1000 + k)) for k, group in enumerate([1, 1, 2, 3, 4])] + [(5, base + 5000)]
+    part = _Part(members)
+    found = [(group, other) for group, mine in members for other in part.links(group, mine)]
+    assert len(found) == 3 and {group for link in found for group in link} == {1, 2, 3, 4}
+
+
 def test_one_text_of_each_group_stays(spark):
     rows = made_up_texts()
     docs = spark.createDataFrame([(*row, 1) for row in rows], "doc_id long, text string, _row_key int")
