@@ -9,7 +9,8 @@ product of piece and residuals.
 
 Only piece lengths are packed. They are dealt to groups of a fixed size, far
 more than a sequence holds, so the groups are independent tasks and fill their
-sequences about as well as a single one would.
+sequences about as well as a single one would. Until the places are known, token ids
+take two bytes each wherever they fit.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
 from nestrel.llm.batches import text_slices, unused_name
 from nestrel.llm.encoding import shared_encoder, tokenizer_definition
@@ -29,32 +31,39 @@ from nestrel.workspace import new_run_folder
 
 #: Pieces that are packed together in one task.
 GROUP_PIECES = 16_384
+#: Groups have tasks of their own up to this many; beyond it, tasks take several groups in turn.
+PACKING_TASKS = 20_000
 
 
 @dataclass(frozen=True)
 class SequenceLimits:
     """What one sequence can hold, and how its residual capacities are weighed against each other.
 
-    With the defaults only tokens bind: no sequence of ``tokens`` tokens holds more than that many
-    documents or costs more than their square.
+    With the default limits only tokens bind: no sequence of ``tokens`` tokens holds more than that many
+    documents or costs more than their square. With the default weights the free tokens decide, and
+    documents and attention cost decide between sequences with equally many free tokens.
     """
 
     tokens: int = 1024
     documents: int | None = None
     attention: int | None = None
-    weights: tuple[float, float, float] = (1.0, 0.0, 0.0)
+    weights: tuple[float, float, float] | None = None
     rule: str = "norm"
 
     def capacities(self) -> np.ndarray:
         return np.array([self.tokens, self.documents or self.tokens, self.attention or self.tokens**2], float)
 
+    def weighing(self) -> np.ndarray:
+        # One token more or less changes the squared share by 1 / tokens² at least, the other two together by half of that.
+        return np.array(self.weights or (1.0, 0.25 / self.tokens**2, 0.25 / self.tokens**2))
+
 
 def best_fit(lengths: np.ndarray, limits: SequenceLimits) -> tuple[np.ndarray, np.ndarray]:
     """The sequence number of each piece and its offset there, for pieces of one group.
 
     Raises ValueError if a piece alone exceeds a capacity.
     """
-    capacity, weights = limits.capacities(), np.array(limits.weights)
+    capacity, weights = limits.capacities(), limits.weighing()
     demand = np.stack([lengths, np.ones(len(lengths)), lengths.astype(float) ** 2], 1)
     if len(lengths) and (demand > capacity).any():
         raise ValueError("a piece exceeds the capacity of an empty sequence")
@@ -87,13 +96,14 @@ def best_fit(lengths: np.ndarray, limits: SequenceLimits) -> tuple[np.ndarray, n
 
 
 def token_pieces(
-    docs: DataFrame, tokenizer: str, end_id: int, max_tokens: int, doc_id: str = "doc_id", text: str = "text"
+    docs: DataFrame, tokenizer: str, end_id: int, max_tokens: int, doc_id: str = "doc_id", text: str = "text",
+    narrow: bool = False,
 ) -> DataFrame:
     """``doc_id, piece, start, length, ids``: the token ids of each document in pieces of at most ``max_tokens``.
 
     A document's ids are those of its whole text followed by ``end_id``, so an empty or null text has one.
     A longer one is cut so that only its first piece is shorter than ``max_tokens``. ``ids`` holds
-    little-endian unsigned 32-bit integers.
+    little-endian unsigned 32-bit integers; with ``narrow``, 16-bit ones for documents where these suffice.
     """
     definition = tokenizer_definition(docs.sparkSession, tokenizer)
     end = np.array([end_id], "<u4").tobytes()
@@ -104,14 +114,16 @@ def token_pieces(
             row, piece, start, length, ids = [], [], [], [], []
             for at, found in enumerate(encoder.encode(texts)):
                 data = found + end
-                total = len(data) // 4
+                total, width = len(data) // 4, 4
+                if narrow and (wide := np.frombuffer(data, "<u4")).max() < 1 << 16:
+                    data, width = wide.astype("<u2").tobytes(), 2
                 bounds = [0, *range((total - 1) % max_tokens + 1, total + 1, max_tokens)]
                 for k, (a, b) in enumerate(zip(bounds, bounds[1:], strict=False)):
                     row.append(at)
                     piece.append(k)
                     start.append(a)
                     length.append(b - a)
-                    ids.append(data[4 * a : 4 * b])
+                    ids.append(data[width * a : width * b])
             yield pa.RecordBatch.from_arrays(
                 [
                     part.column("id").take(pa.array(row, pa.int64())),
@@ -151,6 +163,8 @@ def pack_pieces(pieces: DataFrame, limits: SequenceLimits = SequenceLimits(), le
         number = int(group["group"].iloc[0]) if len(group) else 0
         return pd.DataFrame({"key": group["key"], "sequence_id": (number << 32) + sequence, "offset": offset})
 
+    # Lengths are few bytes, for which Spark would choose few tasks; packing them takes time.
+    dealt = dealt.repartition(min(groups, PACKING_TASKS), "group")
     places = dealt.groupBy("group").applyInPandas(pack, "key long, sequence_id long, offset long")
     # The places are small beside the pieces, which therefore needn't be sorted for the join.
     return stored.join(places.withColumnRenamed("key", key).hint("shuffle_hash"), key).drop(key)
@@ -165,4 +179,17 @@ def pack_documents(
     One row for each piece of each row of ``docs``, with its token ids as :func:`token_pieces` gives them. The
     ids of a sequence are those of its pieces, in the order of ``offset``. An empty table gives no rows.
     """
-    return pack_pieces(token_pieces(docs, tokenizer, end_id, limits.tokens, doc_id, text), limits)
+    packed = pack_pieces(token_pieces(docs, tokenizer, end_id, limits.tokens, doc_id, text, narrow=True), limits)
+    return packed.withColumn("ids", _widened("ids", "length"))
+
+
+@F.pandas_udf(BinaryType())
+def _widened(ids: pd.Series, length: pd.Series) -> pd.Series:
+    """Token ids in four bytes each; how many they take is told by their number."""
+    return pd.Series(
+        [
+            data if len(data) == 4 * count else np.frombuffer(data, "<u2").astype("<u4").tobytes()
+            for data, count in zip(ids, length, strict=True)
+        ],
+        dtype=object,
+    )

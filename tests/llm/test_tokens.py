@@ -114,3 +114,13 @@ def test_every_capacity_binds(rule):
     assert not fits[~np.eye(len(held), dtype=bool)].any()
     with pytest.raises(ValueError):
         best_fit(np.array([101]), limits)
+
+
+def test_other_capacities_decide_between_equal_free_tokens():
+    # One piece of 8 and pieces of 5 and 3 leave two tokens each: the second sequence holds more documents, the first costs more.
+    pieces = np.array([8, 5, 3, 2])
+    assert best_fit(pieces, SequenceLimits(10, weights=(1.0, 0.001, 0.0)))[0].tolist() == [0, 1, 1, 1]
+    assert best_fit(pieces, SequenceLimits(10, weights=(1.0, 0.0, 0.001)))[0].tolist() == [0, 1, 1, 0]
+    lengths = np.random.default_rng(4).integers(1, 1025, 4000)
+    both = [best_fit(lengths, SequenceLimits(weights=weights))[0] for weights in (None, (1.0, 0.0, 0.0))]
+    assert len(np.unique(both[0])) == len(np.unique(both[1])) and (both[0] != both[1]).any()
