@@ -69,29 +69,29 @@ def best_fit(lengths: np.ndarray, limits: SequenceLimits) -> tuple[np.ndarray, n
         raise ValueError("a piece exceeds the capacity of an empty sequence")
     sequence, offset = np.zeros(len(lengths), np.int64), np.zeros(len(lengths), np.int64)
     order = np.argsort(-lengths, kind="stable")
-    residual = np.empty((len(lengths), 3))  # of the open sequences
+    residual = np.empty((3, len(lengths)))  # of the open sequences, a row for each capacity
     number = np.empty(len(lengths), np.int64)
     is_open = made = 0
     smallest = demand.min(0) if len(lengths) else capacity
     for item in order:
         need = demand[item]
-        left = residual[:is_open] - need
-        fits = np.flatnonzero((left >= 0).all(1))
+        tokens, documents, attention = residual[:, :is_open] >= need[:, None]
+        fits = np.flatnonzero(tokens & documents & attention)
         if len(fits):
-            scaled = left[fits] / capacity
+            scaled = ((residual[:, fits] - need[:, None]) / capacity[:, None]).T
             if limits.rule == "norm":
                 chosen = fits[np.argmin((weights * scaled**2).sum(1))]
             else:
                 chosen = fits[np.argmin((weights * (scaled + need / capacity) * (need / capacity)).sum(1))]
         else:
             chosen, is_open = is_open, is_open + 1
-            residual[chosen], number[chosen] = capacity, made
+            residual[:, chosen], number[chosen] = capacity, made
             made += 1
-        sequence[item], offset[item] = number[chosen], limits.tokens - residual[chosen, 0]
-        residual[chosen] -= need
-        if (residual[chosen] < smallest).any():  # nothing fits any more: the last open one takes its place
+        sequence[item], offset[item] = number[chosen], limits.tokens - residual[0, chosen]
+        residual[:, chosen] -= need
+        if (residual[:, chosen] < smallest).any():  # nothing fits any more: the last open one takes its place
             is_open -= 1
-            residual[chosen], number[chosen] = residual[is_open], number[is_open]
+            residual[:, chosen], number[chosen] = residual[:, is_open], number[is_open]
     return sequence, offset
 
 
