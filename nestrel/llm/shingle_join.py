@@ -44,7 +44,7 @@ WORDS = 5
 #: Linked if ``100 * intersection >= LEAST_PERCENT * union``.
 LEAST_PERCENT = 75
 #: Shingles that a task of the screen deals at once, and the most that a bucket gets on average.
-LOAD_SHINGLES, BUCKET_SHINGLES = 4_000_000, 1_000_000
+LOAD_SHINGLES, BUCKET_SHINGLES = 2_000_000, 1_000_000
 #: Buckets have tasks of their own up to this many; beyond it, tasks take several buckets in turn.
 SCREEN_TASKS = 20_000
 #: Counts of shared shingles that a task adds up before it passes them on.
@@ -128,17 +128,21 @@ def _components(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
     kind = rows.schema["id"].dataType.simpleString()
     rows.mapInArrow(_describe, f"key long, id {kind}, n_shingles long, class long").write.parquet(f"{folder}/texts")
     texts = spark.read.parquet(f"{folder}/texts")
-    classes = texts.where("n_shingles > 0").groupBy("class").agg(F.min("key").alias("key"), F.min("n_shingles").alias("n"))
+    copies = texts.where("n_shingles > 0").groupBy("class", "key").agg(F.count("*").alias("rows"), F.min("n_shingles").alias("n"))
+    classes = copies.groupBy("class").agg(F.min(F.struct("key", "rows", "n")).alias("first")).select("class", "first.*")
 
     total = texts.agg(F.sum("n_shingles")).first()[0] or 0
     shared = _shared_shingles(rows.select("text"), max(1, int(total / BUCKET_SHINGLES)).bit_length())
     open_classes = classes.join(shared, "class").where(F.lit(100) * F.col("shared") >= LEAST_PERCENT * F.col("n"))
-    again = rows.select("key", "text").join(_stored(open_classes.select("key"), f"{folder}/open"), "key", "left_semi")
-    sets = again.mapInArrow(_sets, "class long, n long, found array<long>")
-    # Rows repeated with the same id and text arrive here more than once.
-    sets.dropDuplicates(["class"]).write.parquet(f"{folder}/sets")
-
-    edges = _edges(spark.read.parquet(f"{folder}/sets"), folder)
+    again = rows.select("key", "text").join(_stored(open_classes.select("key", "rows"), f"{folder}/open"), "key")
+    again.mapInArrow(_sets, "class long, n long, found array<long>, rows long").write.parquet(f"{folder}/sets")
+    sets = spark.read.parquet(f"{folder}/sets")
+    # Rows repeated with the same id and text arrive here more than once. Only their sets need a shuffle.
+    repeated = sets.where("rows > 1")
+    if not repeated.isEmpty():
+        sets = sets.where("rows = 1").unionByName(repeated.dropDuplicates(["class"]))
+
+    edges = _edges(sets.drop("rows"), folder)
     nodes = edges.select(F.col("src").alias("id")).union(edges.select("dst")).distinct()
     groups = connected_components(nodes, edges).select(F.col("id").alias("class"), F.col("component").alias("group"))
     # Texts without words have no class of their own and no component.
@@ -168,15 +172,16 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for _, texts in text_slices(batches):
+    for part, texts in text_slices(batches):
         found = [shingles(text) for text in texts]
         yield pa.RecordBatch.from_arrays(
             [
                 pa.array([set_hash(x) for x in found], pa.int64()),
                 pa.array([len(x) for x in found], pa.int64()),
                 pa.array([x.view(np.int64) for x in found], pa.list_(pa.int64())),
+                part.column("rows"),
             ],
-            ["class", "n", "found"],
+            ["class", "n", "found", "rows"],
         )
 
 
@@ -323,17 +328,19 @@ def _edges(sets: DataFrame, folder: str) -> DataFrame:
     members = spark.read.parquet(f"{folder}/members")
 
     # Matrix: the shingles of each part's union. Only those that several groups have can tell of a link between groups.
-    held = members.select("class", "group", "part", "n", F.explode("found").alias("shingle"))
+    held = members.select("class", "group", "part", F.explode("found").alias("shingle"))
     spread = held.groupBy("shingle").agg(F.count("*").alias("spread"), F.min("group").alias("a"), F.max("group").alias("b"))
     spread = _stored(spread.where("a != b").select("shingle", "spread"), f"{folder}/spread")
-    wanted = held.join(spread, "shingle")
+    # What else is known of a class joins its shingles after they were shuffled.
+    known = _stored(members.select("class", "part", "n"), f"{folder}/known")
     # Shingles that no other group has come first in the order, so they are left out by number only.
-    rank = F.row_number().over(Window.partitionBy("class").orderBy("spread", "shingle"))
-    count = F.count("*").over(Window.partitionBy("class"))
+    rank = F.row_number().over(Window.partitionBy("class").orderBy("spread", "shingle")).alias("rank")
+    count = F.count("*").over(Window.partitionBy("class")).alias("count")
+    wanted = held.select("class", "shingle").join(spread, "shingle").select("class", "shingle", rank, count).join(known, "class")
     # An overlap of three quarters leaves out n - needed shingles, so at least `hits` of these probes are in it.
     hits = F.ceil(F.col("n") / PROBE_SHARE)
     probes = F.col("n") - F.ceil(F.col("n") * LEAST_PERCENT / 100) + hits
-    left = (probes - F.col("n") + count - rank).alias("left")
+    left = (probes - F.col("n") + F.col("count") - F.col("rank")).alias("left")
     rare = wanted.select("class", F.col("part").alias("own"), "shingle", hits.alias("hits"), left)
     rare.where("left >= 0").drop("left").write.parquet(f"{folder}/probes")
     rare = spark.read.parquet(f"{folder}/probes")
