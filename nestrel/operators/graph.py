@@ -1,6 +1,6 @@
 """Graph algorithms over edge DataFrames, as iterated joins and aggregates.
 
-Both algorithms run as a short loop of ordinary Spark jobs. Each round's result
+The algorithms run as a short loop of ordinary Spark jobs. Each round's result
 is checkpointed to the session's shared checkpoint folder, so the plan of a
 round never grows with the number of rounds and a lost executor only costs the
 current round. Hot vertices (one node with a very large degree) show up as
@@ -98,3 +98,36 @@ def reachability(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         F.coalesce(F.col("reachable"), F.lit(0)).cast("long").alias("reachable"),
         F.coalesce(F.col("depth"), F.lit(0)).cast("int").alias("depth"),
     )
+
+
+#: A round that adds less than this to every share ends the search.
+NEGLIGIBLE = 1e-15
+
+
+def shares_at_ends(steps: DataFrame) -> DataFrame:
+    """How much of every node belongs to each end, over all chains of shares: ``src, dst, share, direct``.
+
+    ``steps`` has one row for each ``src`` and ``dst``, the ``share`` of ``src`` that ``dst`` holds directly, and ``end``,
+    true where ``dst`` never is a ``src``. The share of a chain is the product of its steps, and chains may run
+    through circles. Each round joins the chains found so far with themselves, which doubles their length: a chain
+    of a thousand steps takes ten rounds, and a circle that passes on nearly everything only a few more. ``direct`` is the share held in one
+    step, 0 if none. The rows held are the pairs of nodes that chains of one length connect.
+    """
+    paths = cut_lineage(steps.select("src", "dst", "end", "share", F.when(F.col("end"), F.col("share")).otherwise(0.0).alias("direct")))
+    for rounds in count(1):
+        onward = paths.select(F.col("src").alias("mid"), "dst", "end", F.col("share").alias("rest"))
+        longer = paths.where(~F.col("end")).select("src", F.col("dst").alias("mid"), "share").join(onward, "mid")
+        added = longer.select("src", "dst", "end", (F.col("share") * F.col("rest")).alias("added"))
+        found = paths.where("end").select("src", "dst", "end", "share", "direct")
+        paths = cut_lineage(
+            found.unionByName(added, allowMissingColumns=True)
+            .groupBy("src", "dst", "end")
+            .agg(
+                (F.coalesce(F.sum("share"), F.lit(0.0)) + F.coalesce(F.sum("added"), F.lit(0.0))).alias("share"),
+                F.coalesce(F.sum("direct"), F.lit(0.0)).alias("direct"),
+                F.sum("added").alias("added"),
+            )
+        )
+        if paths.where(F.col("end") & (F.col("added") > NEGLIGIBLE)).isEmpty():
+            log.info("shares settled after %d rounds", rounds)
+            return paths.where("end").select("src", "dst", "share", "direct")
