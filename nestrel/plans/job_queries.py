@@ -17,6 +17,7 @@ from nestrel.functions.literal_rows import literal_rows
 from nestrel.functions.schema_paths import array_paths
 from nestrel.operators.audit import IS_NULL, NOT_NULL, count_at_path
 from nestrel.operators.nested import narrow_to_paths
+from nestrel.plans import documents as D
 from nestrel.plans import jobs as J
 from nestrel.plans import registry as R
 from nestrel.plans.append_runs import append_run, rows_of_runs
@@ -374,3 +375,13 @@ def company_mortgage_tables_with_positions(spark: SparkSession, folder: str) ->
         rows = part if rows is None else rows.unionByName(part, allowMissingColumns=True)
     first = ["table_name", "id", "company_id", "mortgages_pos", "collateral_pos", "mortgagee_pos"]
     return rows.select(*first, *sorted(set(rows.columns) - set(first)))
+
+
+def export_company_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the thirty tables, and turn them back into one JSON document per company, also written as JSON Lines."""
+    run, sink = _run(spark, "export_company_documents")
+    D.load_with_positions(read_table(spark, folder, "dossiers").select("bus", "ent"), sink, f"{run}/staged")
+    D.company_documents(sink).write.parquet(f"{run}/documents")
+    documents = spark.read.parquet(f"{run}/documents")
+    documents.select("document").write.text(f"{run}/json-lines")
+    return documents
