@@ -216,25 +216,33 @@ def _shared_shingles(rows: DataFrame, bucket_bits: int) -> DataFrame:
 
 def _dealt(held: dict[int, np.ndarray], bucket_bits: int) -> pa.RecordBatch:
     """The shingles of a load by bucket. Those that several of its classes have are counted here already."""
+    # Several tasks of an executor do this at once, so places take 32 bits and arrays go as soon as they are used.
     names = np.array(list(held), np.int64)
-    owner = np.repeat(np.arange(len(names)), [len(found) for found in held.values()])
+    owner = np.repeat(np.arange(len(names), dtype=np.int32), [len(found) for found in held.values()])
     found = np.concatenate(list(held.values()))
-    order = np.argsort(found, kind="stable")
-    ranked = found[order]
+    held.clear()
+    order = np.argsort(found, kind="stable").astype(np.int32)
+    found = found[order]
     repeated = np.zeros(len(found), bool)
-    repeated[1:] = ranked[1:] == ranked[:-1]
+    repeated[1:] = found[1:] == found[:-1]
     several = repeated.copy()
     several[:-1] |= repeated[1:]
-    common = np.unique(ranked[repeated])
+    common = np.unique(found[repeated])
     counted = np.bincount(owner[order[several]], minlength=len(names))
-    single = np.sort(order[~several])  # in the order of their owners, which packs well
-    found = np.concatenate([found[single], common, common])
-    names_of = np.concatenate([names[owner[single]], *(np.full(len(common), name) for name in _WITNESSES)])
-    bucket = (found >> np.uint64(64 - bucket_bits)).astype(np.uint16 if bucket_bits <= 16 else np.int64)
-    order = np.argsort(bucket, kind="stable")
-    low = ((found << np.uint64(bucket_bits)) >> np.uint64(32)).astype(np.uint32)[order]
-    names_of, bounds = names_of[order], np.searchsorted(bucket[order], np.arange((1 << bucket_bits) + 1))
-    rows = [(low[a:b].tobytes(), names_of[a:b].tobytes(), b"") for a, b in zip(bounds, bounds[1:], strict=False)]
+    found, owner = found[~several], owner[order[~several]]
+    del order, repeated, several
+
+    # Sorted by shingle, so a bucket is a range; within it the order of owners packs well.
+    starts = np.arange(1 << bucket_bits, dtype=np.uint64) << np.uint64(64 - bucket_bits)
+    ranges = [zip(at, [*at[1:], len(x)], strict=True) for x in (found, common) for at in [np.searchsorted(x, starts).tolist()]]
+    rows = []
+    for (a, b), (c, d) in zip(*ranges, strict=True):
+        order = np.argsort(owner[a:b], kind="stable")
+        inside = np.concatenate([found[a:b][order], common[c:d], common[c:d]])
+        names_of = np.concatenate([names[owner[a:b][order]], np.repeat(np.array(_WITNESSES, np.int64), d - c)])
+        low = ((inside << np.uint64(bucket_bits)) >> np.uint64(32)).astype(np.uint32)
+        rows.append((low.tobytes(), names_of.tobytes(), b""))
+    del found, owner
     # What is counted already travels with the buckets, a share with each.
     for number, some in enumerate(np.array_split(np.flatnonzero(counted), len(rows))):
         pairs = np.stack([names[some], counted[some]], 1).astype(np.int64)

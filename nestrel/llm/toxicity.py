@@ -30,9 +30,11 @@ SHORTEST, LONGEST = 3, 6
 #: Standard deviations by which an n-gram's frequency must differ between toxic and clean texts.
 DEVIATIONS = 3.0
 #: Characters of text that are scored together; a longer text is scored by itself.
-SLICE_CHARACTERS = 1 << 20
+SLICE_CHARACTERS = 1 << 18
 #: Words that a task remembers; beyond them it starts afresh.
-REMEMBERED = 300_000
+REMEMBERED = 200_000
+#: Unseen words whose n-grams are looked up together.
+WORDS_AT_ONCE = 8_192
 
 #: Neutral words that every average holds besides the text's own, so that no single word decides a short text.
 NEUTRAL = 40
@@ -202,8 +204,9 @@ def toxicity(text: Column, model: ToxicityModel) -> Column:
                 if len(known) > REMEMBERED:
                     known.clear()
                 new = list(set(chain.from_iterable(found)).difference(known))
-                if new:
-                    known.update(zip(new, shared.value.word_scores(new).tolist(), strict=True))
+                for at in range(0, len(new), WORDS_AT_ONCE):
+                    words = new[at : at + WORDS_AT_ONCE]
+                    known.update(zip(words, shared.value.word_scores(words).tolist(), strict=True))
                 odds = [sum(known[word] * share for word, share in inside.items()) for inside in found]
                 chances.append(1 / (1 + np.exp(-np.clip(shared.value.bias + np.array(odds), -50, 50))))
             yield pd.Series(np.concatenate(chances) if chances else [], dtype=float)
