@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
@@ -12,15 +14,30 @@ from pyspark.sql import functions as F
 SLICE_BYTES = 16 << 20
 
 
-def text_slices(batches: Iterable[pa.RecordBatch], text: str = "text") -> Iterator[tuple[pa.RecordBatch, list[str]]]:
-    """Cut record batches so that each part holds about :data:`SLICE_BYTES` of text.
+def release_memory() -> None:
+    """Hand memory that this process no longer uses back to the system.
+
+    An executor's Python workers serve one task after another. Freed texts leave gaps that the allocators keep, and
+    these would add up over the steps of a job.
+    """
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(libc := ctypes.CDLL(None), "malloc_trim"):
+        libc.malloc_trim(0)
+
+
+def text_slices(
+    batches: Iterable[pa.RecordBatch], text: str = "text", size: int | None = None
+) -> Iterator[tuple[pa.RecordBatch, list[str]]]:
+    """Cut record batches so that each part holds about ``size`` bytes of text, by default :data:`SLICE_BYTES`.
 
     A null text comes out as an empty string; a longer text stays whole.
     """
+    most = size or SLICE_BYTES
     for batch in batches:
+        release_memory()
         if not batch.num_rows:
             continue
-        rows = max(1, int(batch.num_rows * SLICE_BYTES / max(SLICE_BYTES, batch.column(text).nbytes)))
+        rows = max(1, int(batch.num_rows * most / max(most, batch.column(text).nbytes)))
         for at in range(0, batch.num_rows, rows):
             part = batch.slice(at, rows)
             yield part, [value or "" for value in part.column(text).to_pylist()]

@@ -43,6 +43,8 @@ from nestrel.workspace import new_run_folder
 WORDS = 5
 #: Linked if ``100 * intersection >= LEAST_PERCENT * union``.
 LEAST_PERCENT = 75
+#: Text bytes that are cut into shingles at a time, which take more memory than the text.
+SHINGLED_BYTES = 2 << 20
 #: Shingles that a task of the screen deals at once, and the most that a bucket gets on average.
 LOAD_SHINGLES, BUCKET_SHINGLES = 2_000_000, 1_000_000
 #: Buckets have tasks of their own up to this many; beyond it, tasks take several buckets in turn.
@@ -163,7 +165,7 @@ def _stored(rows: DataFrame, path: str) -> DataFrame:
 
 
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for part, texts in text_slices(batches):
+    for part, texts in text_slices(batches, size=SHINGLED_BYTES):
         found = [shingles(text) for text in texts]
         columns = [part.column("key"), part.column("id"), pa.array([len(x) for x in found], pa.int64())]
         yield pa.RecordBatch.from_arrays(
@@ -172,7 +174,7 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for part, texts in text_slices(batches):
+    for part, texts in text_slices(batches, size=SHINGLED_BYTES):
         found = [shingles(text) for text in texts]
         yield pa.RecordBatch.from_arrays(
             [
@@ -194,7 +196,7 @@ def _shared_shingles(rows: DataFrame, bucket_bits: int) -> DataFrame:
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[int, np.ndarray] = {}
         size = 0
-        for _, texts in text_slices(batches):
+        for _, texts in text_slices(batches, size=SHINGLED_BYTES):
             for text in texts:
                 found = shingles(text)
                 name = set_hash(found)

@@ -23,6 +23,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from nestrel.llm.batches import release_memory
+
 BUCKETS = 1 << 18
 #: Texts with this chance of being toxic, or more, count as toxic.
 TOXIC = 0.3
@@ -198,6 +200,7 @@ def toxicity(text: Column, model: ToxicityModel) -> Column:
     def rate(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         known: dict[str, float] = {}
         for batch in batches:
+            release_memory()
             chances = []
             for texts in _slices(batch):
                 found = [word_weights(text) for text in texts]
