@@ -33,6 +33,10 @@ from nestrel.workspace import new_run_folder
 END = " "
 #: Marks the beginning of a word in the vocabulary.
 _BEGIN = "▁"
+#: Readers decode a row group at a time, and a slice is a row of many megabytes; so it gets a row group of its own.
+_SMALL_ROW_GROUPS = {"parquet.block.size": "1048576", "parquet.page.size.row.check.min": "1", "parquet.page.size.row.check.max": "1"}
+#: The place of a slice's texts, after all of its words.
+_LAST = (1 << 31) - 1
 
 
 class Lattice:
@@ -79,7 +83,7 @@ class Lattice:
 
 
 def score_texts(
-    docs: DataFrame, vocabulary: str, learn: Column, doc_id: str = "doc_id", text: str = "text"
+    docs: DataFrame, vocabulary: str, learn: Column, doc_id: str = "doc_id", text: str = "text", slice_bytes: int | None = None
 ) -> DataFrame:
     """One row for each row of ``docs``, with base-10 logarithms of its text's probability.
 
@@ -91,6 +95,7 @@ def score_texts(
     * ``base_score``: by the frequencies of whole words, each counted once more than it occurs
     * ``score``: over all segmentations of the words into pieces, and the chance that the text ends where it does
 
+    ``slice_bytes`` is the size of the slices that texts are read in, and bounds what a task holds.
     A null text counts as empty, which has nothing but its end. Rows with equal or null ids are scored like any others.
     """
     spark = docs.sparkSession
@@ -103,8 +108,8 @@ def score_texts(
     store = new_run_folder(spark, "text-words")
     # Written once, so that a slice keeps its name and order when a task is repeated.
     rows.mapInArrow(
-        _slices, f"slice string, words array<string>, learnt array<long>, ids array<{kind}>, sizes array<int>, places array<int>, times array<int>"
-    ).write.parquet(f"{store}/slices")
+        lambda batches: _slices(batches, slice_bytes), f"slice string, words array<string>, learnt array<long>, ids array<{kind}>, sizes array<int>, places array<int>, times array<int>"
+    ).write.options(**_SMALL_ROW_GROUPS).parquet(f"{store}/slices")
     slices = spark.read.parquet(f"{store}/slices")
     words = slices.select("slice", F.posexplode(F.arrays_zip("words", "learnt")).alias("place", "word"))
 
@@ -122,11 +127,11 @@ def score_texts(
 
     ending = (ends + 1) / (total + 2)
     rated = counts.mapInArrow(lambda batches: _rate(batches, model, frequencies, ending), "word string, count long, score double")
-    known = words.select("slice", "place", F.col("word.words").alias("word")).join(rated, "word")
-    figures = known.groupBy("slice").agg(F.array_sort(F.collect_list(F.struct("place", "count", "score"))).alias("figures"))
-    scored = slices.select("slice", "ids", "sizes", "places", "times").join(
-        figures.select("slice", F.col("figures.count").alias("counts"), F.col("figures.score").alias("scores")), "slice"
-    ).mapInArrow(
+    known = words.select("slice", "place", F.col("word.words").alias("word")).join(rated, "word").drop("word")
+    # A slice's words arrive in order, followed by its texts. Sorting can spill, and a task holds one slice at a time.
+    texts = slices.select("slice", F.lit(_LAST).alias("place"), "ids", "sizes", "places", "times")
+    meeting = known.unionByName(texts, allowMissingColumns=True).repartition("slice").sortWithinPartitions("slice", "place")
+    scored = meeting.select("place", "count", "score", "ids", "sizes", "places", "times").mapInArrow(
         lambda batches: _sum_up(batches, total + distinct + 1),
         f"id {kind}, n_tokens long, n_known long, base_score double, score double",
     )
@@ -135,9 +140,9 @@ def score_texts(
     )
 
 
-def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _slices(batches: Iterator[pa.RecordBatch], size: int | None) -> Iterator[pa.RecordBatch]:
     """For each slice of texts its distinct words, and for each text the places of its words among them."""
-    for part, texts in text_slices(batches):
+    for part, texts in text_slices(batches, size=size):
         number: dict[bytes, int] = {END.encode(): 0}
         places, times, sizes = [], [], []
         for text in texts:
@@ -191,21 +196,32 @@ def _rate(batches: Iterator[pa.RecordBatch], model: Broadcast, counts: Broadcast
 
 
 def _sum_up(batches: Iterator[pa.RecordBatch], total: int) -> Iterator[pa.RecordBatch]:
-    """Each text's figures from those of its slice's words."""
+    """Each text's figures from those of its slice's words, which come before it."""
+    counts, scores = [], []
     for batch in batches:
-        for row in range(batch.num_rows):
-            values = {name: batch.column(name).slice(row, 1).flatten() for name in batch.schema.names if name != "slice"}
-            places, times = values["places"].to_numpy(), values["times"].to_numpy().astype(np.int64)
-            count = values["counts"].to_numpy()[places]
-            starts = np.cumsum(values["sizes"].to_numpy()) - values["sizes"].to_numpy()
-            add = lambda x: pa.array(np.add.reduceat(x, starts))
-            yield pa.RecordBatch.from_arrays(
-                [
-                    values["ids"],
-                    add(times),
-                    add(times * (count > 0)),
-                    add(times * np.log10((count + 1) / total)),
-                    add(times * values["scores"].to_numpy()[places]),
-                ],
-                ["id", "n_tokens", "n_known", "base_score", "score"],
-            )
+        start = 0
+        for end in [*np.flatnonzero(batch.column("place").to_numpy() == _LAST).tolist(), batch.num_rows]:
+            # Copies, so that a batch with large rows goes when it is done.
+            counts.append(batch.column("count").slice(start, end - start).to_numpy(zero_copy_only=False).copy())
+            scores.append(batch.column("score").slice(start, end - start).to_numpy(zero_copy_only=False).copy())
+            if end < batch.num_rows:
+                yield _text_figures(batch.slice(end, 1), np.concatenate(counts), np.concatenate(scores), total)
+                counts, scores = [], []
+            start = end + 1
+
+
+def _text_figures(texts: pa.RecordBatch, counts: np.ndarray, scores: np.ndarray, total: int) -> pa.RecordBatch:
+    ids, sizes, places, times = (texts.column(name).flatten() for name in ("ids", "sizes", "places", "times"))
+    sizes, places, times = sizes.to_numpy(), places.to_numpy(), times.to_numpy().astype(np.int64)
+    starts = np.cumsum(sizes) - sizes
+    add = lambda x: pa.array(np.add.reduceat(x, starts))
+    return pa.RecordBatch.from_arrays(
+        [
+            ids,
+            add(times),
+            add(times * (counts > 0)[places]),
+            add(times * np.log10((counts + 1) / total)[places]),
+            add(times * scores[places]),
+        ],
+        ["id", "n_tokens", "n_known", "base_score", "score"],
+    )

@@ -1,15 +1,18 @@
 """Text probabilities against plain counts and an enumeration of all segmentations."""
 
+import glob
 import math
 import os
 import re
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from nestrel.llm import batches
+from nestrel.llm import batches, text_likelihood
 from nestrel.llm.text_likelihood import Lattice, score_texts
+from nestrel.workspace import new_run_folder
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 TEXTS = ["The cat sat.", "the  cat\tran\n", "", None, "A b 中文 😀 the", "x" * 3000, "the cat sat on the mat " * 40, "The cat sat."]
@@ -58,3 +61,16 @@ def test_nothing_to_learn_from(spark):
     scored = score_texts(docs, PATH, F.lit(None).cast("boolean")).collect()
     assert sorted((r["n_tokens"], r["n_known"], r["train_tokens"]) for r in scored) == [(1, 0, 0), (3, 0, 0)]
     assert all(r["base_score"] <= 0 > r["score"] for r in scored)
+
+
+def test_no_task_holds_several_slices(spark, monkeypatch):
+    folder = new_run_folder(spark, "one-slice")
+    monkeypatch.setattr(text_likelihood, "new_run_folder", lambda *_: folder)
+    words = F.concat_ws(" ", F.transform(F.sequence(F.lit(1), F.lit(2_000)), lambda k: F.hex(F.xxhash64(k, "doc_id"))))
+    docs = spark.range(60).select(F.col("id").alias("doc_id")).withColumn("text", words).coalesce(1)
+    scored = score_texts(docs, PATH, F.lit(True), slice_bytes=40_000)
+    assert "collect_list" not in scored._jdf.queryExecution().toString()
+    assert {(r["n_tokens"], r["n_known"]) for r in scored.collect()} == {(2_001, 2_001)}
+    files = [pq.ParquetFile(path).metadata for path in glob.glob(f"{folder.removeprefix('file:')}/slices/*.parquet")]
+    assert sum(file.num_rows for file in files) == 60
+    assert max(file.row_group(k).total_byte_size for file in files for k in range(file.num_row_groups)) < 2_000_000
