@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from nestrel.functions.tokens import split_words
+from nestrel.streaming import ingest as I
 from nestrel.streaming import queries as SQ
 from nestrel.streaming import word_count as W
 from tests.helpers import duck, same_rows
@@ -134,7 +135,6 @@ def test_text_files_stream_counts_each_micro_batch_on_its_own(spark, tmp_path):
 
 def test_dossier_ingest_with_dense_keys(spark, small, tmp_path):
     from nestrel.plans.entities import ORDERED
-    from nestrel.streaming import ingest as I
 
     lines = spark.read.parquet(f"{small}/dossier_lines.parquet")
     landing = str(tmp_path / "landing")
@@ -159,3 +159,14 @@ def test_dossier_ingest_with_dense_keys(spark, small, tmp_path):
         F.min("id").alias("lo"), F.max("id").alias("hi"), F.count("id").alias("n")
     )
     assert all(r["hi"] - r["lo"] + 1 == r["n"] for r in per_batch.collect())
+
+
+def test_backlog_of_dump_files_is_taken_by_size(spark, small, tmp_path):
+    lines = spark.read.parquet(f"{small}/dossier_lines.parquet").limit(12)
+    landing = str(tmp_path / "landing")
+    lines.repartition(4).write.parquet(landing)
+    for size, batches in ((1, 4), (64 << 20, 1)):
+        rows = []
+        stream = I.raw_line_stream(spark, landing, max_bytes_per_trigger=size)
+        W.start_stream(stream, lambda batch, _, rows=rows: rows.append(batch.count()), str(tmp_path / f"{size}")).awaitTermination()
+        assert (len(rows), sum(rows)) == (batches, 12)
