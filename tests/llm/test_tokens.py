@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from nestrel.llm import encoding
 from nestrel.llm.encoding import TextEncoder
 from nestrel.llm.packing import SequenceLimits, best_fit, pack_documents, token_pieces
 from nestrel.llm.token_counts import count_tokens
@@ -50,6 +51,19 @@ def test_cut_texts_get_the_ids_of_whole_texts(library):
     assert [np.frombuffer(x, "<u4").tolist() for x in found] == [ids(library, text) for text in texts]
 
 
+def test_many_texts_are_cut_in_turn_and_forgotten(library, monkeypatch):
+    monkeypatch.setattr(encoding, "REMEMBERED", 50)
+    monkeypatch.setattr(encoding, "CUT_AT_ONCE", 200)
+    random.seed(2)
+    parts = [*"aZéßªµ×1²½.,'*_-\n\t\xa0\x1c\x85", " ", " ", "'ll", "words", "123", "ñandú", "œ", "\n\n", "$$$"]
+    texts = ["".join(random.choices(parts, k=random.randint(0, 40))) for _ in range(3000)]
+    with open(PATH, encoding="utf-8") as file:
+        encoder = TextEncoder(file.read())
+    found = encoder.encode(texts)
+    assert [np.frombuffer(x, "<u4").tolist() for x in found] == [ids(library, text) for text in texts]
+    assert len(encoder.known) < 300
+
+
 def test_counts(docs, library):
     found = Counter(map(tuple, count_tokens(docs, PATH).collect()))
     assert found == Counter((i, len((t or "").encode()), len(ids(library, t))) for i, t in ROWS)
