@@ -16,13 +16,13 @@ that list their distinct words; a slice gets the words' figures back by a join.
 from __future__ import annotations
 
 import math
-import uuid
 from collections import Counter
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,8 +35,8 @@ END = " "
 _BEGIN = "▁"
 #: Readers decode a row group at a time, and a slice is a row of many megabytes; so it gets a row group of its own.
 _SMALL_ROW_GROUPS = {"parquet.block.size": "1048576", "parquet.page.size.row.check.min": "1", "parquet.page.size.row.check.max": "1"}
-#: The place of a slice's texts, after all of its words.
-_LAST = (1 << 31) - 1
+#: Stands for the place of a word in the row that holds a slice's texts.
+_TEXTS = -1
 
 
 class Lattice:
@@ -108,7 +108,7 @@ def score_texts(
     store = new_run_folder(spark, "text-words")
     # Written once, so that a slice keeps its name and order when a task is repeated.
     rows.mapInArrow(
-        lambda batches: _slices(batches, slice_bytes), f"slice string, words array<string>, learnt array<long>, ids array<{kind}>, sizes array<int>, places array<int>, times array<int>"
+        lambda batches: _slices(batches, slice_bytes), f"slice long, words array<string>, learnt array<long>, ids array<{kind}>, sizes array<int>, places array<int>, times array<int>"
     ).write.options(**_SMALL_ROW_GROUPS).parquet(f"{store}/slices")
     slices = spark.read.parquet(f"{store}/slices")
     words = slices.select("slice", F.posexplode(F.arrays_zip("words", "learnt")).alias("place", "word"))
@@ -128,10 +128,14 @@ def score_texts(
     ending = (ends + 1) / (total + 2)
     rated = counts.mapInArrow(lambda batches: _rate(batches, model, frequencies, ending), "word string, count long, score double")
     known = words.select("slice", "place", F.col("word.words").alias("word")).join(rated, "word").drop("word")
-    # A slice's words arrive in order, followed by its texts. Sorting can spill, and a task holds one slice at a time.
-    texts = slices.select("slice", F.lit(_LAST).alias("place"), "ids", "sizes", "places", "times")
-    meeting = known.unionByName(texts, allowMissingColumns=True).repartition("slice").sortWithinPartitions("slice", "place")
-    scored = meeting.select("place", "count", "score", "ids", "sizes", "places", "times").mapInArrow(
+    # A slice's words and texts arrive together. Sorting can spill, and a task holds one slice at a time. Rows sorted by a
+    # single number needn't be compared, so words get their places afterwards.
+    lists = ["ids", "sizes", "places", "times"]
+    texts = slices.select("slice", F.lit(_TEXTS).alias("place"), *lists)
+    # Empty lists, not nulls: for each row handed to Python, Spark goes over all null lists before it in the batch again.
+    known = known.withColumns({name: F.array().cast(slices.schema[name].dataType) for name in lists})
+    meeting = known.unionByName(texts, allowMissingColumns=True).repartition("slice").sortWithinPartitions("slice")
+    scored = meeting.select("slice", "place", "count", "score", *lists).mapInArrow(
         lambda batches: _sum_up(batches, total + distinct + 1),
         f"id {kind}, n_tokens long, n_known long, base_score double, score double",
     )
@@ -142,7 +146,8 @@ def score_texts(
 
 def _slices(batches: Iterator[pa.RecordBatch], size: int | None) -> Iterator[pa.RecordBatch]:
     """For each slice of texts its distinct words, and for each text the places of its words among them."""
-    for part, texts in text_slices(batches, size=size):
+    first = TaskContext.get().partitionId() << 33
+    for slice_number, (part, texts) in enumerate(text_slices(batches, size=size), first):
         number: dict[bytes, int] = {END.encode(): 0}
         places, times, sizes = [], [], []
         for text in texts:
@@ -157,7 +162,7 @@ def _slices(batches: Iterator[pa.RecordBatch], size: int | None) -> Iterator[pa.
         one = lambda values: pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
         yield pa.RecordBatch.from_arrays(
             [
-                pa.array([uuid.uuid4().hex]),
+                pa.array([slice_number], pa.int64()),
                 one(pa.array(list(number), pa.binary()).cast(pa.string())),
                 one(pa.array(learnt)),
                 one(part.column("id")),
@@ -196,21 +201,28 @@ def _rate(batches: Iterator[pa.RecordBatch], model: Broadcast, counts: Broadcast
 
 
 def _sum_up(batches: Iterator[pa.RecordBatch], total: int) -> Iterator[pa.RecordBatch]:
-    """Each text's figures from those of its slice's words, which come before it."""
-    counts, scores = [], []
+    """Each text's figures from those of its slice's words. The rows of a slice follow each other, in any order."""
+    current, words, texts = None, [], None
     for batch in batches:
-        start = 0
-        for end in [*np.flatnonzero(batch.column("place").to_numpy() == _LAST).tolist(), batch.num_rows]:
-            # Copies, so that a batch with large rows goes when it is done.
-            counts.append(batch.column("count").slice(start, end - start).to_numpy(zero_copy_only=False).copy())
-            scores.append(batch.column("score").slice(start, end - start).to_numpy(zero_copy_only=False).copy())
-            if end < batch.num_rows:
-                yield _text_figures(batch.slice(end, 1), np.concatenate(counts), np.concatenate(scores), total)
-                counts, scores = [], []
-            start = end + 1
-
-
-def _text_figures(texts: pa.RecordBatch, counts: np.ndarray, scores: np.ndarray, total: int) -> pa.RecordBatch:
+        slices, place = batch.column("slice").to_numpy(), batch.column("place").to_numpy()
+        count, score = (batch.column(name).to_numpy(zero_copy_only=False) for name in ("count", "score"))
+        for start, end in pairwise([0, *(np.flatnonzero(np.diff(slices)) + 1).tolist(), len(slices)]):
+            if start < end and slices[start] != current:
+                if texts is not None:
+                    yield _text_figures(texts, words, total)
+                current, words, texts = slices[start], [], None
+            held = start + np.flatnonzero(place[start:end] != _TEXTS)
+            words.append((place[held], count[held], score[held]))
+            if len(held) < end - start:
+                texts = batch.slice(start + int(np.argmin(place[start:end])), 1)
+    if texts is not None:
+        yield _text_figures(texts, words, total)
+
+
+def _text_figures(texts: pa.RecordBatch, words: list[tuple[np.ndarray, ...]], total: int) -> pa.RecordBatch:
+    place, count, score = map(np.concatenate, zip(*words, strict=True))
+    counts, scores = np.zeros(len(place), np.int64), np.zeros(len(place))
+    counts[place], scores[place] = count, score
     ids, sizes, places, times = (texts.column(name).flatten() for name in ("ids", "sizes", "places", "times"))
     sizes, places, times = sizes.to_numpy(), places.to_numpy(), times.to_numpy().astype(np.int64)
     starts = np.cumsum(sizes) - sizes

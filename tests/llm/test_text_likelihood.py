@@ -6,6 +6,7 @@ import os
 import re
 from collections import Counter
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -74,3 +75,19 @@ def test_no_task_holds_several_slices(spark, monkeypatch):
     files = [pq.ParquetFile(path).metadata for path in glob.glob(f"{folder.removeprefix('file:')}/slices/*.parquet")]
     assert sum(file.num_rows for file in files) == 60
     assert max(file.row_group(k).total_byte_size for file in files for k in range(file.num_row_groups)) < 2_000_000
+
+
+def test_words_of_a_slice_arrive_in_any_order():
+    words = [(1, 2, 5, -2.0), (1, 0, 3, -1.0), (1, 1, 0, -4.0), (2, 0, 3, -1.0)]
+    texts = {1: ([7, 8], [2, 2], [0, 2, 0, 1], [1, 3, 1, 1]), 2: ([9], [1], [0], [1])}
+    names = ["slice", "place", "count", "score", "ids", "sizes", "places", "times"]
+    rows = [(*word, None, None, None, None) for word in words]
+    rows.insert(1, (1, text_likelihood._TEXTS, None, None, *texts[1]))
+    rows.append((2, text_likelihood._TEXTS, None, None, *texts[2]))
+    whole = pa.RecordBatch.from_pylist([dict(zip(names, row, strict=True)) for row in rows])
+    for size in (1, 2, 6):
+        parts = [whole.slice(at, size) for at in range(0, len(rows), size)]
+        found = [row for part in text_likelihood._sum_up(iter(parts), 100) for row in part.to_pylist()]
+        assert [(row["id"], row["n_tokens"], row["n_known"], row["score"]) for row in found] == [
+            (7, 4, 4, -7.0), (8, 2, 1, -5.0), (9, 1, 1, -1.0)
+        ]
