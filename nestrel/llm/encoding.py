@@ -25,9 +25,11 @@ if TYPE_CHECKING:
     from tokenizers import Tokenizer
 
 #: Once a task has learnt this many cuts, those that don't occur until it has learnt as many again are forgotten.
-REMEMBERED = 400_000
+REMEMBERED = 150_000
+#: Text bytes that a task encodes at a time. Texts, their cuts and their ids are all held meanwhile.
+ENCODED_BYTES = 4 << 20
 #: Characters of text that are cut at a time.
-CUT_AT_ONCE = 4 << 20
+CUT_AT_ONCE = 1 << 20
 #: Unseen cuts that are joined to one text for the library, and how many go to it in one call.
 JOINED, AT_ONCE = 64, 65_536
 

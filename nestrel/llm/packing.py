@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
 from nestrel.llm.batches import text_slices, unused_name
-from nestrel.llm.encoding import shared_encoder, tokenizer_definition
+from nestrel.llm.encoding import ENCODED_BYTES, shared_encoder, tokenizer_definition
 from nestrel.workspace import new_run_folder
 
 #: Pieces that are packed together in one task.
@@ -110,7 +110,7 @@ def token_pieces(
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = shared_encoder(definition)
-        for part, texts in text_slices(batches):
+        for part, texts in text_slices(batches, size=ENCODED_BYTES):
             row, piece, start, length, ids = [], [], [], [], []
             for at, found in enumerate(encoder.encode(texts)):
                 data = found + end

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nestrel.llm.batches import text_slices
-from nestrel.llm.encoding import shared_encoder, tokenizer_definition
+from nestrel.llm.encoding import ENCODED_BYTES, shared_encoder, tokenizer_definition
 
 
 def count_tokens(docs: DataFrame, tokenizer: str, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -31,7 +31,7 @@ def count_tokens(docs: DataFrame, tokenizer: str, doc_id: str = "doc_id", text:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = shared_encoder(definition)
-        for part, texts in text_slices(batches):
+        for part, texts in text_slices(batches, size=ENCODED_BYTES):
             tokens = []
             frequencies = [Counter(encoder.cuts(value)) if encoder.is_cuttable(value) else None for value in texts]
             encoder.learn([pieces for pieces in frequencies if pieces])

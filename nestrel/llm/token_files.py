@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from nestrel.llm.batches import text_slices
-from nestrel.llm.encoding import shared_encoder, tokenizer_definition
+from nestrel.llm.encoding import ENCODED_BYTES, shared_encoder, tokenizer_definition
 
 #: A block is closed at the first document that brings it to this many ids.
 BLOCK_IDS = 262_144
@@ -82,7 +82,7 @@ def write_token_files(
             }
             return pa.RecordBatch.from_pylist([row], layout)
 
-        for part, texts in text_slices(batches):
+        for part, texts in text_slices(batches, size=ENCODED_BYTES):
             for name, ids in zip(part.column("id").to_pylist(), encoder.encode(texts), strict=True):
                 names.append(name)
                 held.append(ids + end)

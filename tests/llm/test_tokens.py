@@ -2,6 +2,7 @@
 
 import os
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -64,6 +65,21 @@ def test_many_texts_are_cut_in_turn_and_forgotten(library, monkeypatch):
     assert len(encoder.known) < 300
 
 
+def test_encoding_holds_the_cuts_of_few_texts_at_once():
+    words = [f"w{k}" for k in range(1000)]
+    texts = [" ".join(words[k:] + words[:k]) for k in range(1000)]
+    with open(PATH, encoding="utf-8") as file:
+        encoder = TextEncoder(file.read())
+    encoder.encode(texts[:1])
+    tracemalloc.start()
+    try:
+        size = sum(map(len, encoder.encode(texts)))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak - size < 30 << 20
+
+
 def test_counts(docs, library):
     found = Counter(map(tuple, count_tokens(docs, PATH).collect()))
     assert found == Counter((i, len((t or "").encode()), len(ids(library, t))) for i, t in ROWS)
