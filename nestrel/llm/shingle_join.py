@@ -10,9 +10,9 @@ link:
    their hash, and each class learns how many of its shingles any other class
    has. Those with less than three quarters can't be linked with anything, which
    settles nearly all texts.
-2. *Groups.* The other classes are partitioned by similarity: each is compared with
-   the first class that shares one of its smallest hashes, and linked classes form a
-   group.
+2. *Groups.* The other classes are partitioned by similarity: those that share one
+   of their smallest hashes are compared, a limited number at a time, and linked
+   classes form a group.
 3. *Matrix.* Similar groups lie together in parts. Each part keeps the union of its
    shingles, as a sparse matrix of shingles and members. A class looks up its rarest
    shingles in the unions: so many that any overlap of three quarters must contain an
@@ -33,7 +33,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nestrel.llm.batches import text_slices, unused_name
@@ -47,8 +47,8 @@ LEAST_PERCENT = 75
 SHINGLED_BYTES = 2 << 20
 #: Shingles that a task of the screen deals at once, and the most that a bucket gets on average.
 LOAD_SHINGLES, BUCKET_SHINGLES = 2_000_000, 1_000_000
-#: Buckets have tasks of their own up to this many; beyond it, tasks take several buckets in turn.
-SCREEN_TASKS = 20_000
+#: Buckets that a task of the screen takes in turn, unless the cluster would have fewer than two tasks for each core.
+TASK_BUCKETS = 16
 #: Counts of shared shingles that a task adds up before it passes them on.
 HELD_COUNTS = 1_000_000
 #: Classes in a part, on average.
@@ -57,6 +57,8 @@ PART_CLASSES = 64
 BROADCAST_ROWS = 1_000_000
 #: One in so many of a class's shingles must be found in a part before the part is opened.
 PROBE_SHARE = 8
+#: Links that a task holds at once while it looks for those that its components need.
+LINKS_AT_ONCE = 500_000
 #: Smallest hashes by which similar classes find each other.
 MEETINGS = 4
 
@@ -211,7 +213,10 @@ def _shared_shingles(rows: DataFrame, bucket_bits: int) -> DataFrame:
 
     # One row for each bucket and load of a task; its arrays are packed, which halves what is shuffled.
     loads = rows.mapInArrow(deal, "bucket int, shingles binary, owners binary, counted binary")
-    return loads.repartition(min(1 << bucket_bits, SCREEN_TASKS), "bucket").sortWithinPartitions("bucket").mapInArrow(
+    # A class with many shared shingles comes out of every task, so there are no more tasks than it takes.
+    buckets = 1 << bucket_bits
+    tasks = min(buckets, max(2 * rows.sparkSession.sparkContext.defaultParallelism, buckets // TASK_BUCKETS))
+    return loads.repartition(tasks, "bucket").sortWithinPartitions("bucket").mapInArrow(
         _count_shared, "class long, shared long"
     ).groupBy("class").agg(F.sum("shared").alias("shared"))
 
@@ -279,7 +284,8 @@ def _count_shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
     bucket, loads, held = None, [], np.zeros((0, 2), np.int64)
     for batch in batches:
-        for row in zip(*(batch.column(k).to_pylist() for k in range(4)), strict=True):
+        for place in range(batch.num_rows):  # one by one, as a batch can hold many loads
+            row = tuple(batch.column(k)[place].as_py() for k in range(4))
             if row[0] != bucket and loads:
                 held = _summed([held, counts(loads)])
                 loads = []
@@ -300,49 +306,64 @@ def _summed(pairs: list[np.ndarray]) -> np.ndarray:
     return np.stack([names, np.bincount(at, every[:, 1], len(names)).astype(np.int64)], 1)
 
 
+def smallest_hash(found: str, turn: int) -> Column:
+    """The smallest hash of a set of shingles; each ``turn`` hashes in another way.
+
+    Two sets have the same one with a probability of their Jaccard similarity.
+    """
+    # The function takes one argument only: a second one would be each shingle's place in the array.
+    return F.array_min(F.transform(found, lambda shingle: F.xxhash64(shingle, F.lit(turn))))
+
+
 def _edges(sets: DataFrame, folder: str) -> DataFrame:
     """``src, dst``: links between classes, as many as their components need.
 
     A group of classes goes by its smallest one, so links between groups are links between classes too.
     """
     spark = sets.sparkSession
-    # Groups: every class is compared with the first one that has the same smallest hash.
-    smallest = [
-        F.array_min(F.transform("found", lambda x, k=k: F.xxhash64(x, F.lit(k)))) for k in range(MEETINGS)
-    ]
-    meetings = sets.select("class", F.posexplode(F.array(*smallest)).alias("turn", "smallest"))
-    hosts = meetings.groupBy("turn", "smallest").agg(F.min("class").alias("host"), F.count("*").alias("guests"))
-    visits = meetings.join(hosts.where("guests > 1"), ["turn", "smallest"]).where("class != host")
-    one = sets.select("class", F.col("found").alias("one"))
-    other = sets.select(F.col("class").alias("host"), F.col("found").alias("other"))
-    # Only the few numbers of a visit are sent to the sets, which are long; hosts' sets alone travel to their guests.
-    visits = _stored(visits.select("class", "host").distinct(), f"{folder}/visits")
-    one = sets.select("class", F.col("found").alias("one")).join(visits, "class")
-    other = sets.select(F.col("class").alias("host"), F.col("found").alias("other"))
-    other = other.join(_stored(visits.select("host").distinct(), f"{folder}/hosts"), "host", "left_semi")
-    one.join(other, "host").mapInArrow(_compared, "src long, dst long").write.parquet(f"{folder}/first-links")
-    links = spark.read.parquet(f"{folder}/first-links")
+    # Groups: classes with the same smallest hash meet, a limited number at a time. In every turn they are dealt anew, so
+    # that those of a large group are linked across the places where they meet.
+    smallest = F.array(*(smallest_hash("found", turn) for turn in range(MEETINGS)))
+    meetings = sets.select("class", F.posexplode(smallest).alias("turn", "smallest"))
+    company = meetings.groupBy("turn", "smallest").agg(
+        F.count("*").alias("guests"), F.min("class").alias("a"), F.max("class").alias("b")
+    )
+    # Two classes that are alone with each other need to meet once only.
+    once = company.where("guests > 1").groupBy("a", "b", F.when(F.col("guests") > 2, F.struct("turn", "smallest")))
+    company = once.agg(F.min(F.struct("turn", "smallest", "guests")).alias("kept")).select("kept.*")
+    place = F.pmod(F.xxhash64("class", "turn"), F.ceil(F.col("guests") / PART_CLASSES))
+    visits = meetings.join(company, ["turn", "smallest"]).select("class", F.xxhash64("turn", "smallest", place).alias("place"))
+    met = sets.select("class", "found").join(_stored(visits, f"{folder}/visits"), "class")
+    met = met.repartition("place").sortWithinPartitions("place")
+    met.mapInArrow(_met, "src long, dst long").write.parquet(f"{folder}/first-links")
+    links = fewest_links(spark.read.parquet(f"{folder}/first-links"))
     grouped = connected_components(sets.select(F.col("class").alias("id")), links)
 
     # Parts: groups with the same smallest hash lie together, cut so that no part holds more than a task can open.
     first = _stored(meetings.where("turn = 0").select(F.col("class").alias("id"), "smallest"), f"{folder}/smallest")
-    families = grouped.join(first, "id").groupBy("component").agg(F.min("smallest").alias("family"))
+    families = grouped.join(first, "id").groupBy("component").agg(
+        F.min("smallest").alias("family"), F.log2(F.count("*")).cast("long").alias("scale")
+    )
     families = grouped.join(families, "component")
     sizes = families.groupBy("family").agg(F.ceil(F.count("*") / PART_CLASSES).cast("int").alias("parts"))
+    # Groups in an order by size. Of two groups, the classes of the lower one ask for the parts of the other, so a large
+    # group doesn't ask for all that is somewhat like it.
+    order = F.shiftleft("scale", 57).bitwiseOR(F.col("component").bitwiseAND((1 << 57) - 1))
     placed = families.join(sizes, "family").select(
         F.col("id").alias("class"),
         F.col("component").alias("group"),
+        order.alias("order"),
         F.xxhash64("family", F.pmod(F.xxhash64("id"), F.col("parts"))).alias("part"),
     )
     sets.join(_stored(placed, f"{folder}/placed"), "class").write.parquet(f"{folder}/members")
     members = spark.read.parquet(f"{folder}/members")
 
     # Matrix: the shingles of each part's union. Only those that several groups have can tell of a link between groups.
-    held = members.select("class", "group", "part", F.explode("found").alias("shingle"))
+    held = members.select("class", "group", "order", "part", F.explode("found").alias("shingle"))
     spread = held.groupBy("shingle").agg(F.count("*").alias("spread"), F.min("group").alias("a"), F.max("group").alias("b"))
     spread = _stored(spread.where("a != b").select("shingle", "spread"), f"{folder}/spread")
     # What else is known of a class joins its shingles after they were shuffled.
-    known = _stored(members.select("class", "part", "n"), f"{folder}/known")
+    known = _stored(members.select("class", "order", "n"), f"{folder}/known")
     # Shingles that no other group has come first in the order, so they are left out by number only.
     rank = F.row_number().over(Window.partitionBy("class").orderBy("spread", "shingle")).alias("rank")
     count = F.count("*").over(Window.partitionBy("class")).alias("count")
@@ -351,12 +372,13 @@ def _edges(sets: DataFrame, folder: str) -> DataFrame:
     hits = F.ceil(F.col("n") / PROBE_SHARE)
     probes = F.col("n") - F.ceil(F.col("n") * LEAST_PERCENT / 100) + hits
     left = (probes - F.col("n") + F.col("count") - F.col("rank")).alias("left")
-    rare = wanted.select("class", F.col("part").alias("own"), "shingle", hits.alias("hits"), left)
+    rare = wanted.select("class", "order", "shingle", hits.alias("hits"), left)
     rare.where("left >= 0").drop("left").write.parquet(f"{folder}/probes")
     rare = spark.read.parquet(f"{folder}/probes")
     probed = _stored(rare.select("shingle").distinct(), f"{folder}/probed")
-    cells = held.select("part", "shingle").join(probed, "shingle", "left_semi").distinct()
-    reached = rare.join(cells, "shingle").where("own <= part")
+    cells = held.select("part", "shingle", F.col("order").alias("highest")).join(probed, "shingle", "left_semi")
+    cells = cells.groupBy("part", "shingle").agg(F.max("highest").alias("highest"))
+    reached = rare.join(cells, "shingle").where("order < highest")
     queries = reached.groupBy("class", "part").agg(F.count("*").alias("found"), F.first("hits").alias("hits"))
     queries = _stored(queries.where("found >= hits").select("class", "part"), f"{folder}/queries")
 
@@ -367,7 +389,32 @@ def _edges(sets: DataFrame, folder: str) -> DataFrame:
     needed = needed.select("part", F.lit(0).alias("asks"), "group", "found")
     meeting = needed.unionByName(asked).repartition("part").sortWithinPartitions("part", "asks")
     meeting.mapInArrow(_opened, "src long, dst long").write.parquet(f"{folder}/further-links")
-    return links.unionByName(spark.read.parquet(f"{folder}/further-links"))
+    return fewest_links(links.unionByName(spark.read.parquet(f"{folder}/further-links")))
+
+
+def fewest_links(edges: DataFrame) -> DataFrame:
+    """``src, dst``: links that connect the same classes as ``edges`` do.
+
+    Where many classes are linked with many others, most links only join what is joined already. Each task keeps one
+    link for every class of a component that it sees but the first, so their number follows that of the classes.
+    """
+    tasks = max(1, -(-edges.count() // LINKS_AT_ONCE))
+    return edges.select("src", "dst").repartition(tasks).mapInArrow(_forest, "src long, dst long")
+
+
+def _forest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    above: dict[int, int] = {}
+
+    def root(name: int) -> int:
+        while (upper := above.setdefault(name, name)) != name:
+            above[name] = name = above[upper]
+        return name
+
+    for batch in batches:
+        for one, other in zip(*(batch.column(k).to_pylist() for k in range(2)), strict=True):
+            low, high = sorted((root(one), root(other)))
+            above[high] = low
+    yield _edge_batch([(name, root(name)) for name in above if above[name] != name])
 
 
 def _arrays(column: pa.ListArray) -> list[np.ndarray]:
@@ -378,17 +425,24 @@ def _edge_batch(found: list[tuple[int, int]]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array([x[k] for x in found], pa.int64()) for k in range(2)], ["src", "dst"])
 
 
-def _common(one: np.ndarray, other: np.ndarray) -> int:
-    return len(np.intersect1d(one, other, assume_unique=True))
+def _met(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links between the classes of each place, whose rows arrive one after the other."""
 
+    def links() -> pa.RecordBatch:
+        part = _Part(members)
+        return _edge_batch([(name, other) for name, mine in members for other in part.links(name, mine)])
 
-def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    at, members = None, []
     for batch in batches:
-        pairs = zip(
-            batch.column("class").to_pylist(), batch.column("host").to_pylist(),
-            _arrays(batch.column("one")), _arrays(batch.column("other")), strict=True,
-        )
-        yield _edge_batch([(a, b) for a, b, x, y in pairs if linked(_common(x, y), len(x), len(y))])
+        names = [batch.column(name).to_pylist() for name in ("place", "class")]
+        for place, name, mine in zip(*names, _arrays(batch.column("found")), strict=True):
+            if place != at and members:
+                yield links()
+                members = []
+            at = place
+            members.append((name, mine.copy()))
+    if members:
+        yield links()
 
 
 class _Part:

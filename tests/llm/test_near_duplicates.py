@@ -6,7 +6,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from nestrel.llm.shingle_join import _Part, keep_one_each, link_texts
+from nestrel.llm.shingle_join import _Part, _shared_shingles, fewest_links, keep_one_each, link_texts, smallest_hash
 from nestrel.llm.vector_join import CapFilters, link_vectors, random_pairs
 
 
@@ -70,6 +70,26 @@ def test_a_part_joins_each_group_once():
     assert len(found) == 3 and {group for link in found for group in link} == {1, 2, 3, 4}
 
 
+def test_smallest_hashes_do_not_depend_on_places(spark):
+    sets = spark.createDataFrame([([5, 6, 7, 8, 9],), ([1, 5, 6, 7, 8, 9],)], "found array<long>")
+    turns = [smallest_hash("found", turn) for turn in range(20)]
+    one, other = sets.select(*turns).collect()
+    assert sum(a == b for a, b in zip(one, other, strict=True)) > 10 and len(set(one)) == 20
+
+
+def test_links_are_as_few_as_components_need(spark):
+    every = [(a, b) for a in range(40) for b in range(40) if a != b and a % 3 == b % 3]
+    kept = [tuple(row) for row in fewest_links(spark.createDataFrame(every, "src long, dst long")).collect()]
+    assert len(kept) == 37 and components(40, kept) == components(40, every)
+
+
+def test_more_buckets_do_not_repeat_a_text(spark):
+    words = [f"w{k}" for k in range(600)]
+    texts = spark.createDataFrame([(" ".join(words),), (" ".join([*words, "more"]),)], "text string").coalesce(1)
+    counted = [(row["class"], row["shared"]) for bits in (2, 8) for row in _shared_shingles(texts, bits).collect()]
+    assert sorted(counted[:2]) == sorted(counted[2:]) and {shared for _, shared in counted} == {596}
+
+
 def test_one_text_of_each_group_stays(spark):
     rows = made_up_texts()
     docs = spark.createDataFrame([(*row, 1) for row in rows], "doc_id long, text string, _row_key int")
