op4_embedding_near_dedup: small filters are compared together

Symptom: Linking 51,282 embeddings took 12,359 CPU seconds per GB of input and
shuffled 1,835 MB for a table of 0.02 GB.
Evidence: Four fifths of the task time went into comparing vectors. Most filters
hold only a few, yet each was compared by a round of array calls of its own, with
its vectors turned into Python lists first. Vectors were also assigned to filters
twice, and shuffled twice with all their filters.
Fix: Filters with few vectors are compared many at a time. Vectors are assigned to
filters once, stored, and shuffled once, with only those filters that the check for
repeated pairs needs. A join finds the few crowded filters that are cut into blocks.
Effect: at 0.6 GB of input CPU 737 -> 404 s, shuffle 5.17 -> 1.78 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.14 GB, longest task 10 -> 4 s, peak JVM execution memory of a task 205 -> 138 MB; at 6 GB of input CPU 5006 -> 1261 s, shuffle 51.07 -> 17.87 GB, spill 0.00 -> 0.00 GB, read 1.17 -> 1.47 GB, longest task 84 -> 50 s, peak JVM execution memory of a task 343 -> 268 MB; with hot keys, at 0.6 GB of input CPU 579 -> 340 s, shuffle 2.98 -> 1.21 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.12 GB, longest task 11 -> 4 s, peak JVM execution memory of a task 241 -> 138 MB.

@@ -22,6 +22,7 @@ from statistics import NormalDist
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,6 +31,8 @@ from nestrel.workspace import new_run_folder
 
 #: Vectors of one filter that are compared at once.
 BLOCK_ROWS = 1_024
+#: Vectors of several small filters that are compared at once.
+PART_ROWS = 128
 _BLOCKS = 4
 
 
@@ -110,8 +113,8 @@ def random_pairs(
 
 
 def _unit(rows: pa.ListArray | pa.ChunkedArray) -> np.ndarray:
-    vectors = np.array(rows.to_pylist(), float).reshape(len(rows), -1)
-    vectors /= np.abs(vectors).max(1, keepdims=True)  # so that squares neither overflow nor vanish
+    vectors = np.array(pc.list_flatten(rows)).reshape(len(rows), -1)
+    vectors = vectors / np.abs(vectors).max(1, keepdims=True)  # so that squares neither overflow nor vanish
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
@@ -149,35 +152,39 @@ def link_vectors(
     sizes = usable.groupBy(F.size(values).alias("size")).count().collect()
     filters = spark.sparkContext.broadcast({r["size"]: CapFilters.random(r["size"], r["count"], least_cosine) for r in sizes})
 
-    def pass_filters(with_vectors: bool):
-        def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                length = np.array([len(x) for x in batch.column("embedding")])
-                for size in np.unique(length):
-                    rows = batch.take(pa.array(np.flatnonzero(length == size)))
-                    for at in range(0, rows.num_rows, 1_024):
-                        part = rows.slice(at, 1_024)
-                        caps = filters.value[size].decode(_unit(part.column("embedding")))
-                        counts = [len(x) for x in caps]
-                        owner = pa.array(np.repeat(np.arange(len(caps)), counts))
-                        columns = [part.column("label").take(owner), pa.array(np.concatenate(caps)), part.column("row").take(owner)]
-                        names = ["label", "cap", "row"]
-                        if with_vectors:
-                            columns += [pa.array(caps, pa.list_(pa.int64())).take(owner), part.column("embedding").take(owner)]
-                            names += ["caps", "embedding"]
-                        yield pa.RecordBatch.from_arrays(columns, names)
-
-        more = ", caps array<long>, embedding array<double>" if with_vectors else ""
-        return usable.mapInArrow(decode, f"label long, cap long, row long{more}")
-
-    sharing = pass_filters(False).groupBy("label", "cap").count().where("count > 1")
-    cut = sharing.select("label", "cap", F.ceil(F.col("count") / BLOCK_ROWS).cast("int").alias("blocks"))
-    members = pass_filters(True).join(cut, ["label", "cap"]).withColumn(
-        "own", F.pmod(F.xxhash64("row"), F.col("blocks")).cast("int")
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            length = np.array(pc.list_value_length(batch.column("embedding")))
+            for size in np.unique(length):
+                rows = batch.take(pa.array(np.flatnonzero(length == size)))
+                for at in range(0, rows.num_rows, 1_024):
+                    part = rows.slice(at, 1_024)
+                    caps = filters.value[size].decode(_unit(part.column("embedding")))
+                    columns = [*part.columns, pa.array(caps, pa.list_(pa.int64()))]
+                    yield pa.RecordBatch.from_arrays(columns, [*part.schema.names, "caps"])
+
+    # Written once, as the caps are read twice: to count their vectors, and to bring these together.
+    held = new_run_folder(spark, "vector-caps")
+    usable.mapInArrow(decode, "row long, label long, embedding array<double>, caps array<long>").write.parquet(held)
+    passed = spark.read.parquet(held)
+    sharing = passed.select("label", F.explode("caps").alias("cap")).groupBy("label", "cap").count()
+    crowded = new_run_folder(spark, "crowded-caps")
+    sharing.where(F.col("count") > BLOCK_ROWS).select(
+        "label", "cap", F.ceil(F.col("count") / BLOCK_ROWS).cast("int").alias("blocks")
+    ).write.parquet(crowded)
+    # Few caps are crowded. Read from a table, their number is known when the join is planned, and vectors are shuffled
+    # for it only where there are too many to broadcast.
+    members = (
+        passed.select("label", "row", "embedding", "caps", F.posexplode("caps").alias("place", "cap"))
+        .select("label", "cap", "row", F.slice("caps", F.lit(1), F.col("place")).alias("earlier"), "embedding")
+        .join(spark.read.parquet(crowded), ["label", "cap"], "left")
+        .withColumn("blocks", F.coalesce("blocks", F.lit(1)))
+        .withColumn("own", F.pmod(F.xxhash64("row"), F.col("blocks")).cast("int"))
     )
     # A row goes to every pair of blocks that its own block is part of.
     dealt = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
-        "label", "cap", F.least("own", "other").alias("a"), F.greatest("own", "other").alias("b"), "own", "row", "caps", "embedding"
+        "label", "cap", F.least("own", "other").alias("a"), F.greatest("own", "other").alias("b"), "own", "row", "earlier",
+        "embedding",
     )
     pair = ["label", "cap", "a", "b"]
     compared = dealt.repartition(*pair).sortWithinPartitions(*pair).mapInArrow(
@@ -208,14 +215,13 @@ def _compare(batches: Iterator[pa.RecordBatch], least_cosine: float) -> Iterator
         if held is None or not held.num_rows:
             continue
         keys = np.stack([held.column(name).to_numpy() for name in ("label", "cap", "a", "b")], 1)
-        starts = np.flatnonzero(np.append(True, (keys[1:] != keys[:-1]).any(1)))
-        ends = np.append(starts[1:], len(keys))
-        if batch is not None:  # the last pair of blocks may go on
-            rest, starts, ends = held.slice(starts[-1]), starts[:-1], ends[:-1]
-        else:
-            rest = None
-        out = [_links(held.slice(a, b - a), least_cosine) for a, b in zip(starts, ends, strict=True) if b - a > 1]
-        held = rest
+        first = np.append(True, (keys[1:] != keys[:-1]).any(1))
+        group = np.cumsum(first) - 1
+        # The last pair of blocks may go on in the next batch.
+        end = len(group) if batch is None else np.flatnonzero(first)[-1]
+        met = np.flatnonzero(np.bincount(group)[group[:end]] > 1)
+        rows, group, held = held.take(pa.array(met)), group[met], held.slice(end)
+        out = [_links(rows.slice(a, b - a), group[a:b], least_cosine) for a, b in _parts(rows, group)]
         if out:
             yield pa.RecordBatch.from_pandas(pd.concat(out), preserve_index=False)
 
@@ -225,17 +231,36 @@ def batches_and_end(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     yield None
 
 
-def _links(rows: pa.Table, least_cosine: float) -> pd.DataFrame:
-    """How many links each row has here, and the smallest row that it is connected with."""
-    cap, across = rows.column("cap")[0].as_py(), rows.column("a")[0] != rows.column("b")[0]
+def _parts(rows: pa.Table, group: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Where to cut ``rows`` between groups: most are small, so those up to ``PART_ROWS`` rows are compared at once.
+
+    A larger group is a part of its own, and all vectors of a part have the same length.
+    """
+    if not len(group):
+        return
+    length = np.array(pc.list_value_length(rows.column("embedding")))
+    starts = np.flatnonzero(np.diff(group, prepend=-1))
+    begin = 0
+    for start, end in zip(starts, np.append(starts[1:], len(group)), strict=True):
+        if start > begin and (end - begin > PART_ROWS or length[start] != length[begin]):
+            yield begin, start
+            begin = start
+    yield begin, len(group)
+
+
+def _links(rows: pa.Table, group: np.ndarray, least_cosine: float) -> pd.DataFrame:
+    """How many links each row has in its group, and the smallest row that it is connected with there."""
     own, number = rows.column("own").to_numpy(), rows.column("row").to_numpy()
+    across = rows.column("a").to_numpy() != rows.column("b").to_numpy()
     unit = _unit(rows.column("embedding"))
     near = unit @ unit.T >= least_cosine
+    near &= group[:, None] == group[None, :]
     np.fill_diagonal(near, False)
-    if across:
-        near &= own[:, None] != own[None, :]
-    if near.any():
-        near &= ~_share_earlier(rows.column("caps"), cap)
+    if across.any():
+        near &= ~across[:, None] | (own[:, None] != own[None, :])
+    some = np.flatnonzero(near.any(1))
+    if len(some):
+        near[np.ix_(some, some)] &= ~_share_any(rows.column("earlier").take(pa.array(some)))
     one, other = np.nonzero(np.triu(near))
     links = np.bincount(one, minlength=len(own)) + np.bincount(other, minlength=len(own))
     root = number.copy()
@@ -251,16 +276,14 @@ def _links(rows: pa.Table, least_cosine: float) -> pd.DataFrame:
     return pd.DataFrame({"row": number[kept], "links": links[kept], "root": root[kept]})
 
 
-def _share_earlier(caps: pa.ChunkedArray, cap: int) -> np.ndarray:
-    """For every two rows, whether they share a cap before ``cap``."""
-    lists = caps.to_numpy()
-    owner, held = np.repeat(np.arange(len(lists)), [len(x) for x in lists]), np.concatenate(lists)
-    owner, held = owner[held < cap], held[held < cap]
-    column = np.unique(held, return_inverse=True)[1]
-    earlier = np.zeros((len(lists), len(lists)), bool)
+def _share_any(caps: pa.ChunkedArray) -> np.ndarray:
+    """For every two lists of caps, whether they have one in common."""
+    owner = np.repeat(np.arange(len(caps)), np.array(pc.list_value_length(caps)))
+    column = np.unique(np.array(pc.list_flatten(caps)), return_inverse=True)[1]
+    common = np.zeros((len(caps), len(caps)), bool)
     for at in range(0, column.max(initial=-1) + 1, 4_096):
         here = (column >= at) & (column < at + 4_096)
-        holds = np.zeros((len(lists), min(4_096, column.max() + 1 - at)), np.float32)
+        holds = np.zeros((len(caps), min(4_096, column.max() + 1 - at)), np.float32)
         holds[owner[here], column[here] - at] = 1
-        earlier |= holds @ holds.T > 0
-    return earlier
+        common |= holds @ holds.T > 0
+    return common

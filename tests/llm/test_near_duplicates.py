@@ -4,9 +4,11 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from nestrel.llm.shingle_join import _Part, _shared_shingles, fewest_links, keep_one_each, link_texts, smallest_hash
+from nestrel.llm import vector_join
 from nestrel.llm.vector_join import CapFilters, link_vectors, random_pairs
 
 
@@ -121,6 +123,37 @@ def test_vectors_match_brute_force(spark):
     assert np.mean([found[k][1] == r for k, r in enumerate(root)]) > 0.99
 
 
+def test_small_filters_are_compared_together(monkeypatch):
+    # Filter k holds 1 to 3 vectors that point the same way, but for the last; every tenth filter is of a label with longer vectors.
+    rows, expected = [], []
+    for k in range(400):
+        label, size = (2, 3) if k % 10 == 0 else (1, 2)
+        members = [3 * k + n for n in range(k % 3 + 1)]
+        rows += [(label, k, 0, 0, 0, row, [], [1.0, float(n == 2)] + [0.0] * (size - 2)) for n, row in enumerate(members)]
+        expected += [(row, 1, members[0]) for row in members[:2] if len(members) > 1]
+    # Another pair meets in filter 500, and as it shared filter 7 it doesn't count again.
+    rows += [(3, 500, 0, 0, 0, row, [7, row], [0.0, 1.0]) for row in (5_000, 5_001)]
+    names = ["label", "cap", "a", "b", "own", "row", "earlier", "embedding"]
+    types = [pa.int64()] * 6 + [pa.list_(pa.int64()), pa.list_(pa.float64())]
+    columns = zip(*sorted(rows), strict=True)
+    table = pa.table([pa.array(column, kind) for column, kind in zip(columns, types, strict=True)], names)
+    parts, links = [], vector_join._links
+    monkeypatch.setattr(vector_join, "_links", lambda rows, *more: parts.append(len(rows)) or links(rows, *more))
+    found = [tuple(row.values()) for batch in vector_join._compare(table.to_batches(100), 0.93) for row in batch.to_pylist()]
+    assert sorted(found) == sorted(expected)
+    assert len(parts) < 20
+
+
+def test_links_in_crowded_filters_do_not_depend_on_blocks(spark, monkeypatch):
+    random = np.random.default_rng(4)
+    rows = [(k, (random.normal(size=8) * 0.1 + (k % 3 == np.arange(8))).tolist(), k % 2) for k in range(150)]
+    vectors = spark.createDataFrame(rows + rows[:20], "vec_id long, embedding array<double>, label int")
+    whole = sorted(map(tuple, link_vectors(vectors).collect()))
+    monkeypatch.setattr(vector_join, "BLOCK_ROWS", 8)
+    assert sorted(map(tuple, link_vectors(vectors).collect())) == whole
+    assert max(links for _, links, _ in whole) > 16
+
+
 def test_odd_vectors_are_linked_with_nothing(spark):
     nan = float("nan")
     rows = [
