@@ -96,14 +96,14 @@ class CompanyTables:
             .join(applied, "line_id", "left_anti")
             .dropDuplicates(["line_id", "object_pos"])
         )
-        register = stage(self._renewed(new, run), f"{self.root}/_register/after={run}")
-        new.select("line_id").distinct().write.mode("overwrite").parquet(f"{self.root}/_lines/run={run}")
-
         largest = {
             row["table_name"]: row["key"]
             for row in self._stored("_runs", RUN_SCHEMA).groupBy("table_name").agg(F.max("largest_key").alias("key")).collect()
         }
         following = {name: (largest.get(name) if largest.get(name) is not None else -1) + 1 for name in R.TABLES}
+        register = stage(self._renewed(new, run, following[R.COMPANY]), f"{self.root}/_register/after={run}")
+        new.select("line_id").distinct().write.mode("overwrite").parquet(f"{self.root}/_lines/run={run}")
+
         renewed = register.where(F.col("run") == run).select("company_id", "row")
         companies = stage(dossiers.join(renewed, "row").select("bus", "ent", "company_id"), f"{work}/company")
         reports = promote_reports(companies, f"{work}/report", offset=following[R.REPORT_BASE.name])
@@ -117,11 +117,13 @@ class CompanyTables:
         )
         return literal_rows(spark, "table_name string, row_count bigint", loaded)
 
-    def _renewed(self, new: DataFrame, run: int) -> DataFrame:
-        """The register with newly delivered dossiers; ``row`` is set for companies that one of them renews."""
+    def _renewed(self, new: DataFrame, run: int, first_key: int) -> DataFrame:
+        """The register with newly delivered dossiers; ``row`` is set for companies that one of them renews.
+
+        Companies that it lacks get keys from ``first_key`` on.
+        """
         newest = new.groupBy("reg_no").agg(F.max(F.struct(*_VERSION, "row")).alias("new"), F.count("*").alias("more"))
         before = self.register().withColumn("old", F.struct(*_VERSION))
-        first_key = before.agg(F.coalesce(F.max("company_id") + 1, F.lit(0))).first()[0]
         wins = F.col("new").isNotNull() & (
             F.col("company_id").isNull() | (F.struct(*[F.col(f"new.{name}") for name in _VERSION]) > F.col("old"))
         )

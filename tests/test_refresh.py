@@ -86,6 +86,26 @@ def test_later_older_and_repeated_dumps(spark, scratch, monkeypatch):
     assert spark.read.parquet(f"{scratch}/_work/2-*/quarantine").select("line_id").distinct().collect() == [(6,)]
 
 
+def test_keys_go_on_without_a_search_of_the_register(spark, scratch, monkeypatch):
+    tables = RF.CompanyTables(spark, scratch)
+    frame, asked = type(spark.range(0)), []
+    first = frame.first
+    monkeypatch.setattr(frame, "first", lambda df: asked.append(df._jdf.queryExecution().analyzed().toString()) or first(df))
+
+    def deliver(*numbers):
+        rows = [(100 * numbers[0] + k, "a", day(numbers[0]), json.dumps(dossier(str(k), f"company {k}"))) for k in numbers]
+        tables.refresh(spark.createDataFrame(rows, LINES))
+        return {row["reg_no"]: row["company_id"] for row in tables.register().collect()}
+
+    one = deliver(1, 2)
+    # The second delivery has no new company, so the largest key is in the tables of the first.
+    two = deliver(2)
+    three = deliver(3, 1, 4)
+    assert one == two and one.items() <= three.items() and set(three) == {"1", "2", "3", "4"}
+    assert len(set(three.values())) == 4 and min(three["3"], three["4"]) > max(one.values())
+    assert asked and not any("company_id" in plan for plan in asked)
+
+
 def ok_dossiers(folder: str, **numbers):
     """When and where each good dossier was collected, and the dossier, read without Spark."""
     for row in pq.read_table(f"{folder}/recollected_lines.parquet").to_pylist():
